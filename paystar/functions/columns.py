@@ -66,7 +66,7 @@ def expiry_date(c: str | Column) -> Column:
     yy = F.substring(text, 7, 2).cast("int")
     year = F.when(yy >= 70, yy + 1900).otherwise(yy + 2000)
     iso = F.concat(year.cast("string"), F.lit("-"), F.substring(text, 1, 2), F.lit("-"), F.substring(text, 4, 2))
-    return F.when(text.rlike(EXPIRY_PATTERN), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(EXPIRY_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def delimited_fields(line: str | Column, sep: str = ",", quote: str = '"') -> Column:
