@@ -101,8 +101,9 @@ def parse_dump(feed_lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]
     """
     quote, names = DUMP_TABLES[table]
     parsed = _parsed(insert_lines(feed_lines, table), quote).filter(F.col("target_table") == table)
+    aligned = (F.size("_vals") == F.size("_cols")) & (F.size(F.array_distinct("_cols")) == F.size("_cols"))
     good_shape = parsed.filter(F.col("_reason").isNull()).withColumn(
-        "_map", F.map_from_arrays(F.col("_cols"), F.col("_vals"))
+        "_map", F.when(aligned, F.map_from_arrays(F.col("_cols"), F.col("_vals")))
     )
     if table == "transaction":
         reason = None
