@@ -36,14 +36,35 @@ PAYMENT_COLUMNS = (
 VERSION_ORDER = ("received_at", "amount", "declined")
 
 
+_CURRENT_MARK = "_paystar_one_row_per_transaction"
+
+
+def as_current(df: DataFrame) -> DataFrame:
+    """Declare that ``df`` already holds one current row per transaction.
+
+    Operators given such a DataFrame skip the version merge and its
+    shuffle. Jobs that compute several reports store current payments once
+    and pass the stored table, marked, to each operator.
+    """
+    setattr(df, _CURRENT_MARK, True)
+    return df
+
+
+def is_current(df: DataFrame) -> bool:
+    return bool(getattr(df, _CURRENT_MARK, False))
+
+
 def current_payments(payments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The current version of every transaction.
 
     ``columns`` names the payment columns to keep besides ``transaction_id``
     (default: all). The version columns are compared first; the kept
     columns then break any remaining tie, so the result is deterministic.
+    A DataFrame marked with :func:`as_current` is only projected.
     """
     wanted = [c for c in (columns or PAYMENT_COLUMNS) if c != "transaction_id"]
+    if is_current(payments):
+        return payments.select("transaction_id", *wanted)
     payload = [c for c in wanted if c not in VERSION_ORDER]
     order = list(VERSION_ORDER) + payload
     latest = payments.groupBy("transaction_id").agg(F.max(F.struct(*order)).alias("_version"))
@@ -64,6 +85,8 @@ def current_payments_matching(
     Spark broadcasts it and the full table is never shuffled.
     """
     cols = list(columns or PAYMENT_COLUMNS)
+    if is_current(payments):
+        return keep(current_payments(payments, cols))
     candidates = keep(payments).select("transaction_id").distinct()
     versions = payments.join(candidates, "transaction_id", "left_semi")
     return keep(current_payments(versions, cols))

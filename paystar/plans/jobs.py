@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from paystar.functions.columns import month_start
 from paystar.operators import cards as card_ops
 from paystar.operators import companies as company_ops
 from paystar.operators import corrections, integrity, kpis, products, sales
-from paystar.operators.current import CURRENT_PAYMENTS_SQL, current_payments
+from paystar.operators.current import CURRENT_PAYMENTS_SQL, as_current, current_payments
 from paystar.plans.views import publish_view
 from paystar.sources import feed_files, sql_dumps
 from paystar.tables import Star, read_table
@@ -40,6 +41,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(tables: Mapping[str, DataFrame], base: str, parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables below ``base``, several Spark jobs at a time.
+
+    Small outputs otherwise leave executors idle between jobs; submitting
+    the writes from a few threads lets the scheduler overlap them.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_table, df, _path(base, name)) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per table with its row count, computed by Spark."""
     parts = [df.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias(label), "n_rows") for name, df in tables.items()]
@@ -181,6 +193,15 @@ def load_star_from_dumps(spark: SparkSession, input_dir: str, output_dir: str) -
 # ------------------------------------------------------------- reporting
 
 
+def stored_current_payments(payments: DataFrame, path: str) -> DataFrame:
+    """Merge versions once, store the result, and return it marked as current.
+
+    Every report of a job then reads the stored table instead of merging
+    versions again, so the fact table is shuffled once per job.
+    """
+    return as_current(write_table(current_payments(payments), path))
+
+
 def exploration_report_job(
     spark: SparkSession,
     input_dir: str,
@@ -196,20 +217,20 @@ def exploration_report_job(
     Returns the row count of every written report.
     """
     s = Star.load(spark, input_dir)
+    current = stored_current_payments(s.payments, _path(output_dir, "current_payments"))
     reports = {
         "active_countries": company_ops.active_countries(s.payments, s.companies),
         "active_country_count": company_ops.active_country_count(s.payments, s.companies),
-        "top_company_by_average": company_ops.top_company_by_average(s.payments, s.companies),
-        "companies_above_average_payment": company_ops.companies_above_average_payment(s.payments, s.companies),
+        "top_company_by_average": company_ops.top_company_by_average(current, s.companies),
+        "companies_above_average_payment": company_ops.companies_above_average_payment(current, s.companies),
         "companies_without_payments": company_ops.companies_without_payments(s.payments, s.companies),
-        "top_sales_days": sales.top_sales_days(s.payments),
-        "average_amount_by_country": company_ops.average_amount_by_country(s.payments, s.companies),
-        "peer_country_payments": company_ops.peer_country_payments_join(s.payments, s.companies, company_name),
-        "band_payments_on_dates": sales.band_payments_on_dates(s.payments, s.companies, dates),
-        "company_volume_class": company_ops.company_volume_class(s.payments, s.companies, volume_threshold),
+        "top_sales_days": sales.top_sales_days(current),
+        "average_amount_by_country": company_ops.average_amount_by_country(current, s.companies),
+        "peer_country_payments": company_ops.peer_country_payments_join(current, s.companies, company_name),
+        "band_payments_on_dates": sales.band_payments_on_dates(current, s.companies, dates),
+        "company_volume_class": company_ops.company_volume_class(current, s.companies, volume_threshold),
     }
-    written = {name: write_table(df, _path(output_dir, name)) for name, df in reports.items()}
-    return row_counts(written, "report")
+    return row_counts(write_tables(reports, output_dir), "report")
 
 
 def dashboard_build_job(
@@ -228,29 +249,26 @@ def dashboard_build_job(
     geography. Returns the row count of every written table.
     """
     s = Star.load(spark, input_dir)
-    bridge = write_table(products.build_purchase_bridge(s.payments), _path(output_dir, "purchases"))
+    p = stored_current_payments(s.payments, _path(output_dir, "current_payments"))
+    bridge = write_table(products.build_purchase_bridge(p), _path(output_dir, "purchases"))
     tables = {
         "purchases": bridge,
         "products": products.clean_product_catalog(s.products),
-        "annual_revenue_vs_target": kpis.annual_revenue_vs_target(s.payments, annual_target),
-        "quarterly_revenue_progress": kpis.quarterly_revenue_progress(s.payments, annual_target),
-        "average_ticket_vs_target": kpis.average_ticket_vs_target(s.payments, ticket_target),
-        "monthly_declines_vs_target": kpis.monthly_declines_vs_target(s.payments, monthly_decline_limit),
-        "average_ticket_by_month": kpis.average_ticket_by_month(s.payments),
-        "average_ticket_usd_by_month": kpis.average_ticket_usd_by_month(s.payments),
-        "monthly_revenue_by_company_country": kpis.monthly_revenue_by_company_country(s.payments, s.companies),
+        "annual_revenue_vs_target": kpis.annual_revenue_vs_target(p, annual_target),
+        "quarterly_revenue_progress": kpis.quarterly_revenue_progress(p, annual_target),
+        "average_ticket_vs_target": kpis.average_ticket_vs_target(p, ticket_target),
+        "monthly_declines_vs_target": kpis.monthly_declines_vs_target(p, monthly_decline_limit),
+        "average_ticket_by_month": kpis.average_ticket_by_month(p),
+        "average_ticket_usd_by_month": kpis.average_ticket_usd_by_month(p),
+        "monthly_revenue_by_company_country": kpis.monthly_revenue_by_company_country(p, s.companies),
         "active_companies_by_country": company_ops.active_companies_by_country(s.payments, s.companies),
-        "revenue_share_by_user_country": kpis.revenue_share_by_user_country(s.payments, s.cardholders),
-        "declines_by_user_country": kpis.declines_by_user_country(s.payments, s.cardholders),
-        "inactive_cards_by_user_country": card_ops.inactive_cards_by_user_country(s.payments, s.cards, s.cardholders),
-        "product_sales": products.product_sales(s.payments, s.products),
-        "product_revenue_by_user_country": products.product_revenue_by_user_country(
-            s.payments, s.products, s.cardholders
-        ),
-        "user_behavior_profile": kpis.user_behavior_profile(s.payments, s.products),
+        "revenue_share_by_user_country": kpis.revenue_share_by_user_country(p, s.cardholders),
+        "declines_by_user_country": kpis.declines_by_user_country(p, s.cardholders),
+        "inactive_cards_by_user_country": card_ops.inactive_cards_by_user_country(p, s.cards, s.cardholders),
+        "product_sales": products.product_sales(p, s.products),
+        "product_revenue_by_user_country": products.product_revenue_by_user_country(p, s.products, s.cardholders),
+        "user_behavior_profile": kpis.user_behavior_profile(p, s.products),
         "user_geographic_distribution": kpis.user_geographic_distribution(s.cardholders),
     }
-    written = {
-        name: (df if name == "purchases" else write_table(df, _path(output_dir, name))) for name, df in tables.items()
-    }
-    return row_counts(written)
+    written = write_tables({n: df for n, df in tables.items() if n != "purchases"}, output_dir)
+    return row_counts({"purchases": bridge, **written})
