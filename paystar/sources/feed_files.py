@@ -55,20 +55,29 @@ def data_lines(feed_lines: DataFrame, file_pattern: str) -> DataFrame:
     )
 
 
-def _split(lines: DataFrame, sep: str, checks: Sequence[tuple[str, Column]], width: int) -> DataFrame:
-    """Lines with their fields and the first failed check (NULL when accepted)."""
+def split_lines(lines: DataFrame, sep: str, width: int) -> DataFrame:
+    """Lines with their fields ``_f`` and ``_reason`` 'field_count' when the count is wrong."""
     with_fields = lines.withColumn("_f", parsed_fields("line", sep))
-    reason = F.when(F.size("_f") != width, F.lit("field_count"))
+    return with_fields.withColumn("_reason", F.when(F.size("_f") != width, F.lit("field_count")))
+
+
+def check_fields(parsed: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Keep an earlier reason, else record the first failed value check."""
+    reason = F.col("_reason")
     for name, ok in checks:
-        reason = reason.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
-    return with_fields.withColumn("_reason", reason)
+        reason = F.when(reason.isNotNull(), reason).when(~F.coalesce(ok, F.lit(False)), F.lit(name))
+    return parsed.withColumn("_reason", reason)
+
+
+def _split(lines: DataFrame, sep: str, checks: Sequence[tuple[str, Column]], width: int) -> DataFrame:
+    return check_fields(split_lines(lines, sep, width), checks)
 
 
-def _field(i: int) -> Column:
+def field(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
-def _result(parsed: DataFrame, columns: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+def result_tables(parsed: DataFrame, columns: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
     accepted = parsed.filter(F.col("_reason").isNull()).select(*columns, "file_name", "line_no")
     rejected = parsed.filter(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason")
@@ -78,7 +87,7 @@ def _result(parsed: DataFrame, columns: Sequence[Column]) -> tuple[DataFrame, Da
 
 def _text_table(feed_lines: DataFrame, pattern: str, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     parsed = _split(data_lines(feed_lines, pattern), ",", [], len(names))
-    return _result(parsed, [_field(i).alias(n) for i, n in enumerate(names)])
+    return result_tables(parsed, [field(i).alias(n) for i, n in enumerate(names)])
 
 
 def load_users_csv(feed_lines: DataFrame, pattern: str = USERS_FILES) -> tuple[DataFrame, DataFrame]:
@@ -100,6 +109,34 @@ def _present_and(value: Column, ok: Column) -> Column:
     return value.isNull() | ok
 
 
+def transaction_checks() -> list[tuple[str, Column]]:
+    """Value checks of a transaction line: non-empty values must parse."""
+    ts, amount, declined, lat, lon = (field(i) for i in (3, 4, 5, 8, 9))
+    return [
+        ("timestamp", _present_and(ts, parses_as_timestamp(ts))),
+        ("amount", _present_and(amount, parses_as_amount(amount))),
+        ("declined", _present_and(declined, parses_as_flag(declined))),
+        ("lat", _present_and(lat, parses_as_decimal(lat))),
+        ("longitude", _present_and(lon, parses_as_decimal(lon))),
+    ]
+
+
+def transaction_columns() -> list[Column]:
+    """Typed payment columns of an accepted transaction line."""
+    return [
+        field(0).alias("transaction_id"),
+        field(1).alias("card_id"),
+        field(2).alias("company_id"),
+        field(3).try_cast("timestamp_ntz").alias("ts"),
+        field(4).try_cast("decimal(10,2)").alias("amount"),
+        (field(5) == F.lit("1")).alias("declined"),
+        field(6).alias("product_ids"),
+        field(7).alias("user_id"),
+        field(8).try_cast("float").alias("lat"),
+        field(9).try_cast("float").alias("longitude"),
+    ]
+
+
 def load_transactions_csv(feed_lines: DataFrame, pattern: str = TRANSACTIONS_FILES) -> tuple[DataFrame, DataFrame]:
     """Semicolon-separated transaction files as typed payment rows.
 
@@ -107,52 +144,41 @@ def load_transactions_csv(feed_lines: DataFrame, pattern: str = TRANSACTIONS_FIL
     amount with at most two decimals fitting decimal(10,2), a 0/1 flag and
     decimal coordinates.
     """
-    ts, amount, declined, lat, lon = (_field(i) for i in (3, 4, 5, 8, 9))
-    checks = [
-        ("timestamp", _present_and(ts, parses_as_timestamp(ts))),
-        ("amount", _present_and(amount, parses_as_amount(amount))),
-        ("declined", _present_and(declined, parses_as_flag(declined))),
-        ("lat", _present_and(lat, parses_as_decimal(lat))),
-        ("longitude", _present_and(lon, parses_as_decimal(lon))),
+    parsed = _split(data_lines(feed_lines, pattern), ";", transaction_checks(), len(TRANSACTION_FIELDS))
+    return result_tables(parsed, transaction_columns())
+
+
+def _price_number(price: Column) -> Column:
+    return F.substring(price, 2, 1 << 20).try_cast("decimal(10,2)")
+
+
+def product_checks() -> list[tuple[str, Column]]:
+    """A price is empty or '$' and a number with at most two decimals; a weight is empty or a number."""
+    price, weight = field(2), field(4)
+    return [
+        ("price", _present_and(price, price.rlike(PRICE_PATTERN) & _price_number(price).isNotNull())),
+        ("weight", _present_and(weight, parses_as_decimal(weight))),
     ]
-    parsed = _split(data_lines(feed_lines, pattern), ";", checks, len(TRANSACTION_FIELDS))
-    columns = [
-        _field(0).alias("transaction_id"),
-        _field(1).alias("card_id"),
-        _field(2).alias("company_id"),
-        ts.try_cast("timestamp_ntz").alias("ts"),
-        amount.try_cast("decimal(10,2)").alias("amount"),
-        (declined == F.lit("1")).alias("declined"),
-        _field(6).alias("product_ids"),
-        _field(7).alias("user_id"),
-        lat.try_cast("float").alias("lat"),
-        lon.try_cast("float").alias("longitude"),
+
+
+def product_columns() -> list[Column]:
+    return [
+        field(0).alias("product_id"),
+        field(1).alias("product_name"),
+        _price_number(field(2)).alias("price"),
+        field(3).alias("colour"),
+        field(4).try_cast("double").alias("weight"),
+        field(5).alias("warehouse_id"),
     ]
-    return _result(parsed, columns)
 
 
 def load_products_csv(feed_lines: DataFrame, pattern: str = PRODUCTS_FILES) -> tuple[DataFrame, DataFrame]:
     """The product catalogue file with numeric prices and weights.
 
-    ``#`` and ``--`` inside values are data. A price is empty or ``$``
-    followed by a number with at most two decimals; a weight is empty or a
-    decimal number.
+    ``#`` and ``--`` inside values are data, not comments.
     """
-    price, weight = _field(2), _field(4)
-    checks = [
-        ("price", _present_and(price, price.rlike(PRICE_PATTERN) & F.substring(price, 2, 1 << 20).try_cast("decimal(10,2)").isNotNull())),
-        ("weight", _present_and(weight, parses_as_decimal(weight))),
-    ]
-    parsed = _split(data_lines(feed_lines, pattern), ",", checks, len(PRODUCT_FIELDS))
-    columns = [
-        _field(0).alias("product_id"),
-        _field(1).alias("product_name"),
-        F.substring(price, 2, 1 << 20).try_cast("decimal(10,2)").alias("price"),
-        _field(3).alias("colour"),
-        weight.try_cast("double").alias("weight"),
-        _field(5).alias("warehouse_id"),
-    ]
-    return _result(parsed, columns)
+    parsed = _split(data_lines(feed_lines, pattern), ",", product_checks(), len(PRODUCT_FIELDS))
+    return result_tables(parsed, product_columns())
 
 
 # Loaders of the delivered files, by target table.
