@@ -119,7 +119,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this batch created."""
+    """Remove a staging folder created by this run of the batch.
+
+    Staging left by an interrupted run is reused and kept.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
@@ -165,12 +168,14 @@ class _BatchMerger:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staging = f"{self.target}/_staging/batch={batch_id}"
+        made_here = not _exists(spark, staging)
         if not _exists(spark, f"{staging}/merged/_SUCCESS"):
             if batch.isEmpty():
                 return
             self._stage(spark, batch, staging)
         self._apply(spark, staging)
-        _remove_own(spark, staging)
+        if made_here:
+            _remove_own(spark, staging)
 
     # Everything a batch changes is computed from the store as it was before
     # the batch, and written to staging; only then are tables overwritten.
