@@ -23,6 +23,20 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
     )
 
 
+def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Append rows given as a subset of the table's columns, cast to its types.
+
+    Columns the rows omit become NULL; text values are cast as the table
+    declares (``try_cast``, so an unreadable value becomes NULL).
+    """
+    types = dict(table.dtypes)
+    unknown = [c for c in rows.columns if c not in types]
+    if unknown:
+        raise ValueError(f"no such columns: {unknown}")
+    typed = rows.select(*[F.col(c).try_cast(types[c]).alias(c) for c in rows.columns])
+    return table.unionByName(typed, allowMissingColumns=True)
+
+
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     """Remove the rows where ``condition`` is true; a NULL condition keeps the row."""
     return df.filter(~F.coalesce(condition, F.lit(False)))

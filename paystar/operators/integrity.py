@@ -130,6 +130,34 @@ def _first_too_wide(widths: Mapping[str, int]):
     return expr
 
 
+def conform_schema(
+    df: DataFrame,
+    types: Mapping[str, str] | None = None,
+    widths: Mapping[str, int] | None = None,
+    renames: Mapping[str, str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Apply declared types, widths and names to incoming rows.
+
+    A row conforms when every typed column casts (``try_cast`` is not NULL
+    unless the input was NULL) and every width-limited text is NULL or fits.
+    Returns ``(valid, rejected)``; rejected rows keep their input columns
+    and the first failing column as ``reason``.
+    """
+    types, widths, renames = dict(types or {}), dict(widths or {}), dict(renames or {})
+    reason = None
+    for c, t in types.items():
+        bad = F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()
+        reason = F.when(bad, F.lit(c)) if reason is None else reason.when(bad, F.lit(c))
+    for c, w in widths.items():
+        bad = F.col(c).isNotNull() & (F.length(c) > w)
+        reason = F.when(bad, F.lit(c)) if reason is None else reason.when(bad, F.lit(c))
+    checked = df.withColumn("reason", reason if reason is not None else F.lit(None).cast("string"))
+    valid = checked.filter(F.col("reason").isNull()).select(
+        *[(F.col(c).try_cast(types[c]) if c in types else F.col(c)).alias(renames.get(c, c)) for c in df.columns]
+    )
+    return valid, checked.filter(F.col("reason").isNotNull())
+
+
 def conform_payments(payments: DataFrame, widths: Mapping[str, int] = PAYMENT_WIDTHS) -> DataFrame:
     """Incoming payment rows within the declared widths, ``business_id`` named ``company_id``."""
     ok = payments.filter(_first_too_wide(widths).isNull())

@@ -16,9 +16,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.functions.columns import is_true, month_start
+from paystar.functions.columns import is_true, month_start, product_id_list
 from paystar.operators.current import CURRENT_PAYMENTS_SQL, current_payments
-from paystar.operators.products import max_purchased_price_by_user
+from paystar.operators.products import clean_product_catalog, max_purchased_price_by_user
 
 # Euro to dollar rate used by the dashboard's dollar ticket.
 DEFAULT_USD_RATE = Decimal("1.08")
@@ -53,6 +53,35 @@ def sales_stddev(facts: DataFrame, by: Sequence[str | Column] = (), where: Colum
     return rows.groupBy(*by).agg(F.stddev_pop("amount").cast("double").alias("stddev_amount"))
 
 
+def active_company_count(
+    payments: DataFrame, companies: DataFrame, by: Sequence[str | Column] = (), where: Column | None = None
+) -> DataFrame:
+    """Distinct company names with at least one payment; NULL names are not counted.
+
+    ``by`` and ``where`` may name company columns (such as ``country``).
+    """
+    ids = payments.select(F.col("business_id").alias("company_id")).filter(F.col("company_id").isNotNull()).distinct()
+    active = companies.join(ids, "company_id", "left_semi")
+    rows = active if where is None else active.filter(where)
+    return rows.groupBy(*by).agg(F.count_distinct("company_name").alias("n_active"))
+
+
+def max_purchased_price(
+    payments: DataFrame, products: DataFrame, by: Sequence[str] = ("user_id",), where: Column | None = None
+) -> DataFrame:
+    """Highest catalogue price among products bought, under ``by`` and ``where``.
+
+    ``by`` and ``where`` may name current-payment columns. Pairs are reduced
+    to distinct (``by``, product) before the catalogue join.
+    """
+    by_cols = list(by)
+    rows = current_payments(payments)
+    rows = rows if where is None else rows.filter(where)
+    bought = rows.select(*by_cols, F.explode(product_id_list("product_ids")).alias("product_id")).distinct()
+    prices = clean_product_catalog(products).select("product_id", "price")
+    return bought.join(prices, "product_id").groupBy(*by_cols).agg(F.max("price").alias("max_price"))
+
+
 # ------------------------------------------------------------ by the month
 
 

@@ -101,6 +101,15 @@ ORDER BY p.amount DESC
 """
 
 
+def lookup_by_key(df: DataFrame, key: str, value: object, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows whose ``key`` equals ``value``, with the chosen columns (default all).
+
+    An equality on a stored column reaches the Parquet scan as a pushed filter.
+    """
+    rows = df.filter(F.col(key) == F.lit(value))
+    return rows.select(*(columns or df.columns))
+
+
 def lookup_payment_by_id(payments: DataFrame, transaction_id: str) -> DataFrame:
     """Every delivered row of one transaction; the filter reaches the scan."""
     return payments.filter(F.col("transaction_id") == F.lit(transaction_id)).select(*PAYMENT_COLUMNS)

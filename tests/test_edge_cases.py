@@ -311,3 +311,33 @@ def test_dump_two_tables_one_file(spark):
     assert {r.line_no: r.reason for r in bad.collect()} == {6: "value_count", 7: "amount"}
     users, _ = sql_dumps.parse_dump(feed, "user")
     assert [(r.user_id, r.birth_date, r.surname) for r in users.collect()] == [("5", "Mar 2, 1990", None)]
+
+
+def test_conform_schema_types_widths_and_names(spark):
+    df = spark.createDataFrame([("a", "1.50"), ("bbbbbb", "2"), ("c", "x")], "id string, amount string")
+    valid, rejected = integrity.conform_schema(df, {"amount": "decimal(10,2)"}, {"id": 5}, {"id": "key"})
+    assert [tuple(r) for r in valid.collect()] == [("a", Decimal("1.50"))]
+    assert {r.id: r.reason for r in rejected.collect()} == {"bbbbbb": "id", "c": "amount"}
+
+
+def test_append_rows_casts_and_fills_nulls(spark):
+    table = payments_df(spark, [pay("t1")])
+    rows = spark.createDataFrame([("t9", "CcU-9", "829.999")], "transaction_id string, card_id string, lat string")
+    out = corrections.append_rows(table, rows)
+    got = {r.transaction_id: r for r in out.collect()}
+    assert got["t9"].ts is None and abs(got["t9"].lat - 829.999) < 1e-3
+
+
+def test_lookup_and_generic_measures(spark):
+    df = payments_df(spark, [pay("t1", biz="b1", products="1"), pay("t2", biz="b2", products="2", user="u2")])
+    assert [r.transaction_id for r in sales.lookup_by_key(df, "transaction_id", "t2", ["transaction_id"]).collect()] == ["t2"]
+    comps = firms(spark, [("b1", "Same", None, None, "ES", None), ("b2", "Same", None, None, "FR", None)])
+    assert kpis.active_company_count(df, comps).first().n_active == 1
+    assert {r.country: r.n_active for r in kpis.active_company_count(df, comps, ["country"]).collect()} == {"ES": 1, "FR": 1}
+    prods = spark.createDataFrame(
+        [("1", "A", "$5.00", None, 1.0, None), ("2", "B", "$7.00", None, 1.0, None)],
+        "product_id string, product_name string, price string, colour string, weight double, warehouse_id string",
+    )
+    got = {r.user_id: r.max_price for r in kpis.max_purchased_price(df, prods).collect()}
+    assert got == {"u1": Decimal("5.00"), "u2": Decimal("7.00")}
+    assert kpis.max_purchased_price(df, prods, by=()).first().max_price == Decimal("7.00")
