@@ -79,7 +79,7 @@ def user_behavior_segments(payments: DataFrame, k: int = 4, seed: int = 7, max_i
     dims = len(SEGMENT_FEATURES)
     cols = [f"z{i}" for i in range(dims)]
     vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=10, featuresCol="features").fit(vectors)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     for _ in range(max_iter):
         assigned = _assign(points, centers, dims)
@@ -147,7 +147,7 @@ def _pipeline() -> Pipeline:
             StringIndexer(inputCol="user_country", outputCol="country_ix", handleInvalid="keep"),
             OneHotEncoder(inputCols=["country_ix"], outputCols=["country_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=["card_rate", "company_rate", "log_amount", "country_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001),
         ]
     )
 
@@ -159,7 +159,8 @@ def _holdout_flag() -> Column:
 
 def fit_decline_risk(payments: DataFrame, cardholders: DataFrame):
     """Train on four fifths of payments and report the held-out area under ROC."""
-    data = decline_features(payments, cardholders)
+    ensure_checkpoint_dir(payments.sparkSession)
+    data = decline_features(payments, cardholders).checkpoint()
     model = _pipeline().fit(data.filter(~_holdout_flag()))
     scored = model.transform(data.filter(_holdout_flag()))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
@@ -170,9 +171,11 @@ def decline_risk_model(payments: DataFrame, cardholders: DataFrame, threshold: f
     """Per card: attempts, observed decline rate, model risk and a risky flag.
 
     The risk is the mean predicted decline probability of the card's
-    payments; a card is risky when it reaches ``threshold``.
+    payments; a card is risky when it reaches ``threshold``. The feature
+    table is checkpointed once, so fitting and scoring do not rebuild it.
     """
-    data = decline_features(payments, cardholders)
+    ensure_checkpoint_dir(payments.sparkSession)
+    data = decline_features(payments, cardholders).checkpoint()
     model = _pipeline().fit(data)
     scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
     return (

@@ -41,7 +41,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
-def write_tables(tables: Mapping[str, DataFrame], base: str, parallel: int = 4) -> dict[str, DataFrame]:
+def write_tables(tables: Mapping[str, DataFrame], base: str, parallel: int = 8) -> dict[str, DataFrame]:
     """Write independent tables below ``base``, several Spark jobs at a time.
 
     Small outputs otherwise leave executors idle between jobs; submitting
