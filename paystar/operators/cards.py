@@ -50,10 +50,25 @@ def number_newest_first(rows: DataFrame, key: str = "card_id", split_above: int
     )
 
 
+def has_heavy_keys(df: DataFrame, key: str, split_above: int) -> bool:
+    """Whether any key holds more than ``split_above`` rows (a one-column count)."""
+    heavy = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > split_above)
+    return not heavy.isEmpty()
+
+
 def ranked_card_payments(payments: DataFrame, split_above: int = DEFAULT_SPLIT_ABOVE) -> DataFrame:
-    """Each card's current payments numbered from newest to oldest."""
+    """Each card's current payments numbered from newest to oldest.
+
+    Delivered rows bound current rows, so when no card has more than
+    ``split_above`` delivered rows the plain window is used; otherwise heavy
+    cards are numbered in slices (:func:`number_newest_first`).
+    """
     rows = current_payments(payments, ["card_id", "ts", "declined"]).filter(F.col("card_id").isNotNull())
-    return number_newest_first(rows, "card_id", split_above).select("card_id", "transaction_id", "declined", "rn")
+    if has_heavy_keys(payments, "card_id", split_above):
+        ranked = number_newest_first(rows, "card_id", split_above)
+    else:
+        ranked = rows.withColumn("rn", F.row_number().over(Window.partitionBy("card_id").orderBy(*_newest_first())))
+    return ranked.select("card_id", "transaction_id", "declined", "rn")
 
 
 RANKED_CARD_PAYMENTS_SQL = f"""

@@ -349,3 +349,40 @@ WITH {CURRENT_PAYMENTS_SQL}
 SELECT business_id AS company_id, COUNT(*) FILTER (WHERE declined) AS n_declined
 FROM current_payments WHERE business_id IS NOT NULL GROUP BY business_id
 """
+
+
+def merchant_decline_rates(payments: DataFrame, companies: DataFrame, min_attempts: int = 20) -> DataFrame:
+    """Decline rate of each known company with at least ``min_attempts`` current attempts, highest first.
+
+    Attempts are counted per company before the join, so the busiest
+    merchant is one row when it meets the companies table.
+    """
+    per_company = (
+        current_payments(payments, ["business_id", "declined"])
+        .filter(F.col("business_id").isNotNull())
+        .groupBy("business_id")
+        .agg(F.count("*").alias("n_attempts"), F.count_if(is_true("declined")).alias("n_declined"))
+        .filter(F.col("n_attempts") >= min_attempts)
+    )
+    return (
+        per_company.join(_company_keys(companies, "company_name"), "business_id")
+        .select(
+            F.col("business_id").alias("company_id"),
+            "company_name",
+            "n_attempts",
+            "n_declined",
+            (F.col("n_declined") / F.col("n_attempts")).alias("decline_rate"),
+        )
+        .orderBy(F.col("decline_rate").desc(), "company_id")
+    )
+
+
+MERCHANT_DECLINE_RATES_SQL = f"""
+WITH {CURRENT_PAYMENTS_SQL},
+agg AS (SELECT business_id, COUNT(*) AS n_attempts, COUNT(*) FILTER (WHERE declined) AS n_declined
+        FROM current_payments WHERE business_id IS NOT NULL GROUP BY business_id HAVING COUNT(*) >= 20)
+SELECT a.business_id AS company_id, c.company_name, a.n_attempts, a.n_declined,
+       a.n_declined::DOUBLE / a.n_attempts AS decline_rate
+FROM agg a JOIN companies c ON c.company_id = a.business_id
+ORDER BY decline_rate DESC, company_id
+"""

@@ -144,26 +144,23 @@ def load_star_from_files(spark: SparkSession, input_dir: str, output_dir: str) -
     references. Returns loaded and rejected line counts per table.
     """
     feed = read_table(spark, input_dir, "feed_lines")
-    loaded, rejected = {}, {}
-    for name, (loader, pattern) in feed_files.FILE_LOADERS.items():
-        ok, bad = loader(feed, pattern)
-        create_tables_if_absent(spark, output_dir, {name: ok.schema})
-        loaded[name] = write_table(ok, _path(output_dir, name))
-        rejected[name] = bad
-    rejects = write_table(_reject_frame(rejected), _path(output_dir, "rejected_lines"))
+    results = {name: loader(feed, pattern) for name, (loader, pattern) in feed_files.FILE_LOADERS.items()}
+    create_tables_if_absent(spark, output_dir, {name: ok.schema for name, (ok, _) in results.items()})
+    loaded = write_tables({name: ok for name, (ok, _) in results.items()}, output_dir)
+    rejects = write_table(_reject_frame({name: bad for name, (_, bad) in results.items()}), _path(output_dir, "rejected_lines"))
     keys = {"users": "user_id", "companies": "company_id", "cards": "card_id",
             "transactions": "transaction_id", "products": "product_id"}
-    write_table(integrity.key_violation_audit(loaded, keys), _path(output_dir, "key_violations"))
     tx = loaded["transactions"].withColumnRenamed("company_id", "business_id")
     relationships = (
         ("transactions", "card_id", "cards", "card_id"),
         ("transactions", "business_id", "companies", "company_id"),
         ("transactions", "user_id", "users", "user_id"),
     )
-    write_table(
-        integrity.audit_relationships({**loaded, "transactions": tx}, relationships),
-        _path(output_dir, "reference_audit"),
-    )
+    audits = {
+        "key_violations": integrity.key_violation_audit(loaded, keys),
+        "reference_audit": integrity.audit_relationships({**loaded, "transactions": tx}, relationships),
+    }
+    write_tables(audits, output_dir)
     return _load_counts(loaded, rejects, "n_loaded")
 
 
@@ -182,11 +179,11 @@ def load_star_from_dumps(spark: SparkSession, input_dir: str, output_dir: str) -
     line number. Returns accepted and rejected statement counts per table.
     """
     feed = read_table(spark, input_dir, "feed_lines")
-    loaded, rejected = {}, {}
-    for name, (rows, bad) in sql_dumps.dump_tables(feed).items():
-        loaded[name] = write_table(rows, _path(output_dir, name))
-        rejected[name] = bad
-    rejects = write_table(_reject_frame(rejected), _path(output_dir, "rejected_statements"))
+    results = sql_dumps.dump_tables(feed)
+    loaded = write_tables({name: rows for name, (rows, _) in results.items()}, output_dir)
+    rejects = write_table(
+        _reject_frame({name: bad for name, (_, bad) in results.items()}), _path(output_dir, "rejected_statements")
+    )
     return _load_counts(loaded, rejects, "n_rows")
 
 

@@ -93,6 +93,10 @@ def technical_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_view(companies.technical_report(*tables), "technical_report")
 
 
+def merchant_decline_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return companies.merchant_decline_rates(*_t(spark, base_dir, "payments", "companies"))
+
+
 def declined_count_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
     return companies.declined_count_by_company(*_t(spark, base_dir, "payments"))
 
