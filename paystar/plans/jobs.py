@@ -113,16 +113,30 @@ WHERE transaction_id NOT IN (SELECT transaction_id FROM payment_voids)
 """
 
 
-def payment_cleanup_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def spread_by_partition(df: DataFrame, partition_col: str, key: str, files_per_partition: int) -> DataFrame:
+    """Repartition so each output partition value is written by ``files_per_partition`` tasks.
+
+    Hashing ``key`` into buckets within each value keeps a large month from
+    landing in one task and bounds the number of files per month.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(files_per_partition))
+    return df.repartition(F.col(partition_col), bucket)
+
+
+def payment_cleanup_job(
+    spark: SparkSession, input_dir: str, output_dir: str, files_per_month: int = 8
+) -> DataFrame:
     """The clean payments table, partitioned by month of ``ts``.
 
-    Void requests that match no payment are written beside it.
+    Void requests that match no payment are written beside it. Each month
+    is written as about ``files_per_month`` files.
     """
     payments = read_table(spark, input_dir, "payments")
     voids = read_table(spark, input_dir, "payment_voids")
     write_table(corrections.unmatched_voids(payments, voids), _path(output_dir, "unmatched_voids"))
     clean = clean_payments(payments, voids).withColumn("ts_month", month_start("ts"))
-    stored = write_table(clean, _path(output_dir, "payments"), partition_by=["ts_month"])
+    spread = spread_by_partition(clean, "ts_month", "transaction_id", files_per_month)
+    stored = write_table(spread, _path(output_dir, "payments"), partition_by=["ts_month"])
     return stored.select(*[c for c in clean.columns if c != "ts_month"])
 
 

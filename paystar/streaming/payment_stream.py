@@ -75,6 +75,7 @@ class StreamOutputs:
     daily_sales: bool = False
     status_buckets: int = 64
     last_n: int = 3
+    files_per_month: int = 4
 
 
 def payment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -228,8 +229,10 @@ class _BatchMerger:
         delta.select(*_typed_totals(delta.columns)).write.mode("overwrite").parquet(f"{staging}/{name}")
 
     def _apply(self, spark: SparkSession, staging: str) -> None:
+        merged = spark.read.parquet(f"{staging}/merged")
+        bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(self.outputs.files_per_month))
         (
-            spark.read.parquet(f"{staging}/merged")
+            merged.repartition(F.col("home_month"), bucket)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("home_month")
