@@ -192,7 +192,7 @@ def annual_revenue_vs_target(payments: DataFrame, target: float = 25000) -> Data
     return yearly.select(
         "year",
         "revenue",
-        (F.col("revenue").cast("double") / F.lit(float(t))).alias("attainment"),
+        F.try_divide(F.col("revenue").cast("double"), F.lit(float(t))).alias("attainment"),
         (F.col("revenue") >= F.lit(t)).alias("met"),
     )
 
@@ -221,7 +221,7 @@ def quarterly_revenue_progress(payments: DataFrame, target: float = 25000) -> Da
         "quarter",
         "revenue",
         F.sum("revenue").over(ytd).cast("decimal(20,2)").alias("ytd_revenue"),
-    ).withColumn("attainment", F.col("ytd_revenue").cast("double") / F.lit(float(target)))
+    ).withColumn("attainment", F.try_divide(F.col("ytd_revenue").cast("double"), F.lit(float(target))))
 
 
 def quarterly_revenue_sql(target: float = 25000) -> str:
@@ -279,10 +279,10 @@ def revenue_share_by_user_country(payments: DataFrame, cardholders: DataFrame) -
     total_users = joined.agg(F.count_distinct("user_id")).scalar()
     return joined.groupBy("user_country").agg(
         F.sum("_sum").cast("decimal(20,2)").alias("revenue"),
-        (F.sum("_sum").cast("double") / total_revenue.cast("double")).alias("revenue_share"),
+        F.try_divide(F.sum("_sum").cast("double"), total_revenue.cast("double")).alias("revenue_share"),
         F.count_distinct("user_id").alias("n_users"),
-        (F.count_distinct("user_id") / total_users).alias("user_share"),
-        (F.sum("_sum").cast("double") / F.sum("_n_amount")).alias("avg_amount"),
+        F.try_divide(F.count_distinct("user_id").cast("double"), total_users.cast("double")).alias("user_share"),
+        F.try_divide(F.sum("_sum").cast("double"), F.sum("_n_amount").cast("double")).alias("avg_amount"),
     )
 
 
@@ -305,7 +305,7 @@ def declines_by_user_country(payments: DataFrame, cardholders: DataFrame) -> Dat
     return joined.groupBy("user_country").agg(
         F.sum("_d").alias("n_declined"),
         F.coalesce(F.sum("_d_sum"), F.lit(Decimal("0.00"))).cast("decimal(20,2)").alias("declined_amount"),
-        F.when(total_declined > 0, F.sum("_d") / total_declined).alias("declined_share"),
+        F.try_divide(F.sum("_d").cast("double"), total_declined.cast("double")).alias("declined_share"),
     )
 
 
