@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.columns import is_true, month_start, product_id_list
-from paystar.operators.current import CURRENT_PAYMENTS_SQL, current_payments
+from paystar.operators.current import CURRENT_PAYMENTS_SQL, as_current, current_payments
 from paystar.operators.products import clean_product_catalog, max_purchased_price_by_user
 
 # Euro to dollar rate used by the dashboard's dollar ticket.
@@ -332,14 +332,18 @@ SELECT country, city, COUNT(DISTINCT user_id) AS n_users FROM cardholders GROUP
 
 
 def user_behavior_profile(payments: DataFrame, products: DataFrame) -> DataFrame:
-    """Per user: payments, mean and population deviation of amounts, highest price bought."""
-    rows = current_payments(payments, ["user_id", "amount"]).filter(F.col("user_id").isNotNull())
-    stats = rows.groupBy("user_id").agg(
+    """Per user: payments, mean and population deviation of amounts, highest price bought.
+
+    Versions are merged once; both the statistics and the price lookup read
+    that result.
+    """
+    rows = as_current(current_payments(payments, ["user_id", "amount", "product_ids"]))
+    stats = rows.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count("*").alias("n_transactions"),
         F.avg("amount").cast("double").alias("avg_amount"),
         F.stddev_pop("amount").cast("double").alias("stddev_amount"),
     )
-    return stats.join(max_purchased_price_by_user(payments, products), "user_id", "left").select(
+    return stats.join(max_purchased_price_by_user(rows, products), "user_id", "left").select(
         "user_id", "n_transactions", "avg_amount", "stddev_amount", "max_price"
     )
 
