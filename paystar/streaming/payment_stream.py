@@ -182,32 +182,30 @@ class _BatchMerger:
     # the batch, and written to staging; only then are tables overwritten.
     def _stage(self, spark: SparkSession, batch: DataFrame, staging: str) -> None:
         store_path = f"{self.target}/current"
-        has_store = _exists(spark, store_path)
-        incoming = current_payments(batch)
-        if has_store:
+        # The batch's own current versions feed every step below; a lost
+        # cached block is recomputed from the batch's files.
+        incoming = current_payments(batch).persist()
+        try:
+            self._stage_from(spark, incoming, store_path, staging)
+        finally:
+            incoming.unpersist()
+
+    def _stage_from(self, spark: SparkSession, incoming: DataFrame, store_path: str, staging: str) -> None:
+        ids = incoming.select("transaction_id")
+        if _exists(spark, store_path):
             stored = spark.read.parquet(store_path)
-            homes = stored.select("transaction_id", "home_month").join(
-                incoming.select("transaction_id"), "transaction_id", "left_semi"
-            )
-            months = [r[0] for r in homes.select("home_month").distinct().collect()]
-            new_months = [
-                r[0]
-                for r in incoming.join(homes, "transaction_id", "left_anti")
-                .select(_home_month(F.col("ts")).alias("m"))
-                .distinct()
-                .collect()
-            ]
-            touched = sorted(set(months) | set(new_months))
-            previous = stored.filter(F.col("home_month").isin(touched))
-            replaced = previous.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
+            homes = stored.select("transaction_id", "home_month").join(ids, "transaction_id", "left_semi")
             arriving = incoming.join(homes, "transaction_id", "left").withColumn(
                 "home_month", F.coalesce(F.col("home_month"), _home_month(F.col("ts")))
             )
+            touched = sorted(r[0] for r in arriving.select("home_month").distinct().collect())
+            previous = stored.filter(F.col("home_month").isin(touched))
+            replaced = previous.join(ids, "transaction_id", "left_semi")
             merged = current_payments(previous.unionByName(arriving), [*PAYMENT_COLUMNS, "home_month"])
         else:
             replaced = spark.createDataFrame([], PAYMENTS_SCHEMA)
             merged = incoming.withColumn("home_month", _home_month(F.col("ts")))
-        winners = merged.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
+        winners = merged.join(ids, "transaction_id", "left_semi")
         if self.outputs.card_status:
             touched_cards = replaced.select("card_id").unionByName(incoming.select("card_id")).distinct()
             touched_cards.write.mode("overwrite").parquet(f"{staging}/touched_cards")
