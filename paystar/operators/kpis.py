@@ -360,3 +360,68 @@ mx AS ({MAX_PURCHASED_PRICE_BY_USER_SQL})
 SELECT s.user_id, s.n_transactions, s.avg_amount, s.stddev_amount, mx.max_price
 FROM stats s LEFT JOIN mx ON mx.user_id = s.user_id
 """
+
+
+# Age bands of the cardholder segments: (label, lowest age, highest age).
+AGE_BANDS = (("<25", 0, 24), ("25-34", 25, 34), ("35-44", 35, 44), ("45-54", 45, 54), ("55-64", 55, 64), ("65+", 65, 200))
+
+
+def _age_band(age: Column) -> Column:
+    band = None
+    for label, low, high in AGE_BANDS:
+        cond = age.between(low, high)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return band
+
+
+def cardholder_age_bands(payments: DataFrame, cardholders: DataFrame) -> DataFrame:
+    """Payments, users, revenue, mean ticket and decline rate per cardholder age band.
+
+    Age is the cardholder's age in whole years on the payment's day, from
+    the ``birth_date`` text (``Mar 2, 1990``); unreadable or missing birth
+    dates, and payments without a day, form the NULL band. Payments are
+    reduced per (user, day) before they meet the cardholders.
+    """
+    rows = current_payments(payments, ["user_id", "ts", "amount", "declined"]).filter(F.col("user_id").isNotNull())
+    per_day = rows.groupBy("user_id", F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("_n"),
+        F.sum("amount").alias("_sum"),
+        F.count("amount").alias("_n_amount"),
+        F.count_if(is_true("declined")).alias("_d"),
+    )
+    born = cardholders.select("user_id", F.try_to_date("birth_date", "MMM d, yyyy").alias("_born"))
+    day, b = F.col("day"), F.col("_born")
+    before_birthday = (F.month(day) < F.month(b)) | ((F.month(day) == F.month(b)) & (F.dayofmonth(day) < F.dayofmonth(b)))
+    age = F.year(day) - F.year(b) - F.when(before_birthday, 1).otherwise(0)
+    return (
+        per_day.join(born, "user_id")
+        .withColumn("age_band", _age_band(age))
+        .groupBy("age_band")
+        .agg(
+            F.sum("_n").alias("n_payments"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.sum("_sum").cast("decimal(20,2)").alias("revenue"),
+            F.try_divide(F.sum("_sum").cast("double"), F.sum("_n_amount").cast("double")).alias("avg_amount"),
+            F.try_divide(F.sum("_d").cast("double"), F.sum("_n").cast("double")).alias("decline_rate"),
+        )
+    )
+
+
+CARDHOLDER_AGE_BANDS_SQL = f"""
+WITH {CURRENT_PAYMENTS_SQL},
+j AS (
+    SELECT p.user_id, p.amount, p.declined, CAST(p.ts AS DATE) AS day,
+           CAST(try_strptime(h.birth_date, '%b %d, %Y') AS DATE) AS born
+    FROM current_payments p JOIN cardholders h ON h.user_id = p.user_id),
+a AS (
+    SELECT *, year(day) - year(born)
+              - CASE WHEN month(day) < month(born) OR (month(day) = month(born) AND day(day) < day(born))
+                     THEN 1 ELSE 0 END AS age
+    FROM j)
+SELECT CASE WHEN age BETWEEN 0 AND 24 THEN '<25' WHEN age BETWEEN 25 AND 34 THEN '25-34'
+            WHEN age BETWEEN 35 AND 44 THEN '35-44' WHEN age BETWEEN 45 AND 54 THEN '45-54'
+            WHEN age BETWEEN 55 AND 64 THEN '55-64' WHEN age BETWEEN 65 AND 200 THEN '65+' END AS age_band,
+       COUNT(*) AS n_payments, COUNT(DISTINCT user_id) AS n_users, SUM(amount) AS revenue,
+       AVG(amount)::DOUBLE AS avg_amount, (COUNT(*) FILTER (WHERE declined))::DOUBLE / COUNT(*) AS decline_rate
+FROM a GROUP BY 1
+"""

@@ -235,6 +235,10 @@ def user_geographic_distribution(spark: SparkSession, base_dir: str) -> DataFram
     return kpis.user_geographic_distribution(*_t(spark, base_dir, "cardholders"))
 
 
+def cardholder_age_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.cardholder_age_bands(*_t(spark, base_dir, "payments", "cardholders"))
+
+
 def user_behavior_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.user_behavior_profile(*_t(spark, base_dir, "payments", "products"))
 

@@ -341,3 +341,13 @@ def test_lookup_and_generic_measures(spark):
     got = {r.user_id: r.max_price for r in kpis.max_purchased_price(df, prods).collect()}
     assert got == {"u1": Decimal("5.00"), "u2": Decimal("7.00")}
     assert kpis.max_purchased_price(df, prods, by=()).first().max_price == Decimal("7.00")
+
+
+def test_scale_settings_follow_input_size():
+    from paystar.session import MIB, scale_settings
+
+    small = scale_settings(10 * MIB)
+    big = scale_settings(100 * (1 << 40))
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 * MIB)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
