@@ -215,3 +215,72 @@ SELECT iban, CASE WHEN n > 0 THEN CAST(sign(c) * ((abs(c) * 2 + n) // (2 * n)) A
        ::DECIMAL(14,2) AS avg_amount
 FROM agg
 """
+
+
+def _epoch_seconds(ts: Column) -> Column:
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+def payment_velocity_alerts(
+    payments: DataFrame, window_minutes: int = 10, more_than: int = 2, split_above: int = DEFAULT_SPLIT_ABOVE
+) -> DataFrame:
+    """Current payments preceded by many attempts on the same card within a short window.
+
+    For each current payment with a card and a time, ``n_attempts`` counts
+    the card's current payments with ``ts`` in ``[ts - window, ts]`` (the
+    payment itself included) and ``n_declined`` the declined ones among
+    them; payments with ``n_attempts > more_than`` are listed.
+
+    A card with more than ``split_above`` delivered rows is cut into time
+    slices of at least an hour, each computed by its own task. Rows in the
+    last ``window`` of a slice are copied into the next slice as context,
+    so every window is complete while each task holds one slice.
+    """
+    window = int(window_minutes) * 60
+    rows = (
+        current_payments(payments, ["card_id", "ts", "declined"])
+        .filter(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
+        .withColumn("_t", _epoch_seconds(F.col("ts")))
+    )
+    if has_heavy_keys(payments, "card_id", split_above):
+        width = max(3600, window)
+        heavy = (
+            rows.groupBy("card_id").agg(F.count("*").alias("_n")).filter(F.col("_n") > split_above)
+            .select("card_id", F.lit(True).alias("_heavy"))
+        )
+        marked = rows.join(F.broadcast(heavy), "card_id", "left").withColumn(
+            "_slice", F.when(F.col("_heavy"), F.floor(F.col("_t") / width)).otherwise(F.lit(0)).cast("long")
+        )
+        context = (
+            marked.filter(F.col("_heavy") & ((F.col("_slice") + 1) * width - F.col("_t") <= window))
+            .withColumn("_slice", F.col("_slice") + 1)
+            .withColumn("_ctx", F.lit(True))
+        )
+        sliced = marked.withColumn("_ctx", F.lit(False)).unionByName(context).drop("_heavy")
+    else:
+        sliced = rows.withColumn("_slice", F.lit(0).cast("long")).withColumn("_ctx", F.lit(False))
+    frame = Window.partitionBy("card_id", "_slice").orderBy("_t").rangeBetween(-window, 0)
+    counted = sliced.select(
+        "card_id", "transaction_id", "ts", "_ctx",
+        F.count("*").over(frame).alias("n_attempts"),
+        F.count_if(is_true("declined")).over(frame).alias("n_declined"),
+    )
+    return counted.filter(~F.col("_ctx") & (F.col("n_attempts") > more_than)).select(
+        "card_id", "transaction_id", "ts", "n_attempts", "n_declined"
+    )
+
+
+def payment_velocity_sql(window_minutes: int = 10, more_than: int = 2) -> str:
+    return f"""
+WITH {CURRENT_PAYMENTS_SQL},
+w AS (
+    SELECT card_id, transaction_id, ts,
+           COUNT(*) OVER win AS n_attempts,
+           COUNT(*) FILTER (WHERE declined) OVER win AS n_declined
+    FROM current_payments WHERE card_id IS NOT NULL AND ts IS NOT NULL
+    WINDOW win AS (PARTITION BY card_id ORDER BY ts RANGE BETWEEN INTERVAL {int(window_minutes)} MINUTES PRECEDING AND CURRENT ROW))
+SELECT * FROM w WHERE n_attempts > {int(more_than)}
+"""
+
+
+PAYMENT_VELOCITY_ALERTS_SQL = payment_velocity_sql()

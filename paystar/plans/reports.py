@@ -151,6 +151,10 @@ def card_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_view(cards.card_status(*_t(spark, base_dir, "payments")), "card_status")
 
 
+def payment_velocity_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cards.payment_velocity_alerts(*_t(spark, base_dir, "payments"))
+
+
 def card_owner_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     return cards.card_owner_mismatches(*_t(spark, base_dir, "payments", "cards"))
 
