@@ -118,3 +118,36 @@ def test_dump_tables_match_python(spark, data_root, which, table):
             want.add((f, n, *[d.get(src) for src in names]))
     got = {(r["file_name"], r["line_no"], *[r[dst] for dst in names.values()]) for r in rows.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_dump_transactions_match_python(spark, data_root, which):
+    base = f"{data_root}/{which}"
+    rows, rejected = sql_dumps.parse_dump(read_table(spark, base, "feed_lines"), "transaction")
+    stmt = re.compile(r"^\s*INSERT\s+INTO\s+transaction\s*\(([^)]*)\)\s*VALUES\s*\((.*)\)\s*;?\s*$")
+    checks = {
+        "timestamp": _ok_ts,
+        "amount": _ok_amount,
+        "declined": lambda x: x in ("0", "1"),
+        "lat": lambda x: re.fullmatch(r"[+-]?\d+(\.\d+)?", x),
+        "longitude": lambda x: re.fullmatch(r"[+-]?\d+(\.\d+)?", x),
+    }
+    want_ok, seen = set(), 0
+    for f, n, line in duck_rows(LINES_SQL, base):
+        if not f.endswith(".sql") or not re.match(r"^\s*INSERT\s+INTO\s+transaction\s*\(", line):
+            continue
+        seen += 1
+        m = stmt.match(line)
+        if not m:
+            continue
+        cols = [c.strip() for c in m.group(1).split(",")]
+        vals = _dump_values(m.group(2), "'")
+        if len(cols) != len(vals) or len(set(cols)) != len(cols):
+            continue
+        d = dict(zip(cols, vals))
+        if all(d.get(c) is None or ok(d[c]) for c, ok in checks.items()):
+            amount = d.get("amount")
+            want_ok.add((f, n, d.get("id"), None if amount is None else Decimal(amount)))
+    got = {(r.file_name, r.line_no, r.transaction_id, r.amount) for r in rows.collect()}
+    assert got == want_ok
+    assert len(got) + rejected.count() == seen
