@@ -5,9 +5,10 @@ that repeat a ``transaction_id`` later with a changed flag or amount. The
 current version of a transaction is its row with the latest ``received_at``;
 ties go to the greater ``amount``, then to ``declined`` true, NULLs lowest.
 
-The choice is a ``max`` over a struct ordered by those columns, grouped by
-``transaction_id``. It runs as a partial aggregate before the shuffle and a
-final one after it, so re-deliveries collapse map-side. Only the columns a
+The choice is the first row of each ``transaction_id`` ordered by those
+columns, descending with NULLs lowest. Spark keeps only that first row
+inside each map task before the shuffle (a partial group limit), so
+re-deliveries collapse map-side, and again after it. Only the columns a
 query asks for travel through the shuffle, and the scan reads only them.
 """
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PAYMENT_COLUMNS = (
@@ -66,9 +67,10 @@ def current_payments(payments: DataFrame, columns: Sequence[str] | None = None)
     if is_current(payments):
         return payments.select("transaction_id", *wanted)
     payload = [c for c in wanted if c not in VERSION_ORDER]
-    order = list(VERSION_ORDER) + payload
-    latest = payments.groupBy("transaction_id").agg(F.max(F.struct(*order)).alias("_version"))
-    return latest.select("transaction_id", *[F.col(f"_version.{c}").alias(c) for c in wanted])
+    order = [F.col(c).desc_nulls_last() for c in (*VERSION_ORDER, *payload)]
+    newest = Window.partitionBy("transaction_id").orderBy(*order)
+    ranked = payments.select("transaction_id", *VERSION_ORDER, *payload).withColumn("_v", F.row_number().over(newest))
+    return ranked.filter(F.col("_v") == 1).select("transaction_id", *wanted)
 
 
 def current_payments_matching(
