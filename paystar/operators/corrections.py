@@ -57,14 +57,19 @@ def drop_columns(df: DataFrame, *columns: str) -> DataFrame:
     return df.drop(*columns)
 
 
-def insert_dimension_stubs(payments: DataFrame, companies: DataFrame) -> DataFrame:
-    """Add a key-only company row for every referenced company that is missing.
-
-    Distinct references are found with a partial aggregate first, so a
-    heavy company costs one row before the anti-join.
+def insert_dimension_stubs(
+    payments: DataFrame, companies: DataFrame, fk: str = "business_id", pk: str = "company_id"
+) -> DataFrame:
+    """Add a key-only dimension row for every referenced key that is missing.
+
+    By default the dimension is companies, referenced by ``business_id``;
+    ``fk`` and ``pk`` name other pairs (``card_id`` and cards, ``user_id``
+    and cardholders). Stubs have every other column NULL. Distinct
+    references are found with a partial aggregate first, so a heavy key
+    costs one row before the anti-join.
     """
-    refs = payments.select(F.col("business_id").alias("company_id")).filter(F.col("company_id").isNotNull()).distinct()
-    missing = refs.join(companies.select("company_id"), "company_id", "left_anti")
+    refs = payments.select(F.col(fk).alias(pk)).filter(F.col(pk).isNotNull()).distinct()
+    missing = refs.join(companies.select(pk), pk, "left_anti")
     return companies.unionByName(missing, allowMissingColumns=True)
 
 

@@ -351,3 +351,11 @@ def test_scale_settings_follow_input_size():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 * MIB)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_stubs_for_other_dimensions(spark):
+    df = payments_df(spark, [pay("t1", card="k9", user="u9"), pay("t2", card=None, user="u1")])
+    holders = spark.createDataFrame([("u1", "Ana", *[None] * 8)], HOLDER_COLS)
+    out = corrections.insert_dimension_stubs(df, holders, fk="user_id", pk="user_id")
+    got = {r.user_id: r.name for r in out.collect()}
+    assert got == {"u1": "Ana", "u9": None}
