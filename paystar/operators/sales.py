@@ -71,13 +71,14 @@ def band_payments_on_dates(
     days = sorted(dt.date.fromisoformat(str(d)) for d in dates)
     if not days:
         raise ValueError("dates must not be empty")
-    lo_ts = dt.datetime.combine(days[0], dt.time())
-    hi_ts = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
+    # Bounds as zone-free timestamps, built from text.
+    lo_ts = F.lit(f"{days[0].isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi_ts = F.lit(f"{(days[-1] + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
 
     def keep(df: DataFrame) -> DataFrame:
         return df.filter(
-            (F.col("ts") >= F.lit(lo_ts).cast("timestamp_ntz"))
-            & (F.col("ts") < F.lit(hi_ts).cast("timestamp_ntz"))
+            (F.col("ts") >= lo_ts)
+            & (F.col("ts") < hi_ts)
             & F.to_date("ts").isin(days)
             & F.col("amount").between(F.lit(low), F.lit(high))
         )
