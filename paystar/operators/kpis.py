@@ -363,7 +363,14 @@ FROM stats s LEFT JOIN mx ON mx.user_id = s.user_id
 
 
 # Age bands of the cardholder segments: (label, lowest age, highest age).
-AGE_BANDS = (("<25", 0, 24), ("25-34", 25, 34), ("35-44", 35, 44), ("45-54", 45, 54), ("55-64", 55, 64), ("65+", 65, 200))
+AGE_BANDS = (
+    ("<25", 0, 24),
+    ("25-34", 25, 34),
+    ("35-44", 35, 44),
+    ("45-54", 45, 54),
+    ("55-64", 55, 64),
+    ("65+", 65, 200),
+)
 
 
 def _age_band(age: Column) -> Column:
@@ -391,7 +398,8 @@ def cardholder_age_bands(payments: DataFrame, cardholders: DataFrame) -> DataFra
     )
     born = cardholders.select("user_id", F.try_to_date("birth_date", "MMM d, yyyy").alias("_born"))
     day, b = F.col("day"), F.col("_born")
-    before_birthday = (F.month(day) < F.month(b)) | ((F.month(day) == F.month(b)) & (F.dayofmonth(day) < F.dayofmonth(b)))
+    same_month = F.month(day) == F.month(b)
+    before_birthday = (F.month(day) < F.month(b)) | (same_month & (F.dayofmonth(day) < F.dayofmonth(b)))
     age = F.year(day) - F.year(b) - F.when(before_birthday, 1).otherwise(0)
     return (
         per_day.join(born, "user_id")

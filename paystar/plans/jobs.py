@@ -54,7 +54,10 @@ def write_tables(tables: Mapping[str, DataFrame], base: str, parallel: int = 8)
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per table with its row count, computed by Spark."""
-    parts = [df.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias(label), "n_rows") for name, df in tables.items()]
+    parts = [
+        df.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias(label), "n_rows")
+        for name, df in tables.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -161,7 +164,8 @@ def load_star_from_files(spark: SparkSession, input_dir: str, output_dir: str) -
     results = {name: loader(feed, pattern) for name, (loader, pattern) in feed_files.FILE_LOADERS.items()}
     create_tables_if_absent(spark, output_dir, {name: ok.schema for name, (ok, _) in results.items()})
     loaded = write_tables({name: ok for name, (ok, _) in results.items()}, output_dir)
-    rejects = write_table(_reject_frame({name: bad for name, (_, bad) in results.items()}), _path(output_dir, "rejected_lines"))
+    rejected = _reject_frame({name: bad for name, (_, bad) in results.items()})
+    rejects = write_table(rejected, _path(output_dir, "rejected_lines"))
     keys = {"users": "user_id", "companies": "company_id", "cards": "card_id",
             "transactions": "transaction_id", "products": "product_id"}
     tx = loaded["transactions"].withColumnRenamed("company_id", "business_id")

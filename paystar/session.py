@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 MIB = 1 << 20
 
 
-def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * MIB, min_partitions: int = 8) -> dict[str, str]:
+def scale_settings(
+    input_bytes: int, target_partition_bytes: int = 256 * MIB, min_partitions: int = 8
+) -> dict[str, str]:
     """Spark settings for a job reading about ``input_bytes``.
 
     Shuffle partitions are the input size over the target partition size

@@ -21,7 +21,9 @@ from paystar.sources import feed_files as ff
 _CORRUPT = "_corrupt_record"
 
 
-def read_delimited(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], sep: str = ",") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], sep: str = ","
+) -> DataFrame:
     """Text fields of delimited files as an array ``_f``, with a reason for malformed lines."""
     schema = StructType([StructField(c, StringType()) for c in columns] + [StructField(_CORRUPT, StringType())])
     raw = (

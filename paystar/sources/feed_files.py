@@ -28,7 +28,9 @@ from paystar.functions.columns import (
     strip_carriage_return,
 )
 
-USER_COLUMNS = ("user_id", "name", "surname", "phone", "email", "birth_date", "country", "city", "postal_code", "address")
+USER_COLUMNS = (
+    "user_id", "name", "surname", "phone", "email", "birth_date", "country", "city", "postal_code", "address"
+)
 COMPANY_COLUMNS = ("company_id", "company_name", "phone", "email", "country", "website")
 CARD_COLUMNS = ("card_id", "user_id", "iban", "pan", "pin", "cvv", "track1", "track2", "expiring_date")
 TRANSACTION_FIELDS = (

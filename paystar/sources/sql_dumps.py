@@ -152,6 +152,8 @@ def parse_dump_transactions(feed_lines: DataFrame) -> DataFrame:
     return parse_dump(feed_lines, "transaction")[0]
 
 
-def dump_tables(feed_lines: DataFrame, tables: Sequence[str] = tuple(DUMP_TABLES)) -> dict[str, tuple[DataFrame, DataFrame]]:
+def dump_tables(
+    feed_lines: DataFrame, tables: Sequence[str] = tuple(DUMP_TABLES)
+) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Every dump table with its rejects."""
     return {t: parse_dump(feed_lines, t) for t in tables}
