@@ -77,8 +77,11 @@ def delimited_fields(line: str | Column, sep: str = ",", quote: str = '"') -> Co
     the fields; see :func:`unquote_field`.
     """
     s, q = _re_escape(sep), _re_escape(quote)
-    pattern = f"(?:^|{s})({q}(?:[^{q}]|{q}{q})*{q}|[^{s}]*)"
-    return F.regexp_extract_all(col_or(line), F.lit(pattern), 1)
+    # Every field is matched together with the separator before it (the line
+    # gets one in front), so no match is empty and an empty first field is
+    # not lost.
+    pattern = f"{s}({q}(?:[^{q}]|{q}{q})*{q}|[^{s}]*)"
+    return F.regexp_extract_all(F.concat(F.lit(sep), col_or(line)), F.lit(pattern), 1)
 
 
 def unquote_field(field: Column, quote: str = '"', strip_blanks: bool = False) -> Column:

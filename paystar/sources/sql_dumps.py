@@ -58,8 +58,9 @@ def insert_lines(feed_lines: DataFrame, table: str | None = None, file_pattern:
 
 def _values(text: Column, quote: str) -> Column:
     q = "'" if quote == "'" else '"'
-    pattern = rf"(?:^|,)\s*({q}(?:[^{q}]|{q}{q})*{q}|[^,]*)"
-    raw = F.regexp_extract_all(text, F.lit(pattern), 1)
+    # Each value is matched with the comma before it (one is put in front).
+    pattern = rf",\s*({q}(?:[^{q}]|{q}{q})*{q}|[^,]*)"
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(pattern), 1)
     return F.transform(
         raw,
         lambda v: F.when(F.upper(F.trim(v)) == "NULL", F.lit(None).cast("string")).otherwise(

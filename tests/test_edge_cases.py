@@ -359,3 +359,11 @@ def test_stubs_for_other_dimensions(spark):
     out = corrections.insert_dimension_stubs(df, holders, fk="user_id", pk="user_id")
     got = {r.user_id: r.name for r in out.collect()}
     assert got == {"u1": "Ana", "u9": None}
+
+
+def test_empty_first_fields(spark):
+    from paystar.functions.columns import parsed_fields
+
+    df = spark.createDataFrame([(",",), (",b",), ('"",x',), ("",), ('a,,"c,d"',)], "line string")
+    got = [r.f for r in df.select(parsed_fields(F.col("line")).alias("f")).collect()]
+    assert got == [[None, None], [None, "b"], [None, "x"], [None], ["a", None, "c,d"]]

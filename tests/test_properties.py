@@ -100,3 +100,27 @@ def test_revenue_shares_sum_to_one(spark, rows):
         assert math.isclose(sum(shares), 1.0, rel_tol=1e-9)
     users = [r.user_share for r in out]
     assert all(0 < s <= 1 for s in users)
+
+
+field = st.text(alphabet=st.sampled_from(list('ab ,"é;x1')), max_size=6)
+
+
+@SETTINGS
+@given(st.lists(st.lists(field, min_size=1, max_size=6), min_size=1, max_size=8))
+def test_field_splitting_round_trips_csv(spark, lines):
+    import csv
+    import io
+
+    from pyspark.sql import functions as F
+
+    from paystar.functions.columns import parsed_fields
+
+    texts = []
+    for fields in lines:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        texts.append(buf.getvalue())
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", parsed_fields(F.col("line")).alias("f")).collect()}
+    for i, fields in enumerate(lines):
+        assert got[i] == [f if f != "" else None for f in fields], texts[i]
