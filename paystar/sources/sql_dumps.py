@@ -21,7 +21,6 @@ from paystar.functions.columns import (
     parses_as_decimal,
     parses_as_flag,
     parses_as_timestamp,
-    unquote_field,
 )
 
 DUMP_FILES = r"\.sql\z"
@@ -61,12 +60,14 @@ def _values(text: Column, quote: str) -> Column:
     # Each value is matched with the comma before it (one is put in front).
     pattern = rf",\s*({q}(?:[^{q}]|{q}{q})*{q}|[^,]*)"
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(pattern), 1)
-    return F.transform(
-        raw,
-        lambda v: F.when(F.upper(F.trim(v)) == "NULL", F.lit(None).cast("string")).otherwise(
-            unquote_field(v, quote, strip_blanks=True)
-        ),
-    )
+    return F.transform(raw, lambda v: _literal(F.trim(v), q))
+
+
+def _literal(v: Column, q: str) -> Column:
+    """A quoted literal's exact content (a doubled quote is one); bare NULL or nothing is NULL."""
+    quoted = v.rlike(f"^{q}(.*){q}\\z")
+    content = F.regexp_replace(F.regexp_extract(v, f"^{q}(.*){q}\\z", 1), q + q, q)
+    return F.when(quoted, content).when((F.upper(v) != "NULL") & (v != ""), v)
 
 
 def _parsed(lines: DataFrame, quote: str) -> DataFrame:

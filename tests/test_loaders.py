@@ -88,8 +88,9 @@ def _dump_values(text, quote):
         m = pattern.match(text, i)
         v = m.group(1).strip()
         if v.startswith(quote) and v.endswith(quote) and len(v) >= 2:
-            v = v[1:-1].replace(quote * 2, quote)
-        out.append(v if v not in ("",) else None)
+            out.append(v[1:-1].replace(quote * 2, quote))
+        else:
+            out.append(None if v in ("", "NULL") else v)
         i = m.end()
         j = text.find(",", i)
         if j < 0:

@@ -124,3 +124,81 @@ def test_field_splitting_round_trips_csv(spark, lines):
     got = {r.i: r.f for r in df.select("i", parsed_fields(F.col("line")).alias("f")).collect()}
     for i, fields in enumerate(lines):
         assert got[i] == [f if f != "" else None for f in fields], texts[i]
+
+
+sql_value = st.text(alphabet=st.sampled_from(list("ab ,'\"();é1")), max_size=6)
+
+
+@SETTINGS
+@given(st.lists(st.lists(sql_value, min_size=1, max_size=5), min_size=1, max_size=6))
+def test_dump_values_round_trip(spark, statements):
+    from paystar.sources import sql_dumps
+
+    lines = []
+    for i, values in enumerate(statements):
+        literals = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+        cols = ["id", "company_name", "phone", "email", "country"][: len(values)]
+        lines.append((i + 1, "d.sql", i + 1, f"INSERT INTO company ({', '.join(cols)}) VALUES ({literals});"))
+    feed = spark.createDataFrame(lines, "line_id bigint, file_name string, line_no int, line string")
+    rows, rejected = sql_dumps.parse_dump(feed, "company")
+    assert rejected.count() == 0
+    names = ["company_id", "company_name", "phone", "email", "country"]
+    got = {r.line_no: [r[c] for c in names] for r in rows.collect()}
+    for i, values in enumerate(statements):
+        want = list(values) + [None] * (5 - len(values))
+        assert got[i + 1] == want, lines[i][3]
+
+
+price_text = st.one_of(
+    st.from_regex(r"\$[0-9]{1,9}(\.[0-9]{1,2})?", fullmatch=True),
+    st.text(alphabet=st.sampled_from(list("$0123456789., -fre")), max_size=10),
+)
+
+
+@SETTINGS
+@given(st.lists(price_text, min_size=1, max_size=20))
+def test_price_parsing_matches_python(spark, texts):
+    import re
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from paystar.functions.columns import price_from_text
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.p for r in df.select("i", price_from_text(F.col("t")).alias("p")).collect()}
+    for i, t in enumerate(texts):
+        ok = re.fullmatch(r"\$[0-9]+(\.[0-9]{1,2})?", t) and Decimal(t[1:]) < Decimal("100000000")
+        assert got[i] == (Decimal(t[1:]).quantize(Decimal("0.01")) if ok else None), t
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 14), st.integers(0, 33), st.integers(0, 99)), min_size=1, max_size=20))
+def test_expiry_parsing_matches_python(spark, parts):
+    from pyspark.sql import functions as F
+
+    from paystar.functions.columns import expiry_date
+
+    texts = [f"{m:02d}/{d:02d}/{y:02d}" for m, d, y in parts]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.e for r in df.select("i", expiry_date(F.col("t")).alias("e")).collect()}
+    for i, (m, d, y) in enumerate(parts):
+        try:
+            want = dt.date(1900 + y if y >= 70 else 2000 + y, m, d)
+        except ValueError:
+            want = None
+        assert got[i] == want, texts[i]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("12 ,;a")), max_size=10)), min_size=1, max_size=20))
+def test_product_lists_match_python(spark, texts):
+    from pyspark.sql import functions as F
+
+    from paystar.functions.columns import product_id_list
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: sorted(r.ids) for r in df.select("i", product_id_list(F.col("t")).alias("ids")).collect()}
+    for i, t in enumerate(texts):
+        want = sorted({p.strip(" ") for p in (t or "").split(",")} - {""})
+        assert got[i] == want, t
