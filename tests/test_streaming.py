@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from paystar.operators.cards import CARD_STATUS_SQL
+from paystar.operators.cards import CARD_STATUS_SQL, card_status
 from paystar.streaming import payment_stream as ps
 from paystar.tables import read_table
 from tests.helpers import assert_same_rows, duck_rows
@@ -52,3 +54,24 @@ def test_replayed_batch_changes_nothing(spark, data_root):
     assert_same_rows(
         ps.monthly_declines_table(spark, target).collect(), duck_rows(ps.STREAMING_MONTHLY_DECLINES_SQL, base)
     )
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 3), min_size=60, max_size=60), st.permutations([0, 1, 2, 3]))
+def test_any_batching_gives_the_batch_answer(spark, data_root, slots, order):
+    base = f"{data_root}/odd"
+    payments = read_table(spark, base, "payments").orderBy("transaction_id", "received_at").limit(60).collect()
+    df = spark.createDataFrame(payments, ps.PAYMENTS_SCHEMA)
+    target = os.path.join(tempfile.mkdtemp(prefix="paystar-prop-"), "target")
+    merge = ps._BatchMerger(target, ps.StreamOutputs(card_status=True, monthly_declines=True, status_buckets=2))
+    rows = [tuple(r) for r in payments]
+    for batch_id, slot in enumerate(order):
+        part = [r for r, s in zip(rows, slots) if s == slot]
+        if part:
+            merge(spark.createDataFrame(part, ps.PAYMENTS_SCHEMA), batch_id)
+    want = {r.transaction_id: tuple(r) for r in ps.current_payments(df).collect()}
+    got = {r.transaction_id: tuple(r) for r in ps.current_store(spark, target).collect()}
+    assert got == want
+    assert {tuple(r) for r in ps.card_status_table(spark, target).collect()} == {
+        tuple(r) for r in card_status(df).collect()
+    }
