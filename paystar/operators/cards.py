@@ -10,6 +10,8 @@ from paystar.operators.current import CURRENT_PAYMENTS_SQL, current_payments
 
 # A key with more rows than this is numbered in time slices by several tasks.
 DEFAULT_SPLIT_ABOVE = 2_000_000
+# Most heavy keys broadcast to every task; a longer list is joined normally.
+MAX_BROADCAST_KEYS = 100_000
 # Slice value that sorts after every real hour when ordering newest first.
 _NULL_TS_SLICE = -(2**62)
 
@@ -18,24 +20,18 @@ def _newest_first() -> list[Column]:
     return [F.col("ts").desc_nulls_last(), F.col("transaction_id").desc()]
 
 
-def number_newest_first(rows: DataFrame, key: str = "card_id", split_above: int = DEFAULT_SPLIT_ABOVE) -> DataFrame:
+def number_newest_first(
+    rows: DataFrame, heavy: DataFrame, n_heavy: int, key: str = "card_id"
+) -> DataFrame:
     """Number each key's rows 1, 2, 3 ... by ``ts`` descending (NULL last), then id descending.
 
-    A plain window would give all rows of one key to one task. Keys with
-    more than ``split_above`` rows are instead cut into hourly slices of
+    A plain window would give all rows of one key to one task. Keys in
+    ``heavy`` (see :func:`heavy_keys`) are instead cut into hourly slices of
     ``ts``: each slice is numbered by its own task, and a slice's offset is
     the row count of the newer slices, taken from a small per-slice count.
-    The heavy-key list holds at most ``rows / split_above`` keys, which
-    bounds what is broadcast.
     """
-    heavy = (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("_n"))
-        .filter(F.col("_n") > split_above)
-        .select(key, F.lit(True).alias("_heavy"))
-    )
     hour = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
-    sliced = rows.join(F.broadcast(heavy), key, "left").withColumn(
+    sliced = _attach_heavy(rows, heavy, n_heavy, key).withColumn(
         "_slice",
         F.when(F.col("_heavy"), F.coalesce(hour, F.lit(_NULL_TS_SLICE))).otherwise(F.lit(0)).cast("long"),
     )
@@ -50,22 +46,40 @@ def number_newest_first(rows: DataFrame, key: str = "card_id", split_above: int
     )
 
 
-def has_heavy_keys(df: DataFrame, key: str, split_above: int) -> bool:
-    """Whether any key holds more than ``split_above`` rows (a one-column count)."""
-    heavy = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > split_above)
-    return not heavy.isEmpty()
+def heavy_keys(df: DataFrame, key: str, split_above: int) -> tuple[DataFrame, int]:
+    """Keys holding more than ``split_above`` rows of ``df``, and how many there are.
+
+    At most ``rows / split_above`` keys qualify. The list is computed once
+    (a one-column count with a map-side partial step) and counted, so
+    callers know its size before deciding to broadcast it.
+    """
+    heavy = (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("_n"))
+        .filter(F.col("_n") > split_above)
+        .select(key, F.lit(True).alias("_heavy"))
+    )
+    return heavy, heavy.count()
+
+
+def _attach_heavy(rows: DataFrame, heavy: DataFrame, n_heavy: int, key: str) -> DataFrame:
+    """Mark rows of heavy keys; the list is broadcast only below a fixed size."""
+    side = F.broadcast(heavy) if n_heavy <= MAX_BROADCAST_KEYS else heavy
+    return rows.join(side, key, "left")
 
 
 def ranked_card_payments(payments: DataFrame, split_above: int = DEFAULT_SPLIT_ABOVE) -> DataFrame:
     """Each card's current payments numbered from newest to oldest.
 
-    Delivered rows bound current rows, so when no card has more than
-    ``split_above`` delivered rows the plain window is used; otherwise heavy
-    cards are numbered in slices (:func:`number_newest_first`).
+    Delivered rows bound current rows, so heavy cards are found from the
+    delivered rows; when there are none the plain window is used, otherwise
+    heavy cards are numbered in slices (:func:`number_newest_first`).
     """
     rows = current_payments(payments, ["card_id", "ts", "declined"]).filter(F.col("card_id").isNotNull())
-    if has_heavy_keys(payments, "card_id", split_above):
-        ranked = number_newest_first(rows, "card_id", split_above)
+    heavy, n_heavy = heavy_keys(payments, "card_id", split_above)
+    if n_heavy:
+        ranked = number_newest_first(rows, heavy, n_heavy, "card_id")
     else:
         ranked = rows.withColumn("rn", F.row_number().over(Window.partitionBy("card_id").orderBy(*_newest_first())))
     return ranked.select("card_id", "transaction_id", "declined", "rn")
@@ -242,13 +256,10 @@ def payment_velocity_alerts(
         .filter(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
         .withColumn("_t", _epoch_seconds(F.col("ts")))
     )
-    if has_heavy_keys(payments, "card_id", split_above):
+    heavy, n_heavy = heavy_keys(payments, "card_id", split_above)
+    if n_heavy:
         width = max(3600, window)
-        heavy = (
-            rows.groupBy("card_id").agg(F.count("*").alias("_n")).filter(F.col("_n") > split_above)
-            .select("card_id", F.lit(True).alias("_heavy"))
-        )
-        marked = rows.join(F.broadcast(heavy), "card_id", "left").withColumn(
+        marked = _attach_heavy(rows, heavy, n_heavy, "card_id").withColumn(
             "_slice", F.when(F.col("_heavy"), F.floor(F.col("_t") / width)).otherwise(F.lit(0)).cast("long")
         )
         context = (

@@ -367,3 +367,15 @@ def test_empty_first_fields(spark):
     df = spark.createDataFrame([(",",), (",b",), ('"",x',), ("",), ('a,,"c,d"',)], "line string")
     got = [r.f for r in df.select(parsed_fields(F.col("line")).alias("f")).collect()]
     assert got == [[None, None], [None, "b"], [None, "x"], [None], ["a", None, "c,d"]]
+
+
+def test_heavy_list_joined_without_broadcast_above_ceiling(spark, monkeypatch):
+    rows = [pay(f"h{i:03d}", "hot", ts=T0 + dt.timedelta(minutes=7 * i)) for i in range(40)]
+    rows += [pay("l1", "light", ts=T0)]
+    df = payments_df(spark, rows)
+    plain = {r.transaction_id: r.rn for r in cards.ranked_card_payments(df).collect()}
+    monkeypatch.setattr(cards, "MAX_BROADCAST_KEYS", 0)
+    split = {r.transaction_id: r.rn for r in cards.ranked_card_payments(df, split_above=5).collect()}
+    assert split == plain
+    alerts = cards.payment_velocity_alerts(df, window_minutes=30, more_than=3, split_above=5).collect()
+    assert {r.transaction_id for r in alerts} == {f"h{i:03d}" for i in range(4, 40)}
