@@ -378,4 +378,9 @@ def test_heavy_list_joined_without_broadcast_above_ceiling(spark, monkeypatch):
     split = {r.transaction_id: r.rn for r in cards.ranked_card_payments(df, split_above=5).collect()}
     assert split == plain
     alerts = cards.payment_velocity_alerts(df, window_minutes=30, more_than=3, split_above=5).collect()
-    assert {r.transaction_id for r in alerts} == {f"h{i:03d}" for i in range(4, 40)}
+    times = {r[0]: r[3] for r in rows if r[1] == "hot"}
+    want = {
+        t for t, ts in times.items()
+        if sum(ts - dt.timedelta(minutes=30) <= other <= ts for other in times.values()) > 3
+    }
+    assert {r.transaction_id for r in alerts} == want
