@@ -17,8 +17,9 @@ Layout under the target folder:
 * ``card_status/``: one row per used card, partitioned by a hash bucket of
   ``card_id``; a batch recomputes the cards it touched and rewrites their
   buckets.
-* ``monthly_declines/``, ``daily_sales/``: small per-period tables updated
-  by adding the batch's changes (new version minus replaced version).
+* ``monthly_declines/``, ``daily_sales/``: per-period tables, partitioned by
+  period; a batch rewrites only the periods it touches, each as its stored
+  totals plus the batch's change (new version minus replaced version).
 * ``_checkpoint/``: the stream's offsets and commits, so a restart resumes
   where it stopped.
 * ``_staging/batch=N/``: a batch's results, written completely before any
@@ -216,14 +217,16 @@ class _BatchMerger:
         merged.write.mode("overwrite").parquet(f"{staging}/merged")
 
     def _stage_delta(self, spark, staging, name, contribution, replaced, winners) -> None:
+        """New totals of the periods this batch touches: stored totals plus the batch's change."""
         old = contribution(replaced, -1)
         new = contribution(winners, 1)
-        delta = old.unionByName(new).groupBy(*old.columns[:1]).agg(*[F.sum(c).alias(c) for c in old.columns[1:]])
+        period, measures = old.columns[0], old.columns[1:]
+        delta = old.unionByName(new).groupBy(period).agg(*[F.sum(c).alias(c) for c in measures])
         table = f"{self.target}/{name}"
         if _exists(spark, table):
-            delta = spark.read.parquet(table).unionByName(delta).groupBy(delta.columns[0]).agg(
-                *[F.sum(c).alias(c) for c in delta.columns[1:]]
-            )
+            stored = spark.read.parquet(table).select(period, *measures)
+            touched = stored.join(delta.select(period), period, "left_semi")
+            delta = touched.unionByName(delta).groupBy(period).agg(*[F.sum(c).alias(c) for c in measures])
         delta.select(*_typed_totals(delta.columns)).write.mode("overwrite").parquet(f"{staging}/{name}")
 
     def _apply(self, spark: SparkSession, staging: str) -> None:
@@ -236,9 +239,15 @@ class _BatchMerger:
             .partitionBy("home_month")
             .parquet(f"{self.target}/current")
         )
-        for name in ("monthly_declines", "daily_sales"):
+        for name, period in (("monthly_declines", "month"), ("daily_sales", "day")):
             if getattr(self.outputs, name):
-                spark.read.parquet(f"{staging}/{name}").write.mode("overwrite").parquet(f"{self.target}/{name}")
+                (
+                    spark.read.parquet(f"{staging}/{name}")
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy(period)
+                    .parquet(f"{self.target}/{name}")
+                )
         if self.outputs.card_status:
             self._apply_card_status(spark, staging)
 
