@@ -18,8 +18,8 @@ Layout under the target folder:
   ``card_id``; a batch recomputes the cards it touched and rewrites their
   buckets.
 * ``monthly_declines/``, ``daily_sales/``: per-period tables, partitioned by
-  period; a batch rewrites only the periods it touches, each as its stored
-  totals plus the batch's change (new version minus replaced version).
+  month; a batch rewrites only the months it touches, each period as its
+  stored totals plus the batch's change (new version minus replaced version).
 * ``_checkpoint/``: the stream's offsets and commits, so a restart resumes
   where it stopped.
 * ``_staging/batch=N/``: a batch's results, written completely before any
@@ -217,17 +217,24 @@ class _BatchMerger:
         merged.write.mode("overwrite").parquet(f"{staging}/merged")
 
     def _stage_delta(self, spark, staging, name, contribution, replaced, winners) -> None:
-        """New totals of the periods this batch touches: stored totals plus the batch's change."""
+        """New totals of the months this batch touches: stored totals plus the batch's change."""
         old = contribution(replaced, -1)
         new = contribution(winners, 1)
         period, measures = old.columns[0], old.columns[1:]
         delta = old.unionByName(new).groupBy(period).agg(*[F.sum(c).alias(c) for c in measures])
+        delta = delta.withColumn("_part", F.trunc(F.col(period), "month"))
         table = f"{self.target}/{name}"
         if _exists(spark, table):
-            stored = spark.read.parquet(table).select(period, *measures)
-            touched = stored.join(delta.select(period), period, "left_semi")
-            delta = touched.unionByName(delta).groupBy(period).agg(*[F.sum(c).alias(c) for c in measures])
-        delta.select(*_typed_totals(delta.columns)).write.mode("overwrite").parquet(f"{staging}/{name}")
+            stored = spark.read.parquet(table).select(period, *measures, "_part")
+            touched = stored.join(delta.select("_part").distinct(), "_part", "left_semi")
+            delta = (
+                touched.unionByName(delta)
+                .groupBy(period, "_part")
+                .agg(*[F.sum(c).alias(c) for c in measures])
+            )
+        delta.select(*_typed_totals([period, *measures]), "_part").write.mode("overwrite").parquet(
+            f"{staging}/{name}"
+        )
 
     def _apply(self, spark: SparkSession, staging: str) -> None:
         merged = spark.read.parquet(f"{staging}/merged")
@@ -239,13 +246,14 @@ class _BatchMerger:
             .partitionBy("home_month")
             .parquet(f"{self.target}/current")
         )
-        for name, period in (("monthly_declines", "month"), ("daily_sales", "day")):
+        for name in ("monthly_declines", "daily_sales"):
             if getattr(self.outputs, name):
                 (
                     spark.read.parquet(f"{staging}/{name}")
+                    .repartition("_part")
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(period)
+                    .partitionBy("_part")
                     .parquet(f"{self.target}/{name}")
                 )
         if self.outputs.card_status:
