@@ -84,10 +84,10 @@ def delimited_fields(line: str | Column, sep: str = ",", quote: str = '"') -> Co
     return F.regexp_extract_all(F.concat(F.lit(sep), col_or(line)), F.lit(pattern), 1)
 
 
-def unquote_field(field: Column, quote: str = '"', strip_blanks: bool = False) -> Column:
+def unquote_field(field: Column, quote: str = '"') -> Column:
     """Remove enclosing quotes and undouble inner quotes; empty text is NULL."""
     q = _re_escape(quote)
-    value = F.trim(field) if strip_blanks else field
+    value = field
     inner = F.regexp_replace(F.regexp_extract(value, f"^{q}(.*){q}\\z", 1), q + q, quote)
     quoted = value.rlike(f"^{q}(.*){q}\\z")
     return F.when(quoted, F.when(inner != "", inner)).otherwise(F.when(value != "", value))
