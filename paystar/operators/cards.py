@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.functions.columns import is_true
+from paystar.functions.columns import expiry_date, is_true
 from paystar.operators.current import CURRENT_PAYMENTS_SQL, current_payments
 
 # A key with more rows than this is numbered in time slices by several tasks.
@@ -295,3 +295,43 @@ SELECT * FROM w WHERE n_attempts > {int(more_than)}
 
 
 PAYMENT_VELOCITY_ALERTS_SQL = payment_velocity_sql()
+
+
+def expiring_cards_by_month(payments: DataFrame, cards: DataFrame) -> DataFrame:
+    """Cards per expiry month, and how many of them have at least one current payment.
+
+    Expiry dates are read as in the expiry migration (``MM/DD/YY``, 70-99 in
+    the 1900s); cards whose date is missing or unreadable are left out. Used
+    cards are found from distinct card ids, reduced before the join.
+    """
+    used = (
+        current_payments(payments, ["card_id"])
+        .select("card_id")
+        .filter(F.col("card_id").isNotNull())
+        .distinct()
+        .withColumn("_used", F.lit(True))
+    )
+    dated = cards.select("card_id", F.trunc(expiry_date("expiring_date"), "month").alias("expiry_month"))
+    return (
+        dated.filter(F.col("expiry_month").isNotNull())
+        .join(used, "card_id", "left")
+        .groupBy("expiry_month")
+        .agg(F.count("*").alias("n_cards"), F.count_if(F.col("_used").isNotNull()).alias("n_used"))
+    )
+
+
+EXPIRING_CARDS_BY_MONTH_SQL = f"""
+WITH {CURRENT_PAYMENTS_SQL},
+dated AS (
+    SELECT card_id,
+           CASE WHEN regexp_full_match(expiring_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}}')
+                THEN TRY_CAST(
+                     CAST(CASE WHEN CAST(substr(expiring_date, 7, 2) AS INTEGER) >= 70
+                               THEN 1900 ELSE 2000 END + CAST(substr(expiring_date, 7, 2) AS INTEGER) AS VARCHAR)
+                     || '-' || substr(expiring_date, 1, 2) || '-' || substr(expiring_date, 4, 2) AS DATE) END AS d
+    FROM cards),
+used AS (SELECT DISTINCT card_id FROM current_payments WHERE card_id IS NOT NULL)
+SELECT CAST(date_trunc('month', d) AS DATE) AS expiry_month, COUNT(*) AS n_cards,
+       COUNT(*) FILTER (WHERE dated.card_id IN (SELECT card_id FROM used)) AS n_used
+FROM dated WHERE d IS NOT NULL GROUP BY 1
+"""

@@ -151,6 +151,10 @@ def card_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_view(cards.card_status(*_t(spark, base_dir, "payments")), "card_status")
 
 
+def expiring_cards_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cards.expiring_cards_by_month(*_t(spark, base_dir, "payments", "cards"))
+
+
 def payment_velocity_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cards.payment_velocity_alerts(*_t(spark, base_dir, "payments"))
 
