@@ -20,6 +20,7 @@ LAZY_REPORTS = [
     "conform_rejects", "duplicate_payment_report", "late_payment_report",
     "approx_distinct_users_by_company_country", "approx_amount_quantiles_by_user_country",
     "approx_daily_active_cards", "approx_top_companies_by_count", "parse_dump_transactions",
+    "payment_velocity_alerts", "expiring_cards_by_month", "ranked_card_payments", "lookup_payment_by_id",
 ]
 
 
