@@ -202,3 +202,24 @@ def test_product_lists_match_python(spark, texts):
     for i, t in enumerate(texts):
         want = sorted({p.strip(" ") for p in (t or "").split(",")} - {""})
         assert got[i] == want, t
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.dates(dt.date(1930, 1, 1), dt.date(2005, 12, 31)),
+                          st.dates(dt.date(2021, 1, 1), dt.date(2023, 12, 31))), min_size=1, max_size=12))
+def test_age_bands_match_python(spark, pairs):
+    rows, holders = [], []
+    for i, (born, day) in enumerate(pairs):
+        user = f"u{i}"
+        holders.append((user, born.strftime("%b ") + str(born.day) + born.strftime(", %Y")))
+        noon = dt.datetime.combine(day, dt.time(12))
+        rows.append((f"t{i}", "c1", noon, Decimal("10.00"), False, user, noon))
+    payments = _df(spark, rows)
+    cardholders = spark.createDataFrame(holders, "user_id string, birth_date string")
+    got = {r.age_band: r.n_payments for r in kpis.cardholder_age_bands(payments, cardholders).collect()}
+    want = {}
+    for born, day in pairs:
+        age = day.year - born.year - ((day.month, day.day) < (born.month, born.day))
+        band = next(label for label, low, high in kpis.AGE_BANDS if low <= age <= high)
+        want[band] = want.get(band, 0) + 1
+    assert got == want
