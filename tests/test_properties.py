@@ -223,3 +223,25 @@ def test_age_bands_match_python(spark, pairs):
         band = next(label for label, low, high in kpis.AGE_BANDS if low <= age <= high)
         want[band] = want.get(band, 0) + 1
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 86400 * 60), st.integers(-5_000_000_000, 3 * 86_400_000_000)),
+                min_size=1, max_size=15))
+def test_late_report_matches_python(spark, pairs):
+    from paystar.operators import integrity
+
+    base = dt.datetime(2022, 1, 1)
+    rows = []
+    for i, (ts_s, delay_us) in enumerate(pairs):
+        ts = base + dt.timedelta(seconds=ts_s)
+        rows.append((f"t{i}", "c1", ts, Decimal("1.00"), False, "u1", ts + dt.timedelta(microseconds=delay_us)))
+    got = {r.month: (r.n_rows, r.n_late, r.max_delay_seconds) for r in integrity.late_payment_report(_df(spark, rows)).collect()}
+    want = {}
+    for ts_s, delay_us in pairs:
+        ts = base + dt.timedelta(seconds=ts_s)
+        month = dt.date(ts.year, ts.month, 1)
+        n, late, mx = want.get(month, (0, 0, None))
+        secs = delay_us // 1_000_000
+        want[month] = (n + 1, late + (delay_us > 86_400_000_000), secs if mx is None else max(mx, secs))
+    assert got == want
