@@ -245,3 +245,23 @@ def test_late_report_matches_python(spark, pairs):
         secs = delay_us // 1_000_000
         want[month] = (n + 1, late + (delay_us > 86_400_000_000), secs if mx is None else max(mx, secs))
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["b1", "b2", "b3"]), st.integers(0, 999)), min_size=1, max_size=15))
+def test_above_average_is_exact(spark, rows_in):
+    from fractions import Fraction
+
+    from paystar.operators import companies
+
+    rows = []
+    for i, (biz, cents) in enumerate(rows_in):
+        rows.append((f"t{i}", biz, Decimal(cents) / 100))
+    df = spark.createDataFrame(
+        [(t, "c1", b, T0, a, False, None, "u1", 0.0, 0.0, T0) for t, b, a in rows], PAYMENTS_SCHEMA
+    )
+    firms = spark.createDataFrame([(b, b.upper()) for b in ("b1", "b2", "b3")], "company_id string, company_name string")
+    got = {r.company_id for r in companies.companies_above_average_payment(df, firms).collect()}
+    mean = Fraction(sum(int(a * 100) for _, _, a in rows), 100 * len(rows))
+    want = {b for _, b, a in rows if Fraction(int(a * 100), 100) > mean}
+    assert got == want
