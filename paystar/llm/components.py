@@ -1,0 +1,35 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paystar.llm.common import cut
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (longs ``a``, ``b``) with the smallest node it can reach.
+
+    Alternates between linking a node's larger neighbours and its smaller ones to
+    the smallest among them, until each component is a star. The number of
+    rounds grows with the logarithm of the longest path. Returns ``node``, ``label``.
+    """
+    edges = cut(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        both = edges.where("a <> b").unionByName(edges.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).withColumnRenamed("a", "n")
+        larger = both.where("b > a").join(least, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = larger.unionByName(edges.where("a = b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "n")
+        smaller = larger.join(least, F.col("a") == F.col("n"))
+        edges = cut(
+            smaller.select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
+                                             F.struct("a", F.col("m").alias("b")))).alias("e"))
+            .select("e.*").distinct()
+        )
+        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == before:
+            return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
+        before = now
