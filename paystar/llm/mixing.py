@@ -155,10 +155,14 @@ def choose_copies(
     # didn't fit. A few others that do fit, largest first, fill it.
     gaps = placed.groupBy("_key").agg((F.max("_take") - F.sum(F.col("copies") * F.col(size))).alias("_gap"))
     fits = (F.col(size) > 0) & (F.col(size) <= F.col("_gap")) & (F.col("copies") < max_copies)
+    # Picked in two steps, so that no task reads more than 64 times as many for any number of partitions.
+    part = F.pmod(F.xxhash64("at"), F.lit(64))
+    early = F.row_number().over(Window.partitionBy("_key", "_part").orderBy(order, "at"))
     first = F.row_number().over(Window.partitionBy("_key").orderBy(order, "at"))
     candidates = (
         placed.join(broadcast_if_small(gaps, len(routes)), "_key").where(fits)
         .select("_key", "_gap", F.col(size).alias("n"), F.col("_before").alias("at"), order)
+        .withColumn("_part", part).withColumn("_early", early).where(F.col("_early") <= FILLERS)
         .withColumn("_first", first).where(F.col("_first") <= FILLERS)
         .groupBy("_key").agg(F.max("_gap").alias("_gap"), F.sort_array(F.collect_list(F.struct("n", "at")), asc=False).alias("c"))
     )
