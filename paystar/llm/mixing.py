@@ -148,7 +148,7 @@ def choose_copies(
     placed = placed.join(F.broadcast(plan) if len(routes) <= 10_000 else plan, F.col("_key") == F.col("_route"))
     room = F.col("_take") - F.col("_before") - F.col(size)
     passes = F.least(F.floor(room / F.col("_words")) + 1, F.lit(max_copies))
-    whole = F.when((room >= 0) & (F.col("_words") > 0), passes).otherwise(0)
+    whole = F.when((room >= 0) & (F.col(size) > 0), passes).otherwise(0)
     placed = cut(placed.withColumn("copies", whole.cast("int")).drop("_route"))
 
     # Whole documents leave a gap at each pattern's end, smaller than the document that
@@ -161,7 +161,8 @@ def choose_copies(
     first = F.row_number().over(Window.partitionBy("_key").orderBy(order, "at"))
     candidates = (
         placed.join(broadcast_if_small(gaps, len(routes)), "_key").where(fits)
-        .select("_key", "_gap", F.col(size).alias("n"), F.col("_before").alias("at"), order)
+        .select("_key", "_gap", F.col(size).alias("n"), F.col("_before").alias("at"), order,
+                F.explode(F.array_repeat(F.lit(1), F.lit(max_copies) - F.col("copies"))).alias("_more"))
         .withColumn("_part", part).withColumn("_early", early).where(F.col("_early") <= FILLERS)
         .withColumn("_first", first).where(F.col("_first") <= FILLERS)
         .groupBy("_key").agg(F.max("_gap").alias("_gap"), F.sort_array(F.collect_list(F.struct("n", "at")), asc=False).alias("c"))
@@ -169,9 +170,10 @@ def choose_copies(
     greedy = F.expr("""aggregate(c, named_struct('room', _gap, 'at', cast(array() as array<bigint>)), (s, x) ->
         if(x.n <= s.room, named_struct('room', s.room - x.n, 'at', array_append(s.at, x.at)), s)).at""")
     fillers = candidates.select(F.col("_key").alias("_fill_key"), F.explode(greedy).alias("_fill_at"))
+    fillers = fillers.groupBy("_fill_key", "_fill_at").agg(F.count("*").alias("_fill"))
     is_filler = (F.col("_key") == F.col("_fill_key")) & (F.col("_before") == F.col("_fill_at")) & (F.col(size) > 0)
     chosen = placed.join(broadcast_if_small(fillers, FILLERS * len(routes)), is_filler, "left")
-    copies = F.col("copies") + F.col("_fill_at").isNotNull().cast("int")
+    copies = (F.col("copies") + F.coalesce("_fill", F.lit(0))).cast("int")
     served = F.transform(
         F.slice(F.sequence(F.lit(0), F.lit(max_copies)), F.lit(1), F.col("copies")),
         lambda e: F.coalesce(
@@ -180,7 +182,7 @@ def choose_copies(
         ),
     )
     chosen = chosen.withColumn("copies", copies).withColumn("served", served)
-    hidden = [c for c in chosen.columns if c in {"_pattern", "_key", "_before", "_words", "_take", "_ends", "_fill_key", "_fill_at"}]
+    hidden = [c for c in chosen.columns if c in {"_pattern", "_key", "_before", "_words", "_take", "_ends", "_fill_key", "_fill_at", "_fill"}]
     return chosen.drop(*hidden), sizes, targets
 
 

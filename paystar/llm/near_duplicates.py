@@ -242,7 +242,7 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links.
 
     ``class_id`` is the smallest document id of the class (NULL only if none has
-    an id). NULL and empty texts are copies of each other; repeated rows count as
+    an id); it tells classes apart as far as ids tell texts apart. NULL and empty texts are copies of each other; repeated rows count as
     documents of their own; an empty table gives no rows.
     """
     rows, classes = duplicate_classes(read_table(spark, base_dir, "documents").select("doc_id", "text"))

@@ -37,7 +37,6 @@ LINE_SHARE = 0.01
 MIN_LEFT = 0.3
 
 _WORD = re.compile(WORD_PATTERN)
-_DIGITS = re.compile(r"\d+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _PROFILE = (
@@ -47,8 +46,8 @@ _PROFILE = (
 
 
 def normal_line(line: str) -> str:
-    """A line in lower case, with single blanks and every number as 0."""
-    return _DIGITS.sub("0", " ".join(line.lower().split()))
+    """A line in lower case with single blanks."""
+    return " ".join(line.lower().split())
 
 
 def text_profile(text: str | None) -> dict:
