@@ -46,7 +46,7 @@ MIXTURES = (
     (0.985, 0.005, 0.01), (0.93, 0.03, 0.04), (0.85, 0.05, 0.1), (0.7, 0.1, 0.2), (0.65, 0.3, 0.05), (0.3, 0.2, 0.5), (0.04, 0.92, 0.04),
 )
 
-#: Words whose counts are sent to every task; all others are looked up by a join.
+#: Most words whose counts are sent to every task, the frequent ones; all others are looked up by a join.
 FREQUENT_WORDS = 200_000
 
 #: Ranks of a byte-level BPE vocabulary, looked for in the folder that TOKENIZER_DIR names.
@@ -245,7 +245,10 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: bytes) ->
     """
     counts = cut(training.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count("*").alias("distinct")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    level = F.floor(8 * F.log2(F.col("n").cast("double")))
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
+    within = [r.level for r, words in zip(levels, np.cumsum([r.words for r in levels])) if words <= FREQUENT_WORDS]
+    frequent = counts.where(level >= (within[-1] if within else 10**6)).toArrow()
     order = np.argsort(frequent["word"].to_numpy())
     known, times = frequent["word"].to_numpy()[order], frequent["n"].to_numpy()[order]
     shared = docs.sparkSession.sparkContext.broadcast((train_model(training, vocabulary), vocabulary, known, times, size["all"]))
