@@ -72,15 +72,15 @@ def expiry_date(c: str | Column) -> Column:
 def delimited_fields(line: str | Column, sep: str = ",", quote: str = '"') -> Column:
     """Split a delimited line into its raw fields, honouring quotes.
 
-    A field is either a quoted literal (a doubled quote inside it stands for
-    one quote) or a run of characters without the separator. Quotes stay on
-    the fields; see :func:`unquote_field`.
+    The separator only counts outside quotes, wherever in a field those
+    stand. Quotes stay on the fields; see :func:`unquote_field`. The pattern
+    never backtracks, so fields may have any length.
     """
     s, q = _re_escape(sep), _re_escape(quote)
     # Every field is matched together with the separator before it (the line
     # gets one in front), so no match is empty and an empty first field is
     # not lost.
-    pattern = f"{s}({q}(?:[^{q}]|{q}{q})*{q}|[^{s}]*)"
+    pattern = f"{s}((?:[^{s}{q}]++|{q}[^{q}]*+(?:{q}|\\z))*+)"
     return F.regexp_extract_all(F.concat(F.lit(sep), col_or(line)), F.lit(pattern), 1)
 
 
@@ -88,8 +88,8 @@ def unquote_field(field: Column, quote: str = '"') -> Column:
     """Remove enclosing quotes and undouble inner quotes; empty text is NULL."""
     q = _re_escape(quote)
     value = field
-    inner = F.regexp_replace(F.regexp_extract(value, f"^{q}(.*){q}\\z", 1), q + q, quote)
-    quoted = value.rlike(f"^{q}(.*){q}\\z")
+    inner = F.regexp_replace(F.regexp_extract(value, f"(?s)^{q}(.*){q}\\z", 1), q + q, quote)
+    quoted = value.rlike(f"(?s)^{q}(.*){q}\\z")
     return F.when(quoted, F.when(inner != "", inner)).otherwise(F.when(value != "", value))
 
 
@@ -98,6 +98,17 @@ def parsed_fields(line: str | Column, sep: str = ",", quote: str = '"') -> Colum
     return F.transform(delimited_fields(line, sep, quote), lambda f: unquote_field(f, quote))
 
 
+def exact_mean(amount: str | Column, factor: Column | None = None) -> Column:
+    """Mean of a decimal column (times ``factor``) as a double, not rounded on the way; NULL without values."""
+    total = F.sum(amount) if factor is None else F.sum(amount) * factor
+    return F.try_divide(total.cast("double"), F.count(amount))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one zone-free time to a later one, with microseconds, whatever the session's time zone."""
+    return (end - start).cast("interval second").cast("decimal(20,6)")
+
+
 def strip_carriage_return(line: str | Column) -> Column:
     """Drop one trailing carriage return."""
     return F.regexp_replace(col_or(line), "\r\\z", "")

@@ -18,8 +18,6 @@ from paystar.operators.current import current_payments
 HLL_LG_K = 14
 # Rank accuracy of percentile digests: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Items tracked by the frequent-items sketch.
-TOP_K_TRACKED = 65_536
 
 
 def approx_distinct_users_by_company_country(payments: DataFrame, companies: DataFrame) -> DataFrame:
@@ -75,17 +73,14 @@ def approx_amount_quantiles_by_user_country(payments: DataFrame, cardholders: Da
 
 
 def approx_top_companies_by_count(payments: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` merchants with the most payment attempts, with estimated counts.
+    """The ``k`` merchants with the most payment attempts, with their counts.
 
-    A frequent-items sketch is built per task and merged; its size is fixed
-    by the number of tracked items, whatever the data size.
+    Counts are exact: each task counts per merchant before the shuffle, so
+    no more than one row per merchant and task moves, and no merchant is
+    lost however many there are.
     """
-    top = payments.filter(F.col("business_id").isNotNull()).agg(
-        F.expr(f"approx_top_k(business_id, {int(k)}, {TOP_K_TRACKED})").alias("_top")
-    )
-    return top.select(F.explode("_top").alias("_t")).select(
-        F.col("_t.item").alias("company_id"), F.col("_t.count").cast("long").alias("n_approx")
-    )
+    counts = payments.filter(F.col("business_id").isNotNull()).groupBy(F.col("business_id").alias("company_id"))
+    return counts.agg(F.count("*").alias("n_approx")).orderBy(F.desc("n_approx"), "company_id").limit(k)
 
 
 APPROX_TOP_COMPANIES_EXACT_SQL = """

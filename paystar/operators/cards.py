@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.functions.columns import expiry_date, is_true
+from paystar.functions.columns import expiry_date, is_true, seconds_between
 from paystar.operators.current import CURRENT_PAYMENTS_SQL, current_payments
 
 # A key with more rows than this is numbered in time slices by several tasks.
@@ -232,7 +232,7 @@ FROM agg
 
 
 def _epoch_seconds(ts: Column) -> Column:
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return F.floor(seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)).cast("long")
 
 
 def payment_velocity_alerts(

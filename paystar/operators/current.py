@@ -36,6 +36,9 @@ PAYMENT_COLUMNS = (
 # The version order: later arrival, then greater amount, then declined true.
 VERSION_ORDER = ("received_at", "amount", "declined")
 
+# Compared next, whatever columns are asked for, so that all reports pick the same row of a tie.
+TIE_ORDER = ("ts", "card_id")
+
 
 _CURRENT_MARK = "_paystar_one_row_per_transaction"
 
@@ -66,7 +69,7 @@ def current_payments(payments: DataFrame, columns: Sequence[str] | None = None)
     wanted = [c for c in (columns or PAYMENT_COLUMNS) if c != "transaction_id"]
     if is_current(payments):
         return payments.select("transaction_id", *wanted)
-    payload = [c for c in wanted if c not in VERSION_ORDER]
+    payload = [*TIE_ORDER, *(c for c in wanted if c not in (*VERSION_ORDER, *TIE_ORDER))]
     order = [F.col(c).desc_nulls_last() for c in (*VERSION_ORDER, *payload)]
     newest = Window.partitionBy("transaction_id").orderBy(*order)
     ranked = payments.select("transaction_id", *VERSION_ORDER, *payload).withColumn("_v", F.row_number().over(newest))
@@ -101,7 +104,7 @@ current_payments AS (
     QUALIFY row_number() OVER (
         PARTITION BY transaction_id
         ORDER BY received_at DESC, amount DESC NULLS LAST, declined DESC NULLS LAST,
-                 card_id DESC NULLS LAST, business_id DESC NULLS LAST, ts DESC NULLS LAST,
+                 ts DESC NULLS LAST, card_id DESC NULLS LAST, business_id DESC NULLS LAST,
                  product_ids DESC NULLS LAST, user_id DESC NULLS LAST, lat DESC NULLS LAST,
                  longitude DESC NULLS LAST
     ) = 1

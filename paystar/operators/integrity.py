@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystar.functions.columns import seconds_between
+
 # Primary keys of the star's tables.
 PRIMARY_KEYS = {
     "payments": "transaction_id",
@@ -225,15 +227,14 @@ FROM payments GROUP BY transaction_id HAVING COUNT(*) > 1
 
 def late_payment_report(payments: DataFrame, allowed_delay: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Per month of payment time: delivered rows, late rows and the longest delay in seconds."""
-    micros = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
-    allowed = int(allowed_delay / dt.timedelta(microseconds=1))
-    delay_s = F.floor(micros / F.lit(1_000_000)).cast("long")
+    delay = seconds_between(F.col("ts"), F.col("received_at"))
+    allowed = allowed_delay / dt.timedelta(seconds=1)
     rows = payments.filter(F.col("ts").isNotNull()).select(
-        F.trunc(F.to_date("ts"), "month").alias("month"), micros.alias("_us"), delay_s.alias("_s")
+        F.trunc(F.to_date("ts"), "month").alias("month"), delay.alias("_delay"), F.floor(delay).cast("long").alias("_s")
     )
     return rows.groupBy("month").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(F.col("_us") > F.lit(allowed)).alias("n_late"),
+        F.count_if(F.col("_delay") > F.lit(allowed).cast("decimal(20,6)")).alias("n_late"),
         F.max("_s").alias("max_delay_seconds"),
     )
 

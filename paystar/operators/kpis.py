@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.functions.columns import is_true, month_start, product_id_list
+from paystar.functions.columns import exact_mean, is_true, month_start, product_id_list
 from paystar.operators.current import CURRENT_PAYMENTS_SQL, as_current, current_payments
 from paystar.operators.products import clean_product_catalog, max_purchased_price_by_user
 
@@ -30,7 +30,7 @@ DEFAULT_USD_RATE = Decimal("1.08")
 def average_ticket(facts: DataFrame, by: Sequence[str | Column] = (), where: Column | None = None) -> DataFrame:
     """Mean amount in euros under ``by`` and ``where``."""
     rows = facts if where is None else facts.filter(where)
-    return rows.groupBy(*by).agg(F.avg("amount").cast("double").alias("avg_amount"))
+    return rows.groupBy(*by).agg(exact_mean("amount").alias("avg_amount"))
 
 
 def average_ticket_usd(
@@ -38,7 +38,7 @@ def average_ticket_usd(
 ) -> DataFrame:
     """The average ticket times a fixed exchange rate, in dollars."""
     rows = facts if where is None else facts.filter(where)
-    return rows.groupBy(*by).agg((F.avg("amount") * F.lit(Decimal(rate))).cast("double").alias("avg_amount_usd"))
+    return rows.groupBy(*by).agg(exact_mean("amount", F.lit(Decimal(rate))).alias("avg_amount_usd"))
 
 
 def declined_count(facts: DataFrame, by: Sequence[str | Column] = (), where: Column | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def average_ticket_by_month(payments: DataFrame) -> DataFrame:
     """Average ticket and number of payments per calendar month, declined included."""
     rows = current_payments(payments, ["ts", "amount"]).filter(F.col("ts").isNotNull())
     return rows.groupBy(month_start("ts").alias("month")).agg(
-        F.avg("amount").cast("double").alias("avg_amount"), F.count("*").alias("n_transactions")
+        exact_mean("amount").alias("avg_amount"), F.count("*").alias("n_transactions")
     )
 
 
@@ -340,7 +340,7 @@ def user_behavior_profile(payments: DataFrame, products: DataFrame) -> DataFrame
     rows = as_current(current_payments(payments, ["user_id", "amount", "product_ids"]))
     stats = rows.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count("*").alias("n_transactions"),
-        F.avg("amount").cast("double").alias("avg_amount"),
+        exact_mean("amount").alias("avg_amount"),
         F.stddev_pop("amount").cast("double").alias("stddev_amount"),
     )
     return stats.join(max_purchased_price_by_user(rows, products), "user_id", "left").select(

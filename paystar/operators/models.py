@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystar.functions.columns import is_true
+from paystar.functions.columns import exact_mean, is_true
 from paystar.operators.current import current_payments
 from paystar.tables import ensure_checkpoint_dir
 
@@ -31,7 +31,7 @@ def user_features(payments: DataFrame) -> DataFrame:
     rows = current_payments(payments, ["user_id", "amount"]).filter(F.col("user_id").isNotNull())
     feats = rows.groupBy("user_id").agg(
         F.count("*").cast("double").alias("n_transactions"),
-        F.avg("amount").cast("double").alias("avg_amount"),
+        exact_mean("amount").alias("avg_amount"),
         F.stddev_pop("amount").cast("double").alias("stddev_amount"),
     )
     return feats.dropna(subset=list(SEGMENT_FEATURES))
@@ -50,6 +50,10 @@ def standardized(features: DataFrame, columns=SEGMENT_FEATURES) -> DataFrame:
     return features.select("user_id", *out)
 
 
+# Centroids that move less than this between two steps have settled.
+SETTLED = 1e-9
+
+
 def _distance(center: list[float], dims: int) -> Column:
     return F.sqrt(sum((F.col(f"z{i}") - F.lit(center[i])) ** 2 for i in range(dims)))
 
@@ -67,7 +71,7 @@ def user_behavior_segments(payments: DataFrame, k: int = 4, seed: int = 7, max_i
     """Segment paying users into ``k`` groups by count, mean and deviation of amounts.
 
     Spark ML's k-means (k-means|| start) gives the first centroids; Lloyd
-    steps then run until the assignment no longer changes, so every
+    steps then run until no centroid moves by SETTLED or more, so every
     centroid is the mean of its members and every user is nearest its own
     centroid. A segment left empty is restarted at the user farthest from
     its centroid. Each step reads the checkpointed feature table with the
@@ -75,7 +79,7 @@ def user_behavior_segments(payments: DataFrame, k: int = 4, seed: int = 7, max_i
     """
     spark = payments.sparkSession
     ensure_checkpoint_dir(spark)
-    points = standardized(user_features(payments)).checkpoint()
+    points = standardized(user_features(payments).checkpoint()).checkpoint()
     dims = len(SEGMENT_FEATURES)
     cols = [f"z{i}" for i in range(dims)]
     vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(points)
@@ -94,8 +98,10 @@ def user_behavior_segments(payments: DataFrame, k: int = 4, seed: int = 7, max_i
                 new[j] = [float(far[c]) for c in cols]
         moved = max(math.dist(a, b) for a, b in zip(centers, new))
         centers = new
-        if moved == 0.0 and len(filled) == k:
+        if moved < SETTLED and len(filled) == k:
             break
+    else:
+        raise RuntimeError(f"the segments have not settled after {max_iter} steps; allow more with max_iter")
     return _assign(points, centers, dims).select("user_id", "segment", "distance")
 
 
@@ -133,6 +139,7 @@ def decline_features(payments: DataFrame, cardholders: DataFrame) -> DataFrame:
             "transaction_id",
             "card_id",
             "label",
+            F.col("declined").isNotNull().alias("labelled"),
             F.coalesce(_loo_rate("card", prior), prior).alias("card_rate"),
             F.coalesce(_loo_rate("company", prior), prior).alias("company_rate"),
             F.log1p(F.coalesce(F.col("amount").cast("double"), F.lit(0.0))).alias("log_amount"),
@@ -161,8 +168,8 @@ def fit_decline_risk(payments: DataFrame, cardholders: DataFrame):
     """Train on four fifths of payments and report the held-out area under ROC."""
     ensure_checkpoint_dir(payments.sparkSession)
     data = decline_features(payments, cardholders).checkpoint()
-    model = _pipeline().fit(data.filter(~_holdout_flag()))
-    scored = model.transform(data.filter(_holdout_flag()))
+    model = _pipeline().fit(data.filter(~_holdout_flag() & F.col("labelled")))
+    scored = model.transform(data.filter(_holdout_flag() & F.col("labelled")))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     return model, auc
 
@@ -176,7 +183,7 @@ def decline_risk_model(payments: DataFrame, cardholders: DataFrame, threshold: f
     """
     ensure_checkpoint_dir(payments.sparkSession)
     data = decline_features(payments, cardholders).checkpoint()
-    model = _pipeline().fit(data)
+    model = _pipeline().fit(data.filter("labelled"))
     scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
     return (
         scored.filter(F.col("card_id").isNotNull())

@@ -55,30 +55,36 @@ def insert_lines(feed_lines: DataFrame, table: str | None = None, file_pattern:
     )
 
 
-def _values(text: Column, quote: str) -> Column:
-    q = "'" if quote == "'" else '"'
+def _pieces(text: Column, q: str) -> Column:
+    """The values of a statement as written, split at commas outside quotes."""
     # Each value is matched with the comma before it (one is put in front).
-    pattern = rf",\s*({q}(?:[^{q}]|{q}{q})*{q}|[^,]*)"
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(pattern), 1)
-    return F.transform(raw, lambda v: _literal(F.trim(v), q))
+    pattern = rf",((?:[^,{q}]++|{q}[^{q}]*+(?:{q}|\z))*+)"
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(pattern), 1), lambda v: F.trim(v))
+
+
+def _malformed(v: Column, q: str) -> Column:
+    """Whether a value has quotes without being one whole literal."""
+    return v.contains(q) & ~v.rlike(f"^{q}(?:[^{q}]++|{q}{q})*+{q}\\z")
 
 
 def _literal(v: Column, q: str) -> Column:
     """A quoted literal's exact content (a doubled quote is one); bare NULL or nothing is NULL."""
-    quoted = v.rlike(f"^{q}(.*){q}\\z")
-    content = F.regexp_replace(F.regexp_extract(v, f"^{q}(.*){q}\\z", 1), q + q, q)
+    quoted = v.rlike(f"(?s)^{q}(.*){q}\\z")
+    content = F.regexp_replace(F.regexp_extract(v, f"(?s)^{q}(.*){q}\\z", 1), q + q, q)
     return F.when(quoted, content).when((F.upper(v) != "NULL") & (v != ""), v)
 
 
 def _parsed(lines: DataFrame, quote: str) -> DataFrame:
     shape = lines.withColumn("_ok_shape", F.col("line").rlike(_STATEMENT))
     cols = F.transform(F.split(F.regexp_extract("line", _STATEMENT, 2), ","), lambda c: F.trim(c))
-    vals = _values(F.regexp_extract("line", _STATEMENT, 3), quote)
-    return shape.withColumn("_cols", cols).withColumn("_vals", vals).withColumn(
+    pieces = _pieces(F.regexp_extract("line", _STATEMENT, 3), quote)
+    vals = F.transform("_pieces", lambda v: _literal(v, quote))
+    return shape.withColumn("_cols", cols).withColumn("_pieces", pieces).withColumn("_vals", vals).withColumn(
         "_reason",
         F.when(~F.col("_ok_shape"), F.lit("statement"))
         .when(F.size(F.array_distinct("_cols")) != F.size("_cols"), F.lit("column_list"))
-        .when(F.size("_vals") != F.size("_cols"), F.lit("value_count")),
+        .when(F.size("_vals") != F.size("_cols"), F.lit("value_count"))
+        .when(F.exists("_pieces", lambda v: _malformed(v, quote)), F.lit("literal")),
     )
 
 

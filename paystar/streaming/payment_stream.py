@@ -260,6 +260,19 @@ class _BatchMerger:
             self._apply_card_status(spark, staging)
 
     def _apply_card_status(self, spark: SparkSession, staging: str) -> None:
+        # A replay after a crash may find a bucket of the live table missing, so a
+        # result that was staged in full is applied again and not computed again.
+        if not _exists(spark, f"{staging}/card_status/_SUCCESS"):
+            self._stage_card_status(spark, staging)
+        (
+            spark.read.parquet(f"{staging}/card_status")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("card_bucket")
+            .parquet(f"{self.target}/card_status")
+        )
+
+    def _stage_card_status(self, spark: SparkSession, staging: str) -> None:
         n = self.outputs.status_buckets
         touched = spark.read.parquet(f"{staging}/touched_cards").filter(F.col("card_id").isNotNull())
         status_path = f"{self.target}/card_status"
@@ -283,13 +296,6 @@ class _BatchMerger:
         for p in parts[1:]:
             result = result.unionByName(p)
         result.write.mode("overwrite").parquet(f"{staging}/card_status")
-        (
-            spark.read.parquet(f"{staging}/card_status")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("card_bucket")
-            .parquet(status_path)
-        )
 
 
 def _home_month(ts) -> F.Column:

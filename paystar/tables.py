@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -41,18 +42,26 @@ class Star:
         return cls(**{n: read_table(spark, base_dir, n) for n in cls.__dataclass_fields__})
 
 
+def _checkpoint_base(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``; a new temporary one if it is unset and Spark runs in one process."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.split("[")[0] == "local":
+        base = tempfile.mkdtemp(prefix="paystar-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+    return base
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the cluster's shared checkpoint folder.
 
     Jobs that cut lineage or need scratch output write here, because every
     executor can reach it and it survives the loss of any one of them. The
-    folder is read from ``spark.checkpoint.dir``; a session without one is
-    refused rather than given a machine-local fallback.
+    folder is read from ``spark.checkpoint.dir``; a cluster session without one
+    is refused rather than given a machine-local fallback.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    return f"{base.rstrip('/')}/paystar/{purpose}/{uuid.uuid4().hex}"
+    return f"{_checkpoint_base(spark).rstrip('/')}/paystar/{purpose}/{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -60,8 +69,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(base)
+    spark.sparkContext.setCheckpointDir(_checkpoint_base(spark))
     return spark.sparkContext.getCheckpointDir()
