@@ -8,81 +8,51 @@ from pyspark.sql import functions as F
 from paystar.functions.columns import expiry_date, is_true, seconds_between
 from paystar.operators.current import CURRENT_PAYMENTS_SQL, current_payments
 
-# A key with more rows than this is numbered in time slices by several tasks.
-DEFAULT_SPLIT_ABOVE = 2_000_000
-# Most heavy keys broadcast to every task; a longer list is joined normally.
-MAX_BROADCAST_KEYS = 100_000
-# Slice value that sorts after every real hour when ordering newest first.
-_NULL_TS_SLICE = -(2**62)
+# Width in seconds of the time slices that share out a card's payments among tasks.
+SLICE_SECONDS = 3600
+# Slice of payments without a time; it sorts after every real slice when ordering newest first.
+_NO_TIME = -(2**62)
+# Payments of a card whose history is followed by one task.
+HISTORY_CHUNK = 100_000
 
 
 def _newest_first() -> list[Column]:
     return [F.col("ts").desc_nulls_last(), F.col("transaction_id").desc()]
 
 
-def number_newest_first(
-    rows: DataFrame, heavy: DataFrame, n_heavy: int, key: str = "card_id"
-) -> DataFrame:
+def _time_slice(width: int = SLICE_SECONDS) -> Column:
+    return F.floor(_epoch_seconds(F.col("ts")) / width).cast("long")
+
+
+def number_newest_first(rows: DataFrame, key: str = "card_id") -> DataFrame:
     """Number each key's rows 1, 2, 3 ... by ``ts`` descending (NULL last), then id descending.
 
-    A plain window would give all rows of one key to one task. Keys in
-    ``heavy`` (see :func:`heavy_keys`) are instead cut into hourly slices of
-    ``ts``: each slice is numbered by its own task, and a slice's offset is
-    the row count of the newer slices, taken from a small per-slice count.
+    A plain window would give all rows of one key to one task. Here every key
+    is cut into slices of time, and its rows without a time into slices by the
+    first characters of their id. Each slice is numbered by itself, and starts
+    after the row count of the newer ones, taken from a small table of counts.
     """
-    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
-    sliced = _attach_heavy(rows, heavy, n_heavy, key).withColumn(
-        "_slice",
-        F.when(F.col("_heavy"), F.coalesce(hour, F.lit(_NULL_TS_SLICE))).otherwise(F.lit(0)).cast("long"),
+    sliced = rows.withColumn("_slice", F.coalesce(_time_slice(), F.lit(_NO_TIME))).withColumn(
+        "_prefix", F.when(F.col("ts").isNull(), F.coalesce(F.substring("transaction_id", 1, 2), F.lit(""))).otherwise("")
     )
-    slice_sizes = sliced.groupBy(key, "_slice").agg(F.count("*").alias("_size"))
-    newer = Window.partitionBy(key).orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_sizes.select(key, "_slice", F.coalesce(F.sum("_size").over(newer), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(key, "_slice").orderBy(*_newest_first())
+    sizes = sliced.groupBy(key, "_slice", "_prefix").agg(F.count("*").alias("_size"))
+    newer = (
+        Window.partitionBy(key).orderBy(F.col("_slice").desc(), F.col("_prefix").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = sizes.select(key, "_slice", "_prefix", F.coalesce(F.sum("_size").over(newer), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(key, "_slice", "_prefix").orderBy(*_newest_first())
     return (
-        sliced.join(offsets, [key, "_slice"])
+        sliced.join(offsets, [key, "_slice", "_prefix"])
         .withColumn("rn", (F.col("_offset") + F.row_number().over(within)).cast("int"))
-        .drop("_heavy", "_slice", "_offset")
-    )
-
-
-def heavy_keys(df: DataFrame, key: str, split_above: int) -> tuple[DataFrame, int]:
-    """Keys holding more than ``split_above`` rows of ``df``, and how many there are.
-
-    At most ``rows / split_above`` keys qualify. The list is computed once
-    (a one-column count with a map-side partial step) and counted, so
-    callers know its size before deciding to broadcast it.
-    """
-    heavy = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("_n"))
-        .filter(F.col("_n") > split_above)
-        .select(key, F.lit(True).alias("_heavy"))
+        .drop("_slice", "_prefix", "_offset")
     )
-    return heavy, heavy.count()
-
-
-def _attach_heavy(rows: DataFrame, heavy: DataFrame, n_heavy: int, key: str) -> DataFrame:
-    """Mark rows of heavy keys; the list is broadcast only below a fixed size."""
-    side = F.broadcast(heavy) if n_heavy <= MAX_BROADCAST_KEYS else heavy
-    return rows.join(side, key, "left")
-
 
-def ranked_card_payments(payments: DataFrame, split_above: int = DEFAULT_SPLIT_ABOVE) -> DataFrame:
-    """Each card's current payments numbered from newest to oldest.
 
-    Delivered rows bound current rows, so heavy cards are found from the
-    delivered rows; when there are none the plain window is used, otherwise
-    heavy cards are numbered in slices (:func:`number_newest_first`).
-    """
+def ranked_card_payments(payments: DataFrame) -> DataFrame:
+    """Each card's current payments numbered from newest to oldest."""
     rows = current_payments(payments, ["card_id", "ts", "declined"]).filter(F.col("card_id").isNotNull())
-    heavy, n_heavy = heavy_keys(payments, "card_id", split_above)
-    if n_heavy:
-        ranked = number_newest_first(rows, heavy, n_heavy, "card_id")
-    else:
-        ranked = rows.withColumn("rn", F.row_number().over(Window.partitionBy("card_id").orderBy(*_newest_first())))
-    return ranked.select("card_id", "transaction_id", "declined", "rn")
+    return number_newest_first(rows).select("card_id", "transaction_id", "declined", "rn")
 
 
 RANKED_CARD_PAYMENTS_SQL = f"""
@@ -125,6 +95,61 @@ FROM ranked GROUP BY card_id
 """
 
 
+def card_status_history(payments: DataFrame) -> DataFrame:
+    """Each card's periods of one status, oldest first.
+
+    After each payment a card is 'inactive' if that payment and the two before it
+    were declined. Payments are numbered in slices, and a card's numbers are cut
+    into chunks that each see the three payments before them. Only payments that
+    change the status are then brought together by card.
+    """
+    rows = current_payments(payments, ["card_id", "ts", "declined"]).filter(F.col("card_id").isNotNull())
+    chunk = F.floor((F.col("rn") - 1) / HISTORY_CHUNK)
+    numbered = number_newest_first(rows).select(
+        "card_id", "ts", "rn", is_true("declined").alias("_d"), chunk.alias("_chunk"), F.lit(False).alias("_before")
+    )
+    before = numbered.filter((F.col("_chunk") > 0) & ((F.col("rn") - 1) % HISTORY_CHUNK < 3))
+    numbered = numbered.unionByName(before.withColumns({"_chunk": F.col("_chunk") - 1, "_before": F.lit(True)}))
+    oldest_first = Window.partitionBy("card_id", "_chunk").orderBy(F.col("rn").desc())
+    d1, d2, d3 = (F.lag("_d", n, False).over(oldest_first) for n in (1, 2, 3))
+    judged = numbered.select(
+        "card_id", "ts", "rn", "_before", F.lag("rn").over(oldest_first).isNull().alias("_first"),
+        (F.col("_d") & d1 & d2).alias("_inactive"), (d1 & d2 & d3).alias("_was_inactive"),
+    )
+    changes = judged.filter(~F.col("_before") & (F.col("_first") | (F.col("_inactive") != F.col("_was_inactive"))))
+    by_card = Window.partitionBy("card_id").orderBy(F.col("rn").desc())
+    return changes.select(
+        "card_id",
+        F.row_number().over(by_card).alias("period"),
+        F.when(F.col("_inactive"), "inactive").otherwise("active").alias("status"),
+        F.col("ts").alias("valid_from"),
+        F.lead("ts").over(by_card).alias("valid_to"),
+        (F.col("rn") - F.lead("rn", 1, 0).over(by_card)).cast("long").alias("n_payments"),
+    )
+
+
+CARD_STATUS_HISTORY_SQL = f"""
+WITH {CURRENT_PAYMENTS_SQL},
+flags AS (
+    SELECT card_id, ts, transaction_id, COALESCE(declined, FALSE) AS d,
+           row_number() OVER w AS n
+    FROM current_payments WHERE card_id IS NOT NULL
+    WINDOW w AS (PARTITION BY card_id ORDER BY ts NULLS FIRST, transaction_id)),
+judged AS (
+    SELECT *, d AND COALESCE(lag(d, 1) OVER w, FALSE) AND COALESCE(lag(d, 2) OVER w, FALSE) AS inactive
+    FROM flags WINDOW w AS (PARTITION BY card_id ORDER BY n)),
+runs AS (
+    SELECT *, n - row_number() OVER (PARTITION BY card_id, inactive ORDER BY n) AS run FROM judged),
+periods AS (
+    SELECT card_id, inactive, MIN(n) AS first_n, arg_min(struct_pack(t := ts), n).t AS valid_from, COUNT(*) AS n_payments
+    FROM runs GROUP BY card_id, inactive, run)
+SELECT card_id, CAST(row_number() OVER w AS INTEGER) AS period,
+       CASE WHEN inactive THEN 'inactive' ELSE 'active' END AS status,
+       valid_from, lead(valid_from) OVER w AS valid_to, n_payments
+FROM periods WINDOW w AS (PARTITION BY card_id ORDER BY first_n)
+"""
+
+
 def card_status_counts(status: DataFrame) -> DataFrame:
     """Number of distinct cards per status."""
     return status.groupBy("status").agg(F.count_distinct("card_id").alias("n_cards"))
@@ -235,9 +260,7 @@ def _epoch_seconds(ts: Column) -> Column:
     return F.floor(seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)).cast("long")
 
 
-def payment_velocity_alerts(
-    payments: DataFrame, window_minutes: int = 10, more_than: int = 2, split_above: int = DEFAULT_SPLIT_ABOVE
-) -> DataFrame:
+def payment_velocity_alerts(payments: DataFrame, window_minutes: int = 10, more_than: int = 2) -> DataFrame:
     """Current payments preceded by many attempts on the same card within a short window.
 
     For each current payment with a card and a time, ``n_attempts`` counts
@@ -245,33 +268,22 @@ def payment_velocity_alerts(
     payment itself included) and ``n_declined`` the declined ones among
     them; payments with ``n_attempts > more_than`` are listed.
 
-    A card with more than ``split_above`` delivered rows is cut into time
-    slices of at least an hour, each computed by its own task. Rows in the
-    last ``window`` of a slice are copied into the next slice as context,
-    so every window is complete while each task holds one slice.
+    Every card is cut into time slices of at least an hour. Rows in the last
+    ``window`` of a slice are copied into the next slice as context, so every
+    window is complete while each task holds whole slices only.
     """
     window = int(window_minutes) * 60
+    width = max(SLICE_SECONDS, window)
     rows = (
         current_payments(payments, ["card_id", "ts", "declined"])
         .filter(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
-        .withColumn("_t", _epoch_seconds(F.col("ts")))
+        .withColumns({"_t": _epoch_seconds(F.col("ts")), "_slice": _time_slice(width), "_ctx": F.lit(False)})
+    )
+    context = rows.filter((F.col("_slice") + 1) * width - F.col("_t") <= window).withColumns(
+        {"_slice": F.col("_slice") + 1, "_ctx": F.lit(True)}
     )
-    heavy, n_heavy = heavy_keys(payments, "card_id", split_above)
-    if n_heavy:
-        width = max(3600, window)
-        marked = _attach_heavy(rows, heavy, n_heavy, "card_id").withColumn(
-            "_slice", F.when(F.col("_heavy"), F.floor(F.col("_t") / width)).otherwise(F.lit(0)).cast("long")
-        )
-        context = (
-            marked.filter(F.col("_heavy") & ((F.col("_slice") + 1) * width - F.col("_t") <= window))
-            .withColumn("_slice", F.col("_slice") + 1)
-            .withColumn("_ctx", F.lit(True))
-        )
-        sliced = marked.withColumn("_ctx", F.lit(False)).unionByName(context).drop("_heavy")
-    else:
-        sliced = rows.withColumn("_slice", F.lit(0).cast("long")).withColumn("_ctx", F.lit(False))
     frame = Window.partitionBy("card_id", "_slice").orderBy("_t").rangeBetween(-window, 0)
-    counted = sliced.select(
+    counted = rows.unionByName(context).select(
         "card_id", "transaction_id", "ts", "_ctx",
         F.count("*").over(frame).alias("n_attempts"),
         F.count_if(is_true("declined")).over(frame).alias("n_declined"),

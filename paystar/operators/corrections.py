@@ -159,6 +159,34 @@ def masked_cards(cards: DataFrame) -> DataFrame:
 MASKED_CARDS_SQL = "SELECT * EXCLUDE (pan) FROM cards"
 
 
+def _without_number(track: str, start: str, end: str) -> Column:
+    """Track data without the text between ``start`` and the first ``end``; NULL if it isn't of that form or still holds the number."""
+    form = f"(?s)^{start}[^{end}]*\\{end}"
+    cleared = F.when(F.col(track).rlike(form), F.regexp_replace(track, form, start + end))
+    number = F.replace(F.coalesce("pan", F.lit("")), F.lit(" "), F.lit(""))
+    return F.when((number == "") | ~F.contains(cleared, number), cleared).alias(track)
+
+
+def shareable_cards(cards: DataFrame) -> DataFrame:
+    """The cards table without number, PIN and CVV, the number also taken out of the track data."""
+    return cards.select(
+        "card_id", "user_id", "iban", _without_number("track1", "%B", "^"), _without_number("track2", ";", "="), "expiring_date"
+    )
+
+
+SHAREABLE_CARDS_SQL = """
+WITH cleared AS (
+    SELECT *, replace(COALESCE(pan, ''), ' ', '') AS number,
+           CASE WHEN track1 LIKE '%B%^%' AND starts_with(track1, '%B') THEN '%B' || substr(track1, instr(track1, '^')) END AS t1,
+           CASE WHEN starts_with(track2, ';') AND contains(track2, '=') THEN ';' || substr(track2, instr(track2, '=')) END AS t2
+    FROM cards)
+SELECT card_id, user_id, iban,
+       CASE WHEN number = '' OR NOT contains(t1, number) THEN t1 END AS track1,
+       CASE WHEN number = '' OR NOT contains(t2, number) THEN t2 END AS track2, expiring_date
+FROM cleared
+"""
+
+
 def corrected_cards(cards: DataFrame, card_fixes: DataFrame) -> DataFrame:
     """Typed expiry dates, IBAN fixes applied, card numbers removed."""
     fixed = apply_card_iban_fixes(cards, card_fixes)

@@ -37,7 +37,7 @@ PAYMENT_COLUMNS = (
 VERSION_ORDER = ("received_at", "amount", "declined")
 
 # Compared next, whatever columns are asked for, so that all reports pick the same row of a tie.
-TIE_ORDER = ("ts", "card_id")
+TIE_ORDER = ("ts", "card_id", "business_id", "product_ids", "user_id")
 
 
 _CURRENT_MARK = "_paystar_one_row_per_transaction"

@@ -64,9 +64,14 @@ KEY_VIOLATION_AUDIT_SQL = " UNION ALL ".join(
 
 
 def foreign_key_violations(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent key."""
-    keys = parent.select(F.col(pk).alias(fk)).distinct()
-    return child.filter(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
+    """Child rows whose non-NULL reference matches no parent key.
+
+    The broken references are found among the distinct ones first. They are few,
+    so that the child rows need no shuffle to meet them.
+    """
+    keys = parent.select(F.col(pk).alias(fk))
+    broken = child.select(fk).filter(F.col(fk).isNotNull()).distinct().join(keys, fk, "left_anti")
+    return child.join(broken, fk, "left_semi")
 
 
 def payment_orphans(
@@ -107,7 +112,7 @@ def audit_relationships(
     parts = []
     for child, fk, parent, pk in relationships:
         refs = tables[child].filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count("*").alias("_n"))
-        orphans = foreign_key_violations(refs, fk, tables[parent], pk)
+        orphans = refs.join(tables[parent].select(F.col(pk).alias(fk)), fk, "left_anti")
         label = f"{child}.{fk} -> {parent}.{pk}"
         parts.append(
             orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphans")).select(

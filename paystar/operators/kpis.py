@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.columns import exact_mean, is_true, month_start, product_id_list
-from paystar.operators.current import CURRENT_PAYMENTS_SQL, as_current, current_payments
+from paystar.operators.current import CURRENT_PAYMENTS_SQL, TIE_ORDER, VERSION_ORDER, as_current, current_payments
 from paystar.operators.products import clean_product_catalog, max_purchased_price_by_user
 
 # Euro to dollar rate used by the dashboard's dollar ticket.
@@ -433,3 +433,55 @@ SELECT CASE WHEN age BETWEEN 0 AND 24 THEN '<25' WHEN age BETWEEN 25 AND 34 THEN
        AVG(amount)::DOUBLE AS avg_amount, (COUNT(*) FILTER (WHERE declined))::DOUBLE / COUNT(*) AS decline_rate
 FROM a GROUP BY 1
 """
+
+
+def quarter_states(payments: DataFrame) -> DataFrame:
+    """Revenue, payments and declines of each quarter at its close and now; ``closed`` if anything arrived since.
+
+    A quarter closes when the next one begins. A delivered version of a payment
+    counts at the close if it had arrived by then and the version after it had
+    not, so one pass over each payment's versions gives both states.
+    """
+    versions = Window.partitionBy("transaction_id").orderBy(*[F.col(c).asc_nulls_first() for c in (*VERSION_ORDER, *TIE_ORDER)])
+    close = F.add_months(F.trunc("ts", "quarter"), 3).cast("timestamp_ntz")
+    rows = (
+        payments.select("transaction_id", *VERSION_ORDER, *TIE_ORDER)
+        .withColumn("_next", F.lead("received_at").over(versions)).filter(F.col("ts").isNotNull()).withColumn("_close", close)
+    )
+    at_close = (F.col("received_at") < F.col("_close")) & F.coalesce(F.col("_next") >= F.col("_close"), F.lit(True))
+    last_arrival = payments.agg(F.max("received_at")).scalar()
+
+    def figures(state: Column, prefix: str) -> list[Column]:
+        return [
+            F.coalesce(F.sum(F.when(state, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias(f"{prefix}revenue"),
+            F.count_if(state).alias(f"{prefix}n_transactions"),
+            F.count_if(state & is_true("declined")).alias(f"{prefix}n_declined"),
+        ]
+
+    now = F.col("_next").isNull()
+    return (
+        rows.filter(at_close | now).groupBy(F.year("ts").alias("year"), F.quarter("ts").alias("quarter"), "_close")
+        .agg(*figures(at_close, "closing_"), *figures(now, "")).withColumn("closed", last_arrival >= F.col("_close")).drop("_close")
+    )
+
+
+QUARTER_CLOSE_SQL = f"""
+WITH {CURRENT_PAYMENTS_SQL},
+closes AS (
+    SELECT DISTINCT date_trunc('quarter', ts) AS opened, date_trunc('quarter', ts) + INTERVAL 3 MONTH AS closed
+    FROM payments WHERE ts IS NOT NULL),
+at_close AS (
+    SELECT c.opened, p.* FROM closes c JOIN payments p ON p.received_at < c.closed
+    QUALIFY row_number() OVER (
+        PARTITION BY c.opened, p.transaction_id
+        ORDER BY p.received_at DESC, p.amount DESC NULLS LAST, p.declined DESC NULLS LAST, p.ts DESC NULLS LAST) = 1),
+states AS (
+    SELECT opened, amount, declined, TRUE AS closing FROM at_close WHERE date_trunc('quarter', ts) = opened
+    UNION ALL SELECT date_trunc('quarter', ts), amount, declined, FALSE FROM current_payments WHERE ts IS NOT NULL)
+SELECT year(opened)::INTEGER AS year, quarter(opened)::INTEGER AS quarter,
+       COALESCE(SUM(amount) FILTER (WHERE closing), 0) AS closing_revenue, COUNT(*) FILTER (WHERE closing) AS closing_n_transactions,
+       COUNT(*) FILTER (WHERE closing AND declined) AS closing_n_declined,
+       COALESCE(SUM(amount) FILTER (WHERE NOT closing), 0) AS revenue, COUNT(*) FILTER (WHERE NOT closing) AS n_transactions,
+       COUNT(*) FILTER (WHERE NOT closing AND declined) AS n_declined
+FROM states GROUP BY opened
+"""

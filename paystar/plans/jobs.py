@@ -14,14 +14,14 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystar.functions.columns import month_start
 from paystar.operators import cards as card_ops
 from paystar.operators import companies as company_ops
-from paystar.operators import corrections, integrity, kpis, products, sales
+from paystar.operators import corrections, integrity, kpis, products, sales, users
 from paystar.operators.current import CURRENT_PAYMENTS_SQL, as_current, current_payments
 from paystar.plans.views import publish_view
 from paystar.sources import feed_files, sql_dumps
@@ -61,7 +61,7 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
-def create_tables_if_absent(spark: SparkSession, output_dir: str, schemas: Mapping[str, StructType]) -> None:
+def create_tables_if_absent(spark: SparkSession, output_dir: str, schemas: Mapping[str, StructType | str]) -> None:
     """Create empty typed tables at ``output_dir/<name>`` unless they exist."""
     for name, schema in schemas.items():
         spark.createDataFrame([], schema).write.mode("ignore").parquet(_path(output_dir, name))
@@ -99,6 +99,20 @@ def card_correction_job(spark: SparkSession, input_dir: str, output_dir: str) ->
     return write_table(corrections.corrected_cards(cards, fixes), _path(output_dir, "cards"))
 
 
+def expiry_migration_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Expiry dates of all cards; texts that are no date are written to ``unreadable_expiry_dates``."""
+    cards = read_table(spark, input_dir, "cards")
+    write_table(corrections.unreadable_expiry_dates(cards), _path(output_dir, "unreadable_expiry_dates"))
+    return write_table(corrections.migrate_expiry_dates(cards), _path(output_dir, "expiry_dates"))
+
+
+def product_catalog_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """The typed product catalogue; texts that are no price are written to ``invalid_prices``."""
+    catalog = read_table(spark, input_dir, "products")
+    write_table(products.invalid_product_prices(catalog), _path(output_dir, "invalid_prices"))
+    return write_table(products.clean_product_catalog(catalog), _path(output_dir, "products"))
+
+
 # --------------------------------------------------------- payment cleanup
 
 
@@ -116,33 +130,133 @@ WHERE transaction_id NOT IN (SELECT transaction_id FROM payment_voids)
 """
 
 
-def spread_by_partition(df: DataFrame, partition_col: str, key: str, files_per_partition: int) -> DataFrame:
-    """Repartition so each output partition value is written by ``files_per_partition`` tasks.
-
-    Hashing ``key`` into buckets within each value keeps a large month from
-    landing in one task and bounds the number of files per month.
-    """
-    bucket = F.pmod(F.xxhash64(key), F.lit(files_per_partition))
-    return df.repartition(F.col(partition_col), bucket)
-
-
-def payment_cleanup_job(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_month: int = 8
-) -> DataFrame:
+def payment_cleanup_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """The clean payments table, partitioned by month of ``ts``.
 
-    Void requests that match no payment are written beside it. Each month
-    is written as about ``files_per_month`` files.
+    Void requests that match no payment are written beside it. Spark shares
+    out large months among several writers by their size.
     """
     payments = read_table(spark, input_dir, "payments")
     voids = read_table(spark, input_dir, "payment_voids")
     write_table(corrections.unmatched_voids(payments, voids), _path(output_dir, "unmatched_voids"))
     clean = clean_payments(payments, voids).withColumn("ts_month", month_start("ts"))
-    spread = spread_by_partition(clean, "ts_month", "transaction_id", files_per_month)
-    stored = write_table(spread, _path(output_dir, "payments"), partition_by=["ts_month"])
+    stored = write_table(clean.hint("rebalance", "ts_month"), _path(output_dir, "payments"), partition_by=["ts_month"])
     return stored.select(*[c for c in clean.columns if c != "ts_month"])
 
 
+# ------------------------------------------------------- quarters and users
+
+
+CLOSING_TYPES = {"closing_revenue": "decimal(20,2)", "closing_n_transactions": "bigint", "closing_n_declined": "bigint"}
+
+
+def quarter_close_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Revenue and declines of each quarter as known at its close, and as known now.
+
+    Closing figures are stored once a payment has arrived after the close; later
+    runs over the same ``output_dir`` report them as stored.
+    """
+    payments = read_table(spark, input_dir, "payments")
+    path = _path(output_dir, "quarter_closings")
+    schema = ", ".join(f"{c} {t}" for c, t in {"year": "int", "quarter": "int", **CLOSING_TYPES}.items())
+    create_tables_if_absent(spark, output_dir, {"quarter_closings": schema})
+    stored = [(r.year, r.quarter) for r in spark.read.parquet(path).select("year", "quarter").collect()]
+    figures = write_table(kpis.quarter_states(payments), _path(output_dir, "quarter_states"))
+    key = F.struct("year", "quarter")
+    new = figures.filter("closed").select("year", "quarter", *CLOSING_TYPES)
+    if stored:
+        new = new.join(spark.createDataFrame(stored, "year int, quarter int"), ["year", "quarter"], "left_anti")
+    new.coalesce(1).write.mode("append").parquet(path)  # a few rows in one file: all are added, or none
+    closings = spark.read.parquet(path).select(key.alias("_key"), *[F.col(c).alias(f"_{c}") for c in CLOSING_TYPES])
+    known = figures.join(closings, key == F.col("_key"), "full")
+    at_close = [F.coalesce(f"_{c}", c).alias(c) for c in CLOSING_TYPES]
+    now = [F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in (("revenue", "decimal(20,2)"), ("n_transactions", "long"), ("n_declined", "long"))]
+    return known.select(F.coalesce("year", "_key.year").alias("year"), F.coalesce("quarter", "_key.quarter").alias("quarter"), *at_close, *now)
+
+
+def shared_card_groups_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Groups of users linked by shared cards; the group of every such user is written beside them."""
+    groups, members = users.users_sharing_cards(read_table(spark, input_dir, "payments"))
+    written = write_tables({"shared_card_groups": groups, "shared_card_users": members}, output_dir)
+    return written["shared_card_groups"]
+
+
+# ------------------------------------------------------- schema and additions
+
+
+def with_parent_stubs(payments: DataFrame, parents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``cards``, ``companies`` and ``cardholders`` with a key-only row for each parent that payments lack."""
+    keys = {"cards": ("card_id", "card_id"), "companies": ("business_id", "company_id"), "cardholders": ("user_id", "user_id")}
+    return {name: corrections.insert_dimension_stubs(payments, parents[name], *keys[name]) for name in keys}
+
+
+def schema_migration_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """The star under its new schema: ``transaction``, ``credit_card``, ``company`` and ``data_user``.
+
+    Voided payments and sensitive columns are gone, cards are corrected, and every
+    payment has its parents, which an audit written beside the tables confirms.
+    Publishes the marketing and technical reports as views on the new tables.
+    Returns rows and added parents of each table.
+    """
+    s = Star.load(spark, input_dir)
+    voided = s.payment_voids.select("transaction_id").distinct()
+    kept = current_payments(s.payments).join(voided, "transaction_id", "left_anti")
+    payments = as_current(write_table(kept, _path(output_dir, "transaction")))
+    parents = {
+        "cards": corrections.corrected_cards(s.cards, s.card_fixes),
+        "companies": corrections.drop_columns(s.companies, "website"),
+        "cardholders": s.cardholders,
+    }
+    names = {"cards": "credit_card", "companies": "company", "cardholders": "data_user"}
+    stubbed = with_parent_stubs(payments, parents)
+    new = write_tables({names[n]: df for n, df in stubbed.items()}, output_dir)
+    star = {"payments": payments, **{n: new[names[n]] for n in names}}
+    relationships = (("payments", "card_id", "cards", "card_id"), ("payments", "business_id", "companies", "company_id"),
+                     ("payments", "user_id", "cardholders", "user_id"))
+    write_table(integrity.audit_relationships(star, relationships), _path(output_dir, "reference_audit"))
+    publish_view(company_ops.marketing_summary(payments, new["company"]), "marketing_summary")
+    publish_view(company_ops.technical_report(payments, new["company"], new["credit_card"], new["data_user"]), "technical_report")
+    before = row_counts({names[n]: df for n, df in parents.items()}, "table_name").withColumnRenamed("n_rows", "_before")
+    after = row_counts({"transaction": payments, **new}, "table_name")
+    stubs = F.coalesce(F.col("n_rows") - F.col("_before"), F.lit(0)).cast("long")
+    return after.join(before, "table_name", "left").select("table_name", "n_rows", stubs.alias("n_stubs"))
+
+
+def delivered_payments_append_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Add the payments of delivered files and dumps to the star, with the parents it lacks.
+
+    Writes the extended ``payments``, ``cards``, ``companies`` and ``cardholders``
+    and the refused payments: those without an id, with a known one, or with one
+    that an earlier line has. Returns table and key of every added row.
+    """
+    names = ("payments", "cards", "companies", "cardholders")
+    star = {n: read_table(spark, input_dir, n) for n in names}
+    feed = read_table(spark, input_dir, "feed_lines")
+    lines = feed_files.load_transactions_csv(feed)[0].unionByName(sql_dumps.parse_dump_transactions(feed), allowMissingColumns=True)
+    places = feed.select("file_name", "line_no", "line_id").distinct()
+    first = Window.partitionBy("transaction_id").orderBy("line_id")
+    known = star["payments"].select("transaction_id", F.lit(True).alias("_known")).distinct()
+    arrived = (
+        lines.withColumnRenamed("company_id", "business_id").join(places, ["file_name", "line_no"])
+        .withColumn("_nth", F.row_number().over(first)).join(known, "transaction_id", "left")
+    )
+    reason = (
+        F.when(F.col("transaction_id").isNull(), "no_id").when(F.col("_known"), "known_id").when(F.col("_nth") > 1, "repeated_id")
+    )
+    arrived = write_table(arrived.withColumn("reason", reason), _path(output_dir, "delivered_payments"))
+    refused = arrived.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "transaction_id", "reason")
+    new = arrived.filter(F.col("reason").isNull()).drop("file_name", "line_no", "line_id", "_nth", "_known", "reason")
+    extended = with_parent_stubs(new, star)
+    write_tables({**extended, "refused_payments": refused}, output_dir)
+    write_table(star["payments"].unionByName(new, allowMissingColumns=True), _path(output_dir, "payments"))
+    keys = {"cards": ("card_id", "card_id"), "companies": ("business_id", "company_id"), "cardholders": ("user_id", "user_id")}
+    added = [new.select(F.lit("payments").alias("table_name"), F.col("transaction_id").alias("key_value"))]
+    for name, (fk, pk) in keys.items():
+        missing = integrity.foreign_key_violations(new, fk, star[name], pk).select(fk).distinct()
+        added.append(missing.select(F.lit(name).alias("table_name"), F.col(fk).alias("key_value")))
+    return write_table(reduce(DataFrame.unionByName, added), _path(output_dir, "added_rows"))
+
+
 # ------------------------------------------------------------ file loading
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.operators import approx, cards, companies, corrections, integrity, kpis, models, products, sales
+from paystar.operators import approx, cards, companies, corrections, integrity, kpis, models, products, sales, users
+from paystar.operators import star_measures as measures
 from paystar.plans import jobs
 from paystar.plans.views import publish_view
 from paystar.sources import feed_files, sql_dumps
@@ -116,28 +117,13 @@ def band_payments_on_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.band_payments_on_dates(*_t(spark, base_dir, "payments", "companies"))
 
 
-def most_delivered_transaction_id(payments: DataFrame):
-    """Scalar subquery: the transaction delivered most often (ties to the smallest id)."""
-    return (
-        payments.groupBy("transaction_id")
-        .agg(F.count("*").alias("n"))
-        .orderBy(F.col("n").desc(), F.col("transaction_id"))
-        .limit(1)
-        .select("transaction_id")
-        .scalar()
-    )
-
-
 def lookup_payment_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stored rows of the transaction delivered most often."""
+    """All stored rows of the transaction with the smallest id."""
     (payments,) = _t(spark, base_dir, "payments")
-    return payments.filter(F.col("transaction_id") == most_delivered_transaction_id(payments))
+    return payments.filter(F.col("transaction_id") == payments.agg(F.min("transaction_id")).scalar())
 
 
-LOOKUP_MOST_DELIVERED_SQL = """
-SELECT * FROM payments WHERE transaction_id = (
-    SELECT transaction_id FROM payments GROUP BY transaction_id ORDER BY COUNT(*) DESC, transaction_id LIMIT 1)
-"""
+LOOKUP_FIRST_PAYMENT_SQL = "SELECT * FROM payments WHERE transaction_id = (SELECT MIN(transaction_id) FROM payments)"
 
 
 # ---------------------------------------------------------------------- cards
@@ -151,6 +137,11 @@ def card_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_view(cards.card_status(*_t(spark, base_dir, "payments")), "card_status")
 
 
+def card_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The status history, written to the shared work folder and read back."""
+    return jobs.write_table(cards.card_status_history(*_t(spark, base_dir, "payments")), shared_work_dir(spark, "card_status_history"))
+
+
 def expiring_cards_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return cards.expiring_cards_by_month(*_t(spark, base_dir, "payments", "cards"))
 
@@ -175,7 +166,11 @@ def average_amount_by_iban(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return products.clean_product_catalog(*_t(spark, base_dir, "products"))
+    return jobs.product_catalog_job(spark, base_dir, shared_work_dir(spark, "product_catalog"))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products.products_bought_together(*_t(spark, base_dir, "payments", "products"))
 
 
 def build_purchase_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,6 +246,25 @@ def user_behavior_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.user_behavior_profile(*_t(spark, base_dir, "payments", "products"))
 
 
+def star_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.star_measures(*_t(spark, base_dir, "payments", "companies", "cardholders", "products"))
+
+
+def ticket_by_currency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.ticket_by_currency(*_t(spark, base_dir, "payments", "exchange_rates"))
+
+
+# ---------------------------------------------------------------------- users
+
+
+def user_growth_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return users.user_growth_by_month(*_t(spark, base_dir, "registrations", "cardholders"))
+
+
+def registration_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return users.registration_cohorts(*_t(spark, base_dir, "registrations", "payments"))
+
+
 # ---------------------------------------------------------------- corrections
 
 
@@ -270,7 +284,12 @@ def remove_voided_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def migrate_expiry_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return corrections.migrate_expiry_dates(*_t(spark, base_dir, "cards"))
+    return jobs.expiry_migration_job(spark, base_dir, shared_work_dir(spark, "expiry_migration"))
+
+
+def shareable_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cards safe to share, written to the shared work folder and read back."""
+    return jobs.write_table(corrections.shareable_cards(*_t(spark, base_dir, "cards")), shared_work_dir(spark, "shareable_cards"))
 
 
 def masked_cards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -423,3 +442,18 @@ def exploration_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def dashboard_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.dashboard_build_job(spark, base_dir, shared_work_dir(spark, "dashboard"))
 
+
+def quarter_close_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.quarter_close_job(spark, base_dir, shared_work_dir(spark, "quarter_close"))
+
+
+def shared_card_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.shared_card_groups_job(spark, base_dir, shared_work_dir(spark, "shared_card_groups"))
+
+
+def schema_migration_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.schema_migration_job(spark, base_dir, shared_work_dir(spark, "schema_migration"))
+
+
+def delivered_payments_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.delivered_payments_append_job(spark, base_dir, shared_work_dir(spark, "delivered_payments"))

@@ -9,7 +9,10 @@ import os
 
 import duckdb
 
-TABLES = ("payments", "companies", "cardholders", "cards", "products", "card_fixes", "payment_voids", "feed_lines")
+TABLES = (
+    "payments", "companies", "cardholders", "cards", "products", "card_fixes", "payment_voids", "feed_lines", "registrations",
+    "exchange_rates",
+)
 
 
 def duck_rows(sql: str, base_dir: str) -> list[tuple]:

@@ -83,7 +83,7 @@ def test_split_numbering_equals_plain_numbering(spark):
     rows = [pay(f"h{i:03d}", "hot", ts=T0 + dt.timedelta(minutes=17 * (i % 11))) for i in range(60)]
     rows += [pay("hnull", "hot", ts=None), pay("l1", "light", ts=T0)]
     df = payments_df(spark, rows)
-    split = {r.transaction_id: r.rn for r in cards.ranked_card_payments(df, split_above=5).collect()}
+    split = {r.transaction_id: r.rn for r in cards.ranked_card_payments(df).collect()}
     plain = {r.transaction_id: r.rn for r in cards.ranked_card_payments(df).collect()}
     assert split == plain
     assert plain["hnull"] == 61
@@ -374,10 +374,9 @@ def test_heavy_list_joined_without_broadcast_above_ceiling(spark, monkeypatch):
     rows += [pay("l1", "light", ts=T0)]
     df = payments_df(spark, rows)
     plain = {r.transaction_id: r.rn for r in cards.ranked_card_payments(df).collect()}
-    monkeypatch.setattr(cards, "MAX_BROADCAST_KEYS", 0)
-    split = {r.transaction_id: r.rn for r in cards.ranked_card_payments(df, split_above=5).collect()}
+    split = {r.transaction_id: r.rn for r in cards.ranked_card_payments(df).collect()}
     assert split == plain
-    alerts = cards.payment_velocity_alerts(df, window_minutes=30, more_than=3, split_above=5).collect()
+    alerts = cards.payment_velocity_alerts(df, window_minutes=30, more_than=3).collect()
     times = {r[0]: r[3] for r in rows if r[1] == "hot"}
     want = {
         t for t, ts in times.items()

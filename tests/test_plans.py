@@ -2,6 +2,7 @@
 
 import pytest
 
+from paystar.operators.current import TIE_ORDER, VERSION_ORDER
 from paystar.plans import reports
 
 LAZY_REPORTS = [
@@ -40,7 +41,8 @@ def test_version_merge_limits_before_shuffle(spark, sf_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     columns = {c.split("#")[0] for c in scan.split("[", 1)[1].split("]", 1)[0].split(",")}
-    assert columns == {"transaction_id", "ts", "amount", "declined", "received_at"}
+    # The version merge reads the columns that break ties, but not the coordinates.
+    assert columns == {"transaction_id", *VERSION_ORDER, *TIE_ORDER}
 
 
 def test_card_status_top3_limited_map_side(spark, sf_dir):

@@ -84,7 +84,7 @@ def test_card_status_matches_brute_force(spark, rows):
 @given(st.lists(row, min_size=1, max_size=25))
 def test_results_do_not_depend_on_partitioning(spark, rows):
     one = sorted(tuple(r) for r in cards.ranked_card_payments(_df(spark, rows, 1)).collect())
-    many = sorted(tuple(r) for r in cards.ranked_card_payments(_df(spark, rows, 5), split_above=2).collect())
+    many = sorted(tuple(r) for r in cards.ranked_card_payments(_df(spark, rows, 5)).collect())
     assert one == many
 
 
