@@ -19,8 +19,8 @@ def test_top_companies_among_very_many(spark):
 
 
 def test_segments_that_do_not_settle_are_an_error(spark):
-    rows = [(f"t{i}", str(i % 40), Decimal(i * i % 977), dt.datetime(2022, 1, 1), None, None, None) for i in range(400)]
-    payments = spark.createDataFrame(rows, "transaction_id string, user_id string, amount decimal(10,2), received_at timestamp_ntz, declined boolean, ts timestamp_ntz, card_id string")
+    rows = [(f"t{i}", str(i % 40), Decimal(i * i % 977), dt.datetime(2022, 1, 1), None, None, None, None, None) for i in range(400)]
+    payments = spark.createDataFrame(rows, "transaction_id string, user_id string, amount decimal(10,2), received_at timestamp_ntz, declined boolean, ts timestamp_ntz, card_id string, business_id string, product_ids string")
     with pytest.raises(RuntimeError, match="settled"):
         models.user_behavior_segments(payments, max_iter=0)
 
@@ -63,6 +63,6 @@ def test_delays_ignore_the_clock_change(spark):
 
 def test_ties_give_the_same_row_whatever_is_asked_for(spark):
     at = dt.datetime(2022, 5, 1)
-    rows = [("t", at, Decimal(1), True, dt.datetime(2022, m, 1), c, u) for m, c, u in ((1, "z", "9"), (2, "a", "1"))]
-    payments = spark.createDataFrame(rows, "transaction_id string, received_at timestamp_ntz, amount decimal(10,2), declined boolean, ts timestamp_ntz, card_id string, user_id string")
+    rows = [("t", at, Decimal(1), True, dt.datetime(2022, m, 1), c, u, None, None) for m, c, u in ((1, "z", "9"), (2, "a", "1"))]
+    payments = spark.createDataFrame(rows, "transaction_id string, received_at timestamp_ntz, amount decimal(10,2), declined boolean, ts timestamp_ntz, card_id string, user_id string, business_id string, product_ids string")
     assert {current.current_payments(payments, [*c, "ts"]).first().ts.month for c in ([], ["card_id"], ["user_id"])} == {2}
