@@ -10,10 +10,10 @@ restart.
 
 Layout under the target folder:
 
-* ``current/``: the store, partitioned by ``home_month``, the month of
-  ``ts`` when the transaction was first stored. A later version stays in its
-  transaction's home partition, so a batch rewrites only the partitions its
-  transactions live in, found from the stored ids.
+* ``current/``: the store, partitioned by ``cell``: the month of ``ts`` when
+  the transaction was first stored, and a hash bucket of its id. A later
+  version stays in its transaction's cell, so a batch rewrites only the cells
+  its transactions live in, found from the stored ids.
 * ``card_status/``: one row per used card, partitioned by a hash bucket of
   ``card_id``; a batch recomputes the cards it touched and rewrites their
   buckets.
@@ -69,14 +69,19 @@ _NO_MONTH = "none"
 
 @dataclass(frozen=True)
 class StreamOutputs:
-    """Which derived tables a stream keeps besides the current store."""
+    """Which derived tables a stream keeps besides the current store, and how finely they are cut.
+
+    ``store_buckets`` is the number of cells in a month of the store. A late row
+    rewrites its whole cell, so choose it for cells of some hundred MB. It may
+    change between runs: stored transactions stay in their cells.
+    """
 
     card_status: bool = False
     monthly_declines: bool = False
     daily_sales: bool = False
     status_buckets: int = 64
     last_n: int = 3
-    files_per_month: int = 4
+    store_buckets: int = 4
 
 
 def payment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -193,19 +198,18 @@ class _BatchMerger:
 
     def _stage_from(self, spark: SparkSession, incoming: DataFrame, store_path: str, staging: str) -> None:
         ids = incoming.select("transaction_id")
+        new_cell = _cell(F.col("ts"), F.col("transaction_id"), self.outputs.store_buckets)
         if _exists(spark, store_path):
             stored = spark.read.parquet(store_path)
-            homes = stored.select("transaction_id", "home_month").join(ids, "transaction_id", "left_semi")
-            arriving = incoming.join(homes, "transaction_id", "left").withColumn(
-                "home_month", F.coalesce(F.col("home_month"), _home_month(F.col("ts")))
-            )
-            touched = sorted(r[0] for r in arriving.select("home_month").distinct().collect())
-            previous = stored.filter(F.col("home_month").isin(touched))
+            homes = stored.select("transaction_id", "cell").join(ids, "transaction_id", "left_semi")
+            arriving = incoming.join(homes, "transaction_id", "left").withColumn("cell", F.coalesce("cell", new_cell))
+            touched = sorted(r[0] for r in arriving.select("cell").distinct().collect())
+            previous = stored.filter(F.col("cell").isin(touched))
             replaced = previous.join(ids, "transaction_id", "left_semi")
-            merged = current_payments(previous.unionByName(arriving), [*PAYMENT_COLUMNS, "home_month"])
+            merged = current_payments(previous.unionByName(arriving), [*PAYMENT_COLUMNS, "cell"])
         else:
             replaced = spark.createDataFrame([], PAYMENTS_SCHEMA)
-            merged = incoming.withColumn("home_month", _home_month(F.col("ts")))
+            merged = incoming.withColumn("cell", new_cell)
         winners = merged.join(ids, "transaction_id", "left_semi")
         if self.outputs.card_status:
             touched_cards = replaced.select("card_id").unionByName(incoming.select("card_id")).distinct()
@@ -238,12 +242,11 @@ class _BatchMerger:
 
     def _apply(self, spark: SparkSession, staging: str) -> None:
         merged = spark.read.parquet(f"{staging}/merged")
-        bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(self.outputs.files_per_month))
         (
-            merged.repartition(F.col("home_month"), bucket)
+            merged.hint("rebalance", "cell")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("home_month")
+            .partitionBy("cell")
             .parquet(f"{self.target}/current")
         )
         for name in ("monthly_declines", "daily_sales"):
@@ -298,12 +301,12 @@ class _BatchMerger:
         result.write.mode("overwrite").parquet(f"{staging}/card_status")
 
 
-def _home_month(ts) -> F.Column:
-    return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit(_NO_MONTH))
+def _cell(ts, transaction_id, n: int) -> F.Column:
+    return F.concat_ws("_", F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit(_NO_MONTH)), _bucket(transaction_id, n))
 
 
-def _bucket(card_id, n: int) -> F.Column:
-    return F.pmod(F.xxhash64(card_id), F.lit(n)).cast("int")
+def _bucket(key, n: int) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
 
 
 def _card_status_of(store: DataFrame, cards: DataFrame, last_n: int) -> DataFrame:

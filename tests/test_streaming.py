@@ -56,6 +56,35 @@ def test_replayed_batch_changes_nothing(spark, data_root):
     )
 
 
+def _store_files(target: str) -> set[str]:
+    store = os.path.join(target, "current")
+    return {
+        os.path.join(os.path.relpath(folder, store), f)
+        for folder, _, files in os.walk(store) for f in files if f.endswith(".parquet")
+    }
+
+
+def test_late_row_rewrites_one_cell_of_the_store(spark, data_root):
+    base = f"{data_root}/odd"
+    target = os.path.join(tempfile.mkdtemp(prefix="paystar-late-"), "target")
+    merge = ps._BatchMerger(target, ps.StreamOutputs())
+    payments = read_table(spark, base, "payments")
+    merge(payments, 0)
+    before = _store_files(target)
+    stored = ps.current_store(spark, target).where("ts IS NOT NULL").orderBy("transaction_id").limit(1)
+    # The newer version moves to another month, but stays in the cell of its transaction.
+    newer = stored.withColumns(
+        {"received_at": F.expr("received_at + INTERVAL 900 DAYS"), "ts": F.expr("ts + INTERVAL 70 DAYS")}
+    ).collect()
+    merge(spark.createDataFrame(newer, ps.PAYMENTS_SCHEMA), 1)
+    after = _store_files(target)
+    assert len({os.path.dirname(f) for f in before}) > 4
+    assert len({os.path.dirname(f) for f in before ^ after}) == 1
+    got = ps.current_store(spark, target)
+    assert got.count() == payments.select("transaction_id").distinct().count()
+    assert got.where(F.col("transaction_id") == newer[0].transaction_id).collect() == newer
+
+
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.integers(0, 3), min_size=60, max_size=60), st.permutations([0, 1, 2, 3]))
 def test_any_batching_gives_the_batch_answer(spark, data_root, slots, order):
