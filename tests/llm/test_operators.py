@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystar.llm import (
-    components, decontamination, html_text, language_model, languages, mixing, near_duplicates, quality, repeated_lines,
+    decontamination, html_text, language_model, languages, mixing, near_duplicates, quality, repeated_lines,
     sharding, shingles, toxicity,
 )
+from paystar.operators.graph import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -168,7 +169,7 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch, tmp_path):
 
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100), (101, 103), (103, 102)], "a long, b long")
-    labels = {r.node: r.label for r in components.connected_components(edges).collect()}
+    labels = {r.node: r.label for r in connected_components(edges).collect()}
     assert labels == {**{i: 0 for i in range(41)}, 100: 100, 101: 101, 102: 101, 103: 101}
 
 
