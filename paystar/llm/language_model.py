@@ -273,31 +273,40 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: bytes) ->
             closed = np.insert(codes, np.cumsum(lengths), len(distinct))
             starts = np.r_[0, np.cumsum(lengths + 1)[:-1]]
             shares = count[closed] / max(1, total), share_before(closed, lengths + 1), np.exp(np.minimum(subwords, 0))
-            under = [np.add.reduceat(np.log10(sum(w * p for w, p in zip(m, shares)) + 1e-300), starts) for m in MIXTURES]
-            best = np.max(under, axis=0)
-            text_score = best + np.log10(np.mean(10 ** (np.array(under) - best), axis=0))
-            base = np.where(found, np.log10(count + 0.5), 0)[closed]
             rare = ~found[closed]
+            # Rare words are left out here and added once the join has found their counts.
+            under = [np.add.reduceat(np.where(rare, 0, np.log10(sum(w * p for w, p in zip(m, shares)) + 1e-300)), starts) for m in MIXTURES]
+            base = np.where(found, np.log10(count + 0.5), 0)[closed]
             n_rare = np.add.reduceat(rare.astype(np.int64), starts)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["doc_id"], pa.array(lengths + 1), pa.array(np.add.reduceat(base, starts)), pa.array(text_score),
-                    pa.ListArray.from_arrays(np.r_[0, np.cumsum(n_rare)].astype(np.int32), pa.array(hashes[closed[rare]])),
+                    batch["doc_id"], pa.array(lengths + 1), pa.array(np.add.reduceat(base, starts)),
+                    pa.ListArray.from_arrays(np.arange(0, len(MIXTURES) * len(lengths) + 1, len(MIXTURES), dtype=np.int32), pa.array(np.array(under).T.ravel())),
+                    pa.ListArray.from_arrays(
+                        np.r_[0, np.cumsum(n_rare)].astype(np.int32),
+                        pa.StructArray.from_arrays([pa.array(x[rare].astype(t)) for x, t in ((hashes[closed], np.int64), (shares[1], float), (shares[2], float))], names=["word", "before", "model"]),
+                    ),
                 ],
-                names=["doc_id", "n_tokens", "base", "score", "rare"],
+                names=["doc_id", "n_tokens", "base", "under", "rare"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = cut(docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_tokens long, base double, score double, rare array<long>"))
+    scored = cut(docs.select("doc_id", "text").mapInArrow(
+        score, f"doc_id {kind}, n_tokens long, base double, under array<double>, rare array<struct<word: long, before: double, model: double>>"))
     scored = scored.withColumn("_at", F.monotonically_increasing_id())
-    rare = scored.select("_at", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy(F.col("_at").alias("_rare_at")).agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_base"), F.count("n").alias("rare_known"))
+    n = F.coalesce("n", F.lit(0))
+    share = n / F.lit(float(max(1, size["all"])))
+    sums = [F.sum(F.log10(c * share + b * F.col("before") + a * F.col("model") + 1e-300)) for c, b, a in MIXTURES]
+    rare = scored.select("_at", F.inline("rare")).join(counts, "word", "left").groupBy(F.col("_at").alias("_rare_at")).agg(
+        F.sum(F.log10(n + 0.5)).alias("rare_base"), F.count("n").alias("rare_known"), F.array(*sums).alias("rare_under"))
+    under = F.when(F.col("rare_under").isNull(), F.col("under")).otherwise(F.zip_with("under", "rare_under", lambda x, y: x + y))
+    mean = F.aggregate("_under", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - F.array_max("_under"))) / len(MIXTURES)
     n_rare = F.size("rare")
-    return scored.withColumn("n_rare", n_rare).drop("rare").join(rare, F.col("_at") == F.col("_rare_at"), "left").select(
+    return scored.withColumn("n_rare", n_rare).drop("rare").join(rare, F.col("_at") == F.col("_rare_at"), "left").withColumn("_under", under).select(
         "doc_id", "n_tokens", (F.col("n_tokens") - F.col("n_rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(size["all"]).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(np.log10(size["all"] + 0.5 * (size["distinct"] + 1))))).alias("base_score"),
-        "score",
+        (F.array_max("_under") + F.log10(mean)).alias("score"),
     )
 
 

@@ -14,6 +14,7 @@ from paystar.llm import (
 )
 from paystar.operators.graph import connected_components
 
+VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), language_model.VOCABULARY_FILE)
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -265,3 +266,15 @@ def test_language_model_counts_and_learns(spark, real):
     assert all(r.n_tokens == words[r.doc_id] + 1 and r.n_known <= r.n_tokens for r in rows)
     assert rows[0].train_tokens == sum(r.n_tokens for r in rows if not r.held_out)
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
+
+
+def test_rare_words_keep_their_share_of_the_corpus(spark, folder, monkeypatch):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id is not null").select("doc_id", "text")
+    with open(VOCABULARY, "rb") as file:
+        vocabulary = file.read()
+    monkeypatch.setattr(language_model, "STEPS", 5)
+    scores = []
+    for words in (200_000, 10):
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", words)
+        scores.append(sorted((r.doc_id, r.n_tokens, r.score) for r in language_model.score_documents(docs, docs, vocabulary).collect()))
+    assert scores[0] == [(i, n, pytest.approx(score, rel=1e-6)) for i, n, score in scores[1]]
