@@ -2,7 +2,8 @@
 
 The model reads subword ids. From the last tokens of its window it attends to
 earlier ones, mixes what each says about the next token's class, and classes
-give token probabilities. Documents are scored in overlapping windows, each token
+give token probabilities. It starts on a few texts; then all tasks train on their share
+of the whole corpus and their parameters are averaged. Documents are scored in overlapping windows, each token
 once. A word's probability is that of its subwords, averaged with its share among
 all training words, which is counted over the whole corpus.
 """
@@ -10,7 +11,9 @@ all training words, which is counted over the whole corpus.
 from __future__ import annotations
 
 import base64
+import copy
 import os
+import pickle
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,11 +38,20 @@ SUBWORDS = 4096
 CLASSES = 32
 WIDTH = 8
 
-#: Documents that the attention model is trained on, at most (about); steps and windows in a step.
-TRAINING_DOCUMENTS = 2_000
+#: Documents that the attention model starts on, at most (about); steps and windows in a step. The start settles
+#: what each class stands for, so that parameters trained apart can be averaged.
+START_DOCUMENTS = 2_000
 STEPS = 500
 BATCH = 256
 
+#: Learning rates of the rounds that follow, and windows in a step. Each round trains on its share of every text's
+#: windows, then averages the tasks' parameters; together the rounds use every window once.
+RATES = (0.02, 0.01, 0.005)
+ROUND_BATCH = 1024
+
+#: Windows that are computed together; few enough for a processor's cache.
+AT_ONCE = 128
+
 #: Mixtures of a word's share in the corpus, its share among the earlier words of its text, and the attention
 #: model. A text's probability is the mean of what it has under each.
 MIXTURES = (
@@ -53,6 +65,7 @@ FREQUENT_WORDS = 200_000
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 _WORD = re.compile(WORD_PATTERN.encode())
+_AT, _LAST = np.arange(WINDOW - CONTEXT), np.arange(CONTEXT - 1, WINDOW - 1)  # scored places and the token before each
 _END = -1  # stands for the hash of the end token
 
 
@@ -69,13 +82,6 @@ def _batch_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     return distinct, hashes, codes, np.array([len(w) for w in words])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
-        _, hashes, codes, lengths = _batch_words(batch["text"].to_pylist())
-        counts = np.bincount(codes, minlength=len(hashes))
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[hashes, _END]), pa.array(np.r_[counts, len(lengths)].astype(np.int64))], names=["word", "n"])
-
-
 @lru_cache(maxsize=1)
 def _encoding(vocabulary: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     """A tokenizer that splits blank-separated words, and which ids begin a word."""
@@ -128,11 +134,21 @@ def share_before(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return times / np.maximum(1, np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths))
 
 
+def _add_rows(keys: np.ndarray, *pairs: tuple[np.ndarray, np.ndarray]) -> None:
+    """For each pair (table, rows), add every row to the table's row that its key names."""
+    flat = keys.ravel().astype(np.int16)
+    order = np.argsort(flat, kind="stable")
+    flat = flat[order]
+    starts = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
+    for table, rows in pairs:
+        table[flat[starts]] += np.add.reduceat(rows.reshape(-1, rows.shape[-1])[order], starts)
+
+
 class AttentionModel:
     """One masked attention layer whose values are distributions over classes of the next token."""
 
-    def __init__(self, ids: np.ndarray, size: int, begins: np.ndarray) -> None:
-        counts = np.bincount(ids, minlength=size) + 0.5
+    def __init__(self, counts: np.ndarray, begins: np.ndarray) -> None:
+        size, counts = len(counts), counts + 0.5
         own = np.sort(np.argsort(-counts, kind="stable")[: SUBWORDS - 1])
         self.token = np.full(size + 1, SUBWORDS - 1, np.int32)  # the last token is any rare id, or padding
         self.token[own] = np.arange(len(own))
@@ -158,82 +174,159 @@ class AttentionModel:
         self.last, self.earlier, self.emit = (_softmax(self.p[k]) for k in ("last", "earlier", "emit"))
 
     def forward(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Attention, values and class mixture for the scored half of windows of tokens."""
+        """Attention, its part for the last token and for earlier ones, and class mixture for the scored half of windows of tokens."""
         before, keys = x[:, CONTEXT - 1 : -1], x[:, :-1]
-        logits = self.p["query"][before] @ self.p["key"][keys].transpose(0, 2, 1) + self.p["lag"][self.distance]
-        attention = _softmax(np.where(self.distance > 0, logits, np.float32(-1e9)))
-        near = np.take_along_axis(attention, np.broadcast_to(np.arange(CONTEXT - 1, WINDOW - 1)[None, :, None], (*before.shape, 1)), 2)
-        far = np.where(self.distance == 1, np.float32(0), attention)
-        return attention, near, far, far @ self.earlier[keys] + near * self.last[before]
+        attention = self.p["query"][before] @ self.p["key"][keys].transpose(0, 2, 1)
+        attention += np.where(self.distance > 0, self.p["lag"][self.distance], np.float32(-1e9))
+        attention -= attention.max(axis=-1, keepdims=True)
+        np.exp(attention, out=attention)
+        attention /= attention.sum(axis=-1, keepdims=True)
+        near, far = attention[:, _AT, _LAST][..., None], attention.copy()
+        far[:, _AT, _LAST] = 0
+        mix = far @ self.earlier[keys]
+        mix += near * self.last[before]
+        return attention, near, far, mix
+
+    def gradient(self, w: np.ndarray, mask: np.ndarray) -> dict[str, np.ndarray]:
+        """How the loss on windows ``w`` changes with the parameters; ``mask`` marks the scored places that hold text."""
+        grad = {k: np.zeros_like(a) for k, a in self.p.items()}
+        by_token, emit = np.zeros((SUBWORDS, CLASSES), np.float32), np.ascontiguousarray(self.emit.T)
+        weight = -mask / max(1, mask.sum())
+        for a in range(0, len(w), AT_ONCE):
+            x = w[a : a + AT_ONCE]
+            attention, near, far, mix = self.forward(x)
+            before, keys, target = x[:, CONTEXT - 1 : -1], x[:, :-1], x[:, CONTEXT:]
+            to_mix = emit[target]
+            chance = np.einsum("btz,btz->bt", mix, to_mix)
+            pull = (weight[a : a + AT_ONCE] / np.maximum(chance, 1e-9)).astype(np.float32)[..., None]
+            to_mix *= pull
+            mix *= pull
+            to_logits = to_mix @ self.earlier[keys].transpose(0, 2, 1)
+            to_logits[:, _AT, _LAST] = np.einsum("btz,btz->bt", to_mix, self.last[before])
+            to_logits -= np.einsum("btk,btk->bt", attention, to_logits)[..., None]
+            to_logits *= attention
+            _add_rows(target, (by_token, mix))
+            _add_rows(keys, (grad["earlier"], far.transpose(0, 2, 1) @ to_mix), (grad["key"], to_logits.transpose(0, 2, 1) @ self.p["query"][before]))
+            _add_rows(before, (grad["last"], near * to_mix), (grad["query"], to_logits @ self.p["key"][keys]))
+            grad["lag"] += np.bincount(self.distance.ravel(), to_logits.sum(0).ravel(), WINDOW).astype(np.float32)
+        for name, table, g in (("last", self.last, grad["last"]), ("earlier", self.earlier, grad["earlier"]), ("emit", self.emit, by_token.T)):
+            grad[name] = table * (g - (table * g).sum(-1, keepdims=True))
+        return grad
 
     def train(self, x: np.ndarray, used: np.ndarray) -> None:
-        """Adam on windows ``x`` of tokens; ``used`` marks the scored places that hold text."""
+        """Adam on random windows of ``x``; ``used`` marks the scored places that hold text."""
         random = np.random.default_rng(6)
         m, v = ({k: np.zeros_like(a) for k, a in self.p.items()} for _ in range(2))
         for step in range(1, STEPS + 1):
             rows = random.integers(0, len(x), BATCH)
-            w, mask = x[rows], used[rows]
-            attention, near, far, mix = self.forward(w)
-            before, keys, target = w[:, CONTEXT - 1 : -1], w[:, :-1], w[:, CONTEXT:]
-            emitted = self.emit.T[target]
-            chance = (mix * emitted).sum(-1)
-            pull = (-mask / np.maximum(chance, 1e-9) / mask.sum()).astype(np.float32)[..., None]
-            to_mix = pull * emitted
-            grad = {k: np.zeros_like(a) for k, a in self.p.items()}
-            by_token = np.zeros((SUBWORDS, CLASSES), np.float32)
-            np.add.at(by_token, target, pull * mix)
-            np.add.at(grad["earlier"], keys, far.transpose(0, 2, 1) @ to_mix)
-            np.add.at(grad["last"], before, near * to_mix)
-            to_attention = to_mix @ self.earlier[keys].transpose(0, 2, 1)
-            to_near = (to_mix * self.last[before]).sum(-1, keepdims=True)
-            to_attention = np.where(self.distance == 1, to_near, to_attention)
-            to_logits = attention * (to_attention - (attention * to_attention).sum(-1, keepdims=True))
-            np.add.at(grad["query"], before, to_logits @ self.p["key"][keys])
-            np.add.at(grad["key"], keys, to_logits.transpose(0, 2, 1) @ self.p["query"][before])
-            grad["lag"] = np.bincount(self.distance.ravel(), to_logits.sum(0).ravel(), WINDOW).astype(np.float32)
-            for name, table, g in (("last", self.last, grad["last"]), ("earlier", self.earlier, grad["earlier"]), ("emit", self.emit, by_token.T)):
-                grad[name] = table * (g - (table * g).sum(-1, keepdims=True))
-            for k, g in grad.items():
+            for k, g in self.gradient(x[rows], used[rows]).items():
                 m[k] += 0.1 * (g - m[k])
                 v[k] += 0.01 * (g * g - v[k])
                 self.p[k] -= 0.05 * (1.02 - step / STEPS) * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.99**step)) + 1e-8)
             self.finish()
 
+    def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows of tokens over texts that end ids close, and which of their scored places hold text."""
+        lengths = np.diff(np.r_[-1, np.flatnonzero(ids == len(self.token) - 2)])
+        windows, place = windows_of(ids, lengths, len(self.token) - 1)
+        used = np.zeros((len(windows), WINDOW - CONTEXT), np.float32)
+        used.ravel()[place] = 1
+        return self.token[windows], used
+
+    def follow(self, texts: Iterator[np.ndarray], round_: int) -> float:
+        """Train on this round's share of the windows over ``texts`` (ids); returns how many ids were predicted."""
+        random = np.random.default_rng(7)
+        m, v = ({k: np.zeros_like(a) for k, a in self.p.items()} for _ in range(2))
+        step, seen = 0, 0.0
+        for ids in texts:
+            x, used = (a[round_ :: len(RATES)] for a in self.windows(ids))
+            for rows in np.array_split(random.permutation(len(x)), -(-len(x) // ROUND_BATCH) or 1):
+                if not len(rows):
+                    continue
+                step, seen = step + 1, seen + float(used[rows].sum())
+                for k, g in self.gradient(x[rows], used[rows]).items():
+                    m[k] += 0.1 * (g - m[k])
+                    np.maximum(0.99 * v[k], np.abs(g), out=v[k])
+                    self.p[k] -= RATES[round_] / (1 - 0.9**step) * m[k] / (v[k] + 1e-8)
+                self.finish()
+        return seen
+
     def score(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each id its log probability, and that of any word beginning at its place."""
         windows, place = windows_of(ids, lengths, len(self.token) - 1)
         x = self.token[windows]
         chance, begin = np.empty((2, len(x), WINDOW - CONTEXT), np.float32)
         starts, emit = self.emit @ self.begin, np.ascontiguousarray(self.emit.T)
-        for a in range(0, len(x), 4096):
-            mix = self.forward(x[a : a + 4096])[-1]
-            chance[a : a + 4096] = np.einsum("btz,btz->bt", mix, emit[x[a : a + 4096, CONTEXT:]])
-            begin[a : a + 4096] = mix @ starts
+        for a in range(0, len(x), AT_ONCE):
+            mix = self.forward(x[a : a + AT_ONCE])[-1]
+            chance[a : a + AT_ONCE] = np.einsum("btz,btz->bt", mix, emit[x[a : a + AT_ONCE, CONTEXT:]])
+            begin[a : a + AT_ONCE] = mix @ starts
         return np.log(chance.ravel()[place] * self.within[ids] + 1e-30), np.log(np.minimum(begin.ravel()[place], 1) + 1e-30)
 
 
-def train_model(docs: DataFrame, vocabulary: bytes) -> AttentionModel:
-    """Train on ``docs`` (``doc_id``, ``text``), or on about TRAINING_DOCUMENTS of them if there are more."""
-    count = docs.count()
-    if count > TRAINING_DOCUMENTS:
-        docs = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)) < TRAINING_DOCUMENTS)
+def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """Blocks of texts (``text``) as subword ids, each text closed by an end id, with their words' hashes and counts."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            distinct, _, codes, lengths = _batch_words(batch["text"].to_pylist())
-            ids, sizes = subword_stream(distinct, codes, lengths, vocabulary)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(ids.astype(np.int32)))], names=["ids"])
+            distinct, hashes, codes, lengths = _batch_words(batch["text"].to_pylist())
+            ids, _ = subword_stream(distinct, codes, lengths, vocabulary)
+            counts = np.bincount(codes, minlength=len(hashes))
+            columns = ids.astype(np.int32), np.r_[hashes, _END], np.r_[counts, len(lengths)].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(np.array([0, len(c)], np.int32), pa.array(c)) for c in columns], names=["ids", "word", "n"])
+
+    return docs.select("text").mapInArrow(encode, "ids array<int>, word array<long>, n array<long>")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The subword ids of each block."""
+    for batch in batches:
+        for block in batch["ids"]:
+            yield block.values.to_numpy().astype(np.int64)
+
 
-    texts = docs.select("text").mapInArrow(encode, "ids array<int>").toArrow()["ids"].combine_chunks()
+def _sum_parameters(a: tuple[float, dict], b: tuple[float, dict]) -> tuple[float, dict]:
+    return a[0] + b[0], {k: x + b[1][k] for k, x in a[1].items()}
+
+
+def train_model(docs: DataFrame, encoded: DataFrame, vocabulary: bytes) -> AttentionModel:
+    """Train on all of ``encoded``, which ``encode_texts`` made of ``docs`` (``doc_id``, ``text``); it should be cut."""
     _, begins = _encoding(vocabulary)
-    ids = texts.flatten().to_numpy().astype(np.int64)
-    model = AttentionModel(ids, len(begins), begins)
-    if len(ids):
-        lengths = pa.compute.list_value_length(texts).to_numpy()
-        windows, place = windows_of(ids, lengths, len(begins))
-        used = np.zeros((len(windows), WINDOW - CONTEXT), np.float32)
-        used.ravel()[place] = 1
-        model.train(model.token[windows], used)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((np.bincount(ids, minlength=len(begins)) for ids in _blocks(batches)), np.zeros(len(begins), np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["id", "n"])
+
+    counts = np.zeros(len(begins))
+    for r in encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[r.id] = r.n
+    model = AttentionModel(counts, begins)
+    if not counts.any():
+        return model
+
+    size = docs.count()
+    start = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(size)) < START_DOCUMENTS) if size > START_DOCUMENTS else docs
+    blocks = list(_blocks(encode_texts(start, vocabulary).select("ids").toArrow().to_batches()))
+    if blocks:
+        model.train(*model.windows(np.concatenate(blocks)))
+
+    for round_ in range(len(RATES)):
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+
+        def follow(batches: Iterator[pa.RecordBatch], round_: int = round_, shared=shared) -> Iterator[pa.RecordBatch]:
+            own = copy.deepcopy(shared.value)
+            seen = own.follow(_blocks(batches), round_)
+            if seen:
+                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([pickle.dumps(own.p)])], names=["seen", "p"])
+
+        def weighted(r) -> tuple[float, dict]:
+            return r.seen, {k: r.seen * a.astype(float) for k, a in pickle.loads(r.p).items()}
+
+        trained = encoded.select("ids").mapInArrow(follow, "seen double, p binary").rdd.map(weighted)
+        seen, total = trained.treeAggregate((0.0, {k: np.zeros(a.shape) for k, a in model.p.items()}), _sum_parameters, _sum_parameters, depth=3)
+        if seen:
+            model.p = {k: (a / seen).astype(np.float32) for k, a in total.items()}
+            model.finish()
     return model
 
 
@@ -243,7 +336,8 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: bytes) ->
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
     and ``score``, both log10 probabilities; the end of a text is a token.
     """
-    counts = cut(training.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    encoded = cut(encode_texts(training, vocabulary))
+    counts = cut(encoded.select(F.inline(F.arrays_zip("word", "n"))).groupBy("word").agg(F.sum("n").alias("n")))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count("*").alias("distinct")).first()
     level = F.floor(8 * F.log2(F.col("n").cast("double")))
     levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
@@ -251,7 +345,7 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: bytes) ->
     frequent = counts.where(level >= (within[-1] if within else 10**6)).toArrow()
     order = np.argsort(frequent["word"].to_numpy())
     known, times = frequent["word"].to_numpy()[order], frequent["n"].to_numpy()[order]
-    shared = docs.sparkSession.sparkContext.broadcast((train_model(training, vocabulary), vocabulary, known, times, size["all"]))
+    shared = docs.sparkSession.sparkContext.broadcast((train_model(training, encoded, vocabulary), vocabulary, known, times, size["all"]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, vocabulary, known, times, total = shared.value

@@ -278,3 +278,18 @@ def test_rare_words_keep_their_share_of_the_corpus(spark, folder, monkeypatch):
         monkeypatch.setattr(language_model, "FREQUENT_WORDS", words)
         scores.append(sorted((r.doc_id, r.n_tokens, r.score) for r in language_model.score_documents(docs, docs, vocabulary).collect()))
     assert scores[0] == [(i, n, pytest.approx(score, rel=1e-6)) for i, n, score in scores[1]]
+
+
+def test_every_text_trains_the_attention_model(spark, folder, monkeypatch):
+    """With no documents to start on, all that the model learns comes from the rounds over the whole corpus."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    with open(VOCABULARY, "rb") as file:
+        vocabulary = file.read()
+    monkeypatch.setattr(language_model, "START_DOCUMENTS", 0)
+    encoded = language_model.encode_texts(docs, vocabulary).cache()
+    ids = np.concatenate([r.ids for r in encoded.select("ids").collect()])
+    begins = language_model._encoding(vocabulary)[1]
+    lengths = np.diff(np.r_[-1, np.flatnonzero(ids == len(begins) - 1)])
+    untrained = language_model.AttentionModel(np.bincount(ids, minlength=len(begins)), begins)
+    trained = language_model.train_model(docs, encoded, vocabulary)
+    assert trained.score(ids, lengths)[0].mean() > untrained.score(ids, lengths)[0].mean() + 0.01
