@@ -24,7 +24,7 @@ MAX_COPIES = 3
 #: Source weights of the ready-made mix, given in turn to the sources by name.
 WEIGHT_CYCLE = (1, 2, 3)
 
-#: Documents of each pattern that are tried for the last gap below its target.
+#: Documents of each pattern that are tried for the last words below its target, once the gap is below a mean document.
 FILLERS = 100
 
 #: Patterns are planned on the driver; more than this many is an error, not a cut.
@@ -104,6 +104,29 @@ def route_supplies(
     return flow
 
 
+def _fill_wide_gaps(placed: DataFrame, size: str, order: str, max_copies: int, patterns: int) -> DataFrame:
+    """Take further documents until no pattern that has any to give lacks more than its mean document.
+
+    Each turn lays those that fit the gap end to end and takes them as far as they
+    reach. What is left is smaller than the first that didn't fit, so gaps shrink fast.
+    """
+    while True:
+        gap = F.max("_take") - F.sum(F.col("copies") * F.col(size))
+        mean = F.sum(size) / F.greatest(F.lit(1), F.count_if(F.col(size) > 0))
+        gaps = cut(placed.groupBy(F.col("_key").alias("_wide")).agg(gap.alias("_gap"), mean.alias("_mean")).where("_gap > _mean"))
+        fits = (F.col(size) > 0) & (F.col(size) <= F.col("_gap")) & (F.col("copies") < max_copies)
+        fitting = placed.join(broadcast_if_small(gaps, patterns), F.col("_key") == F.col("_wide")).where(fits)
+        fitting = cut(fitting.select("_wide", "_gap", F.col(size).alias("_n"), F.col(order).alias("_turn"), F.col("_before").alias("_at")))
+        rows = fitting.count()
+        if not rows:
+            return placed
+        more = running_total(fitting, "_wide", "_turn", "_n", "_laid", rows).where(F.col("_laid") + F.col("_n") <= F.col("_gap"))
+        more = cut(more.select("_wide", "_at"))
+        taken = (F.col("_key") == F.col("_wide")) & (F.col("_before") == F.col("_at")) & (F.col(size) > 0)
+        copies = F.col("copies") + F.col("_at").isNotNull().cast("int")
+        placed = cut(placed.join(broadcast_if_small(more), taken, "left").withColumn("copies", copies).drop("_wide", "_at"))
+
+
 def choose_copies(
     docs: DataFrame, members: str, size: str, order: str, quotas: dict[str, int] | None = None,
     weights: dict[str, float] | None = None, max_copies: int = MAX_COPIES,
@@ -153,6 +176,7 @@ def choose_copies(
 
     # Whole documents leave a gap at each pattern's end, smaller than the document that
     # didn't fit. A few others that do fit, largest first, fill it.
+    placed = _fill_wide_gaps(placed, size, order, max_copies, len(routes))
     gaps = placed.groupBy("_key").agg((F.max("_take") - F.sum(F.col("copies") * F.col(size))).alias("_gap"))
     fits = (F.col(size) > 0) & (F.col(size) <= F.col("_gap")) & (F.col("copies") < max_copies)
     # Picked in two steps, so that no task reads more than 64 times as many for any number of partitions.

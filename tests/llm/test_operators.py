@@ -293,3 +293,10 @@ def test_every_text_trains_the_attention_model(spark, folder, monkeypatch):
     untrained = language_model.AttentionModel(np.bincount(ids, minlength=len(begins)), begins)
     trained = language_model.train_model(docs, encoded, vocabulary)
     assert trained.score(ids, lengths)[0].mean() > untrained.score(ids, lengths)[0].mean() + 0.01
+
+
+def test_a_long_document_at_the_cut_leaves_no_gap(spark):
+    rows = [(i, ["a"], 10, 1000 + i) for i in range(1000)] + [(1000, ["a"], 5000, 15)]
+    docs = spark.createDataFrame(rows, "id long, m array<string>, size long, h long")
+    chosen, _, _ = mixing.choose_copies(docs, "m", "size", "h", quotas={"a": 8000})
+    assert chosen.agg(F.sum(F.col("copies") * F.col("size"))).first()[0] == 8000
