@@ -3,7 +3,8 @@
 Menus, notices and other boilerplate are lines that recur across a host's
 documents. Such lines are removed, and a document that has little left without
 them is rejected. Copies of one document don't make its lines boilerplate:
-documents are told apart by a min-hash of their word pairs, which copies share.
+documents are told apart by a hash of their whole text, whatever its case and white
+space. Texts that differ in a word are different documents.
 """
 
 from __future__ import annotations
@@ -46,12 +47,12 @@ _PROFILE = (
 
 
 def normal_line(line: str) -> str:
-    """A line in lower case with single blanks."""
+    """A line or text in lower case with single blanks."""
     return " ".join(line.lower().split())
 
 
 def text_profile(text: str | None) -> dict:
-    """Word, symbol and repetition counts of a text, its lines' hashes and its min-hash."""
+    """Word, symbol and repetition counts of a text, its lines' hashes and its own."""
     text = text or ""
     words = _WORD.findall(text)
     # Spark fixes the seed of hash() for all its Python workers.
@@ -79,11 +80,10 @@ def text_profile(text: str | None) -> dict:
             np.add.at(covers, np.flatnonzero(twice), 1)
             np.add.at(covers, np.flatnonzero(twice) + WINDOW, -1)
             repeated_words = int((np.cumsum(covers) > 0).sum())
-    pairs = (hashes[:-1] * _STEP + hashes[1:]) * _STEP if len(words) > 1 else hashes
     return {
         "n_words": len(words), "word_chars": sum(map(len, words)), "n_symbols": sum(map(text.count, SYMBOLS)),
         "n_dup_lines": repeated_lines, "n_repeat_words": repeated_words,
-        "document": int(pairs.min().view(np.int64)) if len(pairs) else 0, "lines": lines,
+        "document": hash(normal_line(text)), "lines": lines,
     }
 
 
@@ -114,7 +114,7 @@ def judge(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     exploded = rows.select("_at", "_row", "_host", "document", F.explode("lines").alias("l")).select("*", "l.*").drop("l")
     spread = exploded.select("_host", "line", "document").distinct().groupBy("_host", "line").agg(F.count("*").alias("n"))
-    sizes = rows.groupBy(F.col("_host").alias("_of")).agg(F.count("*").alias("documents"))
+    sizes = rows.select(F.col("_host").alias("_of"), "document").distinct().groupBy("_of").agg(F.count("*").alias("documents"))
     common = spread.where(F.col("n") > LINE_DOCUMENTS).join(sizes, F.col("_host") == F.col("_of"))
     common = cut(common.where(F.col("n") > LINE_SHARE * F.col("documents")).select("_host", "line"))
     hits = exploded.join(broadcast_if_small(common), ["_host", "line"])

@@ -300,3 +300,12 @@ def test_a_long_document_at_the_cut_leaves_no_gap(spark):
     docs = spark.createDataFrame(rows, "id long, m array<string>, size long, h long")
     chosen, _, _ = mixing.choose_copies(docs, "m", "size", "h", quotas={"a": 8000})
     assert chosen.agg(F.sum(F.col("copies") * F.col("size"))).first()[0] == 8000
+
+
+def test_boilerplate_counts_by_different_documents(spark):
+    shared = prose(1, 80, 9000)
+    texts = [shared + "\n" + prose(i, 20, 9000) for i in range(100, 125)]
+    others = [prose(i) for i in range(200, 250)] + [prose(300)] * 3000
+    docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts + others)], "doc_id long, text string, host string")
+    judged, _ = quality.judge(docs)
+    assert {r.doc_id for r in judged.where("not kept").collect()} == set(range(25))
