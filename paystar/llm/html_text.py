@@ -3,8 +3,9 @@
 A page is read as a stream of parser events and cut into lines, one for each
 block of text. Lines in menus, adverts, forms and the like are set aside. Of the
 rest, each has a ratio of text to tags; the ratios are smoothed with a Gaussian
-along the page, and a threshold parts them into content and clutter. The parts
-of the page that hold content lines are then kept whole, with their short lines.
+along the page, and a threshold finds lines that are content for sure. The article
+around them, or else the smallest part of the page that holds them all, is then
+kept whole, with its tables, lists and other short lines.
 """
 
 from __future__ import annotations
@@ -54,14 +55,18 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects ``lines`` as [text, tags, region] outside clutter."""
+    """Collects ``lines`` as (text, tags, region, characters in links) outside clutter.
+
+    ``parents`` has the region around each region, ``articles`` the innermost article around it (0: none).
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.parents, self.articles = [0], [0]
         self.open: list[tuple[str, bool, int]] = []
         self.text: list[str] = []
-        self.tags = self.links = self.regions = 0
+        self.tags = self.linked = self.links = 0
 
     def _state(self) -> tuple[bool, int]:
         return (self.open[-1][1], self.open[-1][2]) if self.open else (False, 0)
@@ -69,8 +74,8 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self._state()[1]))
-        self.text, self.tags = [], 0
+            self.lines.append((text, self.tags, self._state()[1], self.linked))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -86,8 +91,10 @@ class _Lines(HTMLParser):
             hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
             clutter = tag in CLUTTER_TAGS or hidden or (tag not in ("html", "body", "article", "main") and bool(names & CLUTTER_NAMES))
         if tag in REGIONS:
-            self.regions += 1
-            region = self.regions
+            self.parents.append(region)
+            region = len(self.parents) - 1
+            self.articles.append(region if tag in ("article", "main") else self.articles[self.parents[region]])
+        self.links += tag == "a"
         self.open.append((tag, clutter, region))
 
     def handle_endtag(self, tag: str) -> None:
@@ -96,6 +103,7 @@ class _Lines(HTMLParser):
         self.tags += 1
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                self.links -= sum(x[0] == "a" for x in self.open[i:])
                 del self.open[i:]
                 break
             if self.open[i][0] in REGIONS and tag not in REGIONS and tag not in CLUTTER_TAGS:
@@ -104,6 +112,28 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._state()[0]:
             self.text.append(data)
+            self.linked += len("".join(data.split())) if self.links else 0
+
+
+def _kept_regions(page: _Lines, content: set[int]) -> set[int]:
+    """The regions of ``content`` and all others in the articles around them, or in the smallest region around them all.
+
+    Without an article, parts of that region that consist of links only are menus and stay out.
+    """
+    parents = page.parents
+    articles = {page.articles[r] for r in content} - {0}
+    held, plain = [int(r in content) for r in range(len(parents))], [0] * len(parents)
+    for text, _, region, linked in page.lines:
+        plain[region] += len(text.replace(" ", "")) - linked
+    for r in range(len(parents) - 1, 0, -1):  # a region's number is above that of the one around it
+        held[parents[r]] += held[r]
+        plain[parents[r]] += plain[r]
+    top = max(r for r, n in enumerate(held) if n == len(content))
+    kept = set(articles) if articles else {top}
+    for r in range(1, len(parents)):
+        if parents[r] in kept and (articles or parents[r] != top or held[r] or plain[r] > 0):
+            kept.add(r)
+    return kept | content
 
 
 def main_text(html: str | None) -> str:
@@ -114,12 +144,15 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    ratio = np.array([len(text) / (1 + tags) for text, tags, _ in parser.lines])
+    ratio = np.array([len(text) / (1 + tags) for text, tags, *_ in parser.lines])
     reach = np.arange(-3, 4)
     weights = np.exp(-0.5 * (reach / SIGMA) ** 2)
     smooth = np.convolve(np.pad(ratio, 3), weights / weights.sum(), "valid")
-    content = {region for (_, _, region), s in zip(parser.lines, smooth) if s >= THRESHOLD * smooth.mean()}
-    return "\n".join(text for text, _, region in parser.lines if region in content)
+    dense = [line for line, s in zip(parser.lines, smooth) if s >= THRESHOLD * smooth.mean()]
+    # Smoothing lifts the last entry of a menu above the text; links alone don't make a region content.
+    content = {region for text, _, region, linked in dense if linked < len(text.replace(" ", ""))} or {line[2] for line in dense}
+    kept = _kept_regions(parser, content)
+    return "\n".join(text for text, _, region, _ in parser.lines if region in kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -309,3 +309,16 @@ def test_boilerplate_counts_by_different_documents(spark):
     docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts + others)], "doc_id long, text string, host string")
     judged, _ = quality.judge(docs)
     assert {r.doc_id for r in judged.where("not kept").collect()} == set(range(25))
+
+
+def test_page_text_keeps_tables_and_lists_of_short_items():
+    long = "A long part of a text that goes on for quite a while, as prose in an article does, and then some more."
+    cells = [f"c{i}" for i in range(12)]
+    table = "<table>" + "".join(f"<tr><td>{a}</td><td>{b}</td></tr>" for a, b in zip(cells[::2], cells[1::2])) + "</table>"
+    items = [f"item {i}" for i in range(12)]
+    body = f"<p>{long}</p>{table}<p>{long}</p><ul>{''.join(f'<li>{i}</li>' for i in items)}</ul><p>{long}</p>"
+    menu = "<div>" + "".join(f"<p><a href='/{i}'>Go {i}</a></p>" for i in range(12)) + "</div>"
+    want = [long, *cells, long, *items, long]
+    for tag in ("article", "div"):
+        assert html_text.main_text(f"<body>{menu}<{tag}>{body}</{tag}>{menu}</body>").split("\n") == want
+    assert html_text.main_text(f"<body>{menu}{body}{menu}</body>").split("\n") == want
