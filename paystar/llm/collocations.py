@@ -1,10 +1,12 @@
 """Collocations: phrases whose words stand together more often than their parts suggest.
 
 Texts are lower-cased (A-Z), cut into pieces at punctuation and line breaks, and
-into words at blanks. Counts are per language. Phrases are found in two passes:
-first each shard of the texts is mined completely, at a support lowered to its
-share of the language; then every phrase that the shards' counts allow to be
-frequent is counted exactly in all texts.
+into words at blanks. Counts are per language. Phrases are found by partitioning:
+each shard of the texts is mined completely, at a support lowered to its share of
+the language, and then every phrase that the shards' counts allow to be frequent
+is counted exactly in all texts. Words and pairs are mined first: in a large corpus
+a shard's share is so small that one occurrence is enough to be reported there, and
+only the pairs that may be frequent keep the longer phrases few.
 
 NULL and empty texts hold no words; a NULL language counts as ``und``. Repeated rows
 count as often as they stand there, empty tables give no rows, and other columns
@@ -39,17 +41,25 @@ COUNTED_SCHEMA = "lang string, phrase string, size int, n long"
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], int]]:
-    """The texts of each language in shards of about SHARD_BYTES, with the language's bytes in all documents."""
-    texts, totals, held = defaultdict(list), {}, 0
+    """The texts of each language in shards of about SHARD_BYTES, with the language's bytes in all documents.
+
+    What is left at the end joins the last shard if it is less than half a shard.
+    """
+    texts, ready, totals, held = defaultdict(list), {}, {}, 0
     for batch in batches:
         for lang, text, total in zip(*(batch[c].to_pylist() for c in ("lang", "text", "total"))):
             texts[lang].append(text)
             totals[lang] = total
             held += len(text)
             if held >= SHARD_BYTES:
-                yield from ((k, v, totals[k]) for k, v in texts.items())
-                texts, held = defaultdict(list), 0
-    yield from ((k, v, totals[k]) for k, v in texts.items())
+                yield from ((k, v, totals[k]) for k, v in ready.items())
+                ready, texts, held = texts, defaultdict(list), 0
+    if 2 * held < SHARD_BYTES:
+        for lang, rest in texts.items():
+            ready[lang] = ready.get(lang, []) + rest
+        texts = {}
+    for part in (ready, texts):
+        yield from ((k, v, totals[k]) for k, v in part.items())
 
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +72,7 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _phrases(lang: str, codes: np.ndarray, words: np.ndarray, longest: int, keep: Callable) -> Iterator[tuple]:
-    """Phrases of 1 to ``longest`` words that ``keep(hashes, counts)`` accepts, by size: size, hashes, counts, a place of each.
+    """Phrases of 1 to ``longest`` words that ``keep(size, hashes, counts)`` accepts, by size: size, hashes, counts, a place of each.
 
     A phrase is only looked at where both phrases that it has without its last and
     without its first word were kept.
@@ -79,7 +89,7 @@ def _phrases(lang: str, codes: np.ndarray, words: np.ndarray, longest: int, keep
         counts = np.bincount(number)
         place = np.zeros(len(counts), np.int64)
         place[number] = at
-        kept = keep(rolled[place], counts)
+        kept = keep(size, rolled[place], counts)
         yield size, rolled[place[kept]], counts[kept], place[kept]
         now = np.full(len(codes), -1)
         now[at] = np.where(kept[number], number, -1)
@@ -89,59 +99,75 @@ def _phrases(lang: str, codes: np.ndarray, words: np.ndarray, longest: int, keep
         rolled[at] = mix(rolled[at] * _STEP + single[at + size])
 
 
-def mine_shards(texts: DataFrame, support: int, longest: int) -> DataFrame:
-    """Phrases that are frequent within a shard: ``gain`` is their count there less what an unreported phrase may have.
+def _bit_filter(hashes: DataFrame) -> np.ndarray:
+    """FILTER_BITS bits, set where ``phrase_hash`` falls. Its size doesn't depend on the number of phrases."""
+    bit = F.pmod("phrase_hash", F.lit(FILTER_BITS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    parts = hashes.groupBy(F.floor(bit / 64).alias("part")).agg(F.bit_or(mask).alias("mask")).toArrow()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[parts["part"].to_numpy()] = parts["mask"].to_numpy()
+    return out.view(np.uint64)
+
+
+def _among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    bit = hashes % np.uint64(FILTER_BITS)
+    return (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def mine_shards(texts: DataFrame, support: int, sizes: range, shorter: DataFrame | None = None) -> DataFrame:
+    """Phrases of the given sizes that may be frequent (``phrase_hash``), and each language's number of words.
 
     A shard with a share s of its language's text reports phrases from t = ceil(s *
-    ``support``) occurrences on, so a phrase left out has at most t - 1 there, and less
-    than ``support`` in all. Rows without a hash give each shard's t - 1 and number of words.
+    ``support``) occurrences on. A phrase that it leaves out has at most t - 1 there, so
+    counts reported by some shards plus t - 1 for each other shard are the most that
+    a phrase can have. Phrases are built from ``shorter`` ones that may be frequent.
     """
+    known = texts.sparkSession.sparkContext.broadcast(_bit_filter(shorter) if shorter else None)
+
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, shard, total in _shards(batches):
             codes, words = _words(shard)
             least = max(1, -(-support * sum(map(len, shard)) // max(1, total)))
-            found = list(_phrases(lang, codes, words, longest, lambda _, n: n >= least))
-            hashes = np.concatenate([f[1] for f in found] or [np.zeros(0, np.uint64)]).view(np.int64)
-            gains = np.concatenate([f[2] for f in found] or [np.zeros(0, np.int64)]) - (least - 1)
-            columns = [pa.array([lang] * (len(hashes) + 1)), pa.array([*hashes, None], pa.int64()), pa.array([*gains, least - 1], pa.int64())]
-            words_here = pa.array([None] * len(hashes) + [int((codes >= 0).sum())], pa.int64())
-            yield pa.RecordBatch.from_arrays([*columns, words_here], ["lang", "phrase_hash", "gain", "words"])
+
+            def keep(size: int, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+                return counts >= least if size in sizes else _among(hashes, known.value)
+
+            for size, hashes, counts, _ in _phrases(lang, codes, words, sizes[-1], keep):
+                if size in sizes:
+                    columns = [pa.repeat(lang, len(counts)), pa.array(hashes.view(np.int64)), pa.array(counts - (least - 1))]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(counts), pa.int64())], ["lang", "phrase_hash", "gain", "words"])
+            row = {"lang": lang, "phrase_hash": None, "gain": least - 1, "words": int((codes >= 0).sum())}
+            yield pa.RecordBatch.from_pylist([row], pa.schema([("lang", pa.string()), *((c, pa.int64()) for c in list(row)[1:])]))
 
     return texts.mapInArrow(mine, MINED_SCHEMA)
 
 
-def _bit_filter(hashes: DataFrame) -> np.ndarray:
-    """FILTER_BITS bits, set where ``phrase_hash`` falls. Its size doesn't depend on the number of phrases."""
-    bit = F.pmod("phrase_hash", F.lit(FILTER_BITS))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    parts = hashes.groupBy(F.floor(bit / 64).alias("part")).agg(F.bit_or(mask).alias("mask")).toArrow()
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[parts["part"].to_numpy()] = parts["mask"].to_numpy()
-    return out.view(np.uint64)
+def possible_phrases(mined: DataFrame, support: int) -> tuple[DataFrame, DataFrame]:
+    """The hashes that the shards' reports allow to have ``support`` occurrences, and the words of each language."""
+    mined = cut(mined)
+    langs = cut(mined.where("phrase_hash IS NULL").groupBy("lang").agg(F.sum("words").alias("words"), F.sum("gain").alias("slack")))
+    reported = mined.where("phrase_hash IS NOT NULL").groupBy("lang", "phrase_hash").agg(F.sum("gain").alias("gain"))
+    possible = reported.join(broadcast_if_small(langs), "lang").where(F.col("gain") + F.col("slack") >= support)
+    return cut(possible.select("phrase_hash")), langs.select("lang", "words")
 
 
 def count_phrases(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
     """Exact counts of all phrases whose hash is among the candidates' (and of a few others that share their bit)."""
     wanted = texts.sparkSession.sparkContext.broadcast(_bit_filter(candidates))
 
-    def among(hashes: np.ndarray, _: np.ndarray) -> np.ndarray:
-        bit = (hashes.view(np.int64) % FILTER_BITS).astype(np.uint64)
-        return (wanted.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, shard, _ in _shards(batches):
             codes, words = _words(shard)
-            for size, _, counts, places in _phrases(lang, codes, words, longest, among):
-                phrases = [b" ".join(words[codes[p : p + size]]) for p in places]
-                columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
-                columns += [pa.array([size] * len(phrases), pa.int32()), pa.array(counts, pa.int64())]
+            for size, _, counts, places in _phrases(lang, codes, words, longest, lambda _, hashes, __: _among(hashes, wanted.value)):
+                phrases = pa.array([b" ".join(words[codes[p : p + size]]) for p in places], pa.binary()).cast(pa.string())
+                columns = [pa.repeat(lang, len(phrases)), phrases, pa.repeat(pa.scalar(size, pa.int32()), len(phrases)), pa.array(counts)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
 
     return texts.mapInArrow(count, COUNTED_SCHEMA).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
-    """All phrases of 1 to ``longest`` words with at least ``support`` occurrences in their language.
+    """All phrases of 1 to ``longest`` words (3 or more) with at least ``support`` occurrences in their language.
 
     Returns them (``lang``, ``phrase``, ``size``, ``n``) and the number of words of each language (``lang``, ``words``).
     """
@@ -149,11 +175,9 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> t
     texts = docs.select(lang.alias("lang"), text.alias("text"))
     totals = texts.groupBy(F.col("lang").alias("of")).agg(F.sum(F.octet_length("text")).alias("total"))
     texts = texts.join(broadcast_if_small(cut(totals)), F.col("lang") == F.col("of")).drop("of")
-    mined = cut(mine_shards(texts, support, longest))
-    langs = cut(mined.where("phrase_hash IS NULL").groupBy("lang").agg(F.sum("words").alias("words"), F.sum("gain").alias("slack")))
-    possible = mined.where("phrase_hash IS NOT NULL").groupBy("lang", "phrase_hash").agg(F.sum("gain").alias("gain"))
-    possible = possible.join(broadcast_if_small(langs), "lang").where(F.col("gain") + F.col("slack") >= support)
-    return cut(count_phrases(texts, possible, longest).where(F.col("n") >= support)), langs.select("lang", "words")
+    short, langs = possible_phrases(mine_shards(texts, support, range(1, 3)), support)
+    long, _ = possible_phrases(mine_shards(texts, support, range(3, longest + 1), short), support)
+    return cut(count_phrases(texts, short.unionByName(long), longest).where(F.col("n") >= support)), langs
 
 
 def _part(first: Column, size: Column) -> Column:
