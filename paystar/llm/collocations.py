@@ -30,6 +30,9 @@ from paystar.tables import read_table
 
 #: Bytes of text mined together as one shard; one longer text is a shard by itself.
 SHARD_BYTES = 16_000_000
+#: Occurrences from which on a shard reports a phrase at the latest. More would hardly shorten the
+#: reports, but let many phrases through that turn out to be rare when they are counted.
+LOCAL_SUPPORT = 2
 #: Bits of the filter that carries the candidates to the counting tasks (16 million bytes at any corpus size).
 FILTER_BITS = 1 << 27
 
@@ -118,7 +121,7 @@ def mine_shards(texts: DataFrame, support: int, sizes: range, shorter: DataFrame
     """Phrases of the given sizes that may be frequent (``phrase_hash``), and each language's number of words.
 
     A shard with a share s of its language's text reports phrases from t = ceil(s *
-    ``support``) occurrences on. A phrase that it leaves out has at most t - 1 there, so
+    ``support``) occurrences on, or from LOCAL_SUPPORT if that is less. A phrase that it leaves out has at most t - 1 there, so
     counts reported by some shards plus t - 1 for each other shard are the most that
     a phrase can have. Phrases are built from ``shorter`` ones that may be frequent.
     """
@@ -127,7 +130,7 @@ def mine_shards(texts: DataFrame, support: int, sizes: range, shorter: DataFrame
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, shard, total in _shards(batches):
             codes, words = _words(shard)
-            least = max(1, -(-support * sum(map(len, shard)) // max(1, total)))
+            least = min(LOCAL_SUPPORT, max(1, -(-support * sum(map(len, shard)) // max(1, total))))
 
             def keep(size: int, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
                 return counts >= least if size in sizes else _among(hashes, known.value)
