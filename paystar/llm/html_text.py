@@ -1,8 +1,8 @@
 """Main text of web pages.
 
 A page is read as a stream of parser events and cut into lines, one for each
-block of text. Lines in menus, adverts, forms and the like are set aside. Of the
-rest, each has a ratio of text to tags; the ratios are smoothed with a Gaussian
+block of text. Lines in menus, adverts, forms and the like are set aside, unless
+such an element is wrapped around the whole page. Of the rest, each has a ratio of text to tags; the ratios are smoothed with a Gaussian
 along the page, and a threshold finds lines that are content for sure. The article
 around them, or else the smallest part of the page that holds them all, is then
 kept whole, with its tables, lists and other short lines.
@@ -11,8 +11,10 @@ kept whole, with its tables, lists and other short lines.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,17 @@ INLINE = frozenset(
 )
 
 #: Elements that never hold main text.
-CLUTTER_TAGS = frozenset(
-    "head title script style noscript template nav header footer aside form button select option textarea menu dialog "
-    "iframe object svg canvas audio video".split()
+HIDDEN_TAGS = frozenset(
+    "head title script style noscript template button select option textarea iframe object svg canvas audio video".split()
 )
 
-#: Words in class, id or role that mark menus, adverts, notices, comments and the like.
+#: Elements that may stand in a page's head; any other one ends it.
+HEAD_TAGS = frozenset("title base link meta style script noscript template".split())
+
+#: Elements for menus, page frames and fields.
+CLUTTER_TAGS = frozenset("nav header footer aside menu dialog form".split())
+
+#: Classes, ids and roles that mark menus, adverts, notices, comments and the like.
 CLUTTER_NAMES = frozenset(
     "ad ads adv advert adverts advertisement banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb "
     "breadcrumbs header masthead footer sidebar aside widget related recommended share sharing social comment comments "
@@ -44,6 +51,13 @@ CLUTTER_NAMES = frozenset(
     "login search pagination pager toolbar skip complementary contentinfo".split()
 )
 
+#: Last words with which a clutter name still names clutter (comment-list, ad-slot), and first ones that only tell of it (has-sidebar).
+HOLDERS = frozenset("area bar block box button buttons container content form group inner item items links list panel section slot unit wrap wrapper".split())
+TELLING = frozenset("has have with without no is not".split())
+
+#: Elements that a new one ends if they are still open; every new block ends an open paragraph.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+
 #: Elements that part a page into regions.
 REGIONS = frozenset("article main section div td body ul ol table".split())
 
@@ -51,68 +65,123 @@ REGIONS = frozenset("article main section div td body ul ol table".split())
 SIGMA = 1.0
 THRESHOLD = 0.5
 
-_NAME = re.compile(r"[a-z]+")
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+def _names_clutter(name: str) -> bool:
+    """Whether a class, id or role such as ``sidebar``, ``main-nav`` or ``adSlot`` marks clutter."""
+    words = [w.lower() for w in _NAME.findall(name)]
+    if len(words) < 2:
+        return bool(words) and words[0] in CLUTTER_NAMES
+    return words[0] not in TELLING and (words[-1] in CLUTTER_NAMES or (words[0] in CLUTTER_NAMES and words[-1] in HOLDERS))
+
+
+class _Open(NamedTuple):
+    """An open element: whether its text is hidden, and as clutter only; its region; what stood before it."""
+
+    tag: str
+    hidden: bool
+    never: bool
+    region: int
+    number: int
+    characters: int
+    blocks: int
 
 
 class _Lines(HTMLParser):
     """Collects ``lines`` as (text, tags, region, characters in links) outside clutter.
 
     ``parents`` has the region around each region, ``articles`` the innermost article around it (0: none).
+    Elements are numbered by their start tags; those in ``wrappers`` aren't clutter, whatever their name.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
         self.lines: list[tuple[str, int, int, int]] = []
         self.parents, self.articles = [0], [0]
-        self.open: list[tuple[str, bool, int]] = []
+        self.open = [_Open("", False, False, 0, 0, 0, 0)]
+        self.names: Counter[str] = Counter()
         self.text: list[str] = []
-        self.tags = self.linked = self.links = 0
-
-    def _state(self) -> tuple[bool, int]:
-        return (self.open[-1][1], self.open[-1][2]) if self.open else (False, 0)
+        self.tags = self.linked = self.number = self.characters = self.blocks = self.shown = 0
+        self.clutter: dict[int, int] = {}
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self._state()[1], self.linked))
+            self.lines.append((text, self.tags, self.open[-1].region, self.linked))
         self.text, self.tags, self.linked = [], 0, 0
 
+    def end_elements(self, first: int) -> None:
+        """End the open elements from place ``first`` on; note how much text clutter with paragraphs held."""
+        for element in self.open[first:]:
+            self.names[element.tag] -= 1
+            if element.number and self.blocks > element.blocks:
+                self.clutter[element.number] = self.characters - element.characters
+        del self.open[first:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
             self.end_line()
+            if self.names["head"] and tag not in HEAD_TAGS:
+                self.end_elements(next(i for i, element in enumerate(self.open) if element.tag == "head"))
+            while self.open[-1].tag == "p" or self.open[-1].tag in ENDED_BY.get(tag, ()):
+                self.end_elements(len(self.open) - 1)
         self.tags += 1
+        self.number += 1
         if tag in VOID:
             return
-        clutter, region = self._state()
-        if not clutter:
-            names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower())}
-            hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-            clutter = tag in CLUTTER_TAGS or hidden or (tag not in ("html", "body", "article", "main") and bool(names & CLUTTER_NAMES))
+        around, number, region = self.open[-1], 0, self.open[-1].region
+        never = around.never or tag in HIDDEN_TAGS
+        if not never and tag not in ("html", "body", "article", "main"):
+            marks = (k in ("hidden", "aria-hidden") and v != "false" or k in ("class", "id", "role") and any(map(_names_clutter, (v or "").split())) for k, v in attrs)
+            number = self.number if tag in CLUTTER_TAGS or any(marks) else 0
+        hidden = around.hidden or never or (number > 0 and number not in self.wrappers)
         if tag in REGIONS:
             self.parents.append(region)
             region = len(self.parents) - 1
             self.articles.append(region if tag in ("article", "main") else self.articles[self.parents[region]])
-        self.links += tag == "a"
-        self.open.append((tag, clutter, region))
+        self.names[tag] += 1
+        self.open.append(_Open(tag, hidden, never, region, number, self.characters, self.blocks))
+        self.blocks += tag in ("p", "article", "main", "h1")
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.links -= sum(x[0] == "a" for x in self.open[i:])
-                del self.open[i:]
+        if not self.names[tag]:
+            return
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == tag:
+                self.end_elements(i)
                 break
-            if self.open[i][0] in REGIONS and tag not in REGIONS and tag not in CLUTTER_TAGS:
+            if self.open[i].tag in REGIONS and tag not in REGIONS | HIDDEN_TAGS | CLUTTER_TAGS:
                 break  # a stray end tag doesn't close the region around it
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
+        size = 0 if self.open[-1].never else len("".join(data.split()))
+        self.characters += size
+        if not self.open[-1].hidden:
+            self.shown += size
             self.text.append(data)
-            self.linked += len("".join(data.split())) if self.links else 0
+            self.linked += size if self.names["a"] > 0 else 0
+
+
+def _lines_of(html: str) -> _Lines:
+    """A page's lines. Clutter that holds most of the text, while hardly any stands elsewhere, is the page's wrapper."""
+    wrappers: frozenset[int] = frozenset()
+    while True:
+        page = _Lines(wrappers)
+        page.feed(html)
+        page.close()
+        page.end_line()
+        page.end_elements(1)
+        large = frozenset(n for n, size in page.clutter.items() if 2 * size > page.characters and 10 * page.shown < size)
+        if wrappers or not large:
+            return page
+        wrappers = large
 
 
 def _kept_regions(page: _Lines, content: set[int]) -> set[int]:
@@ -138,10 +207,7 @@ def _kept_regions(page: _Lines, content: set[int]) -> set[int]:
 
 def main_text(html: str | None) -> str:
     """The main text of a page, one line for each block; '' if there is none."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
+    parser = _lines_of(html or "")
     if not parser.lines:
         return ""
     ratio = np.array([len(text) / (1 + tags) for text, tags, *_ in parser.lines])
