@@ -12,8 +12,9 @@ from paystar.tables import ensure_checkpoint_dir
 #: A word: a stretch of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-#: Rows up to which a table may be sent whole to every executor (at most some tens of MB).
+#: Rows and bytes (as JSON) up to which a table may be sent whole to every executor.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -42,9 +43,14 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Hint a broadcast only if the (already cut) table has few rows; otherwise Spark shuffles it."""
-    count = df.count() if rows is None else rows
-    return F.broadcast(df) if count <= BROADCAST_ROWS else df
+    """Hint a broadcast only if the (already cut) table is small; otherwise Spark shuffles it.
+
+    ``rows`` gives the number of rows where it is known, for tables of plain numbers only.
+    """
+    if rows is not None:
+        return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+    count, size = df.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(df) if count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES else df
 
 
 def running_total(df: DataFrame, group: str, order: str, amount: str, out: str, rows: int) -> DataFrame:

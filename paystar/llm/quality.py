@@ -2,9 +2,8 @@
 
 Menus, notices and other boilerplate are lines that recur across a host's
 documents. Such lines are removed, and a document that has little left without
-them is rejected. Copies of one document don't make its lines boilerplate:
-documents are told apart by a hash of their whole text, whatever its case and white
-space. Texts that differ in a word are different documents.
+them is rejected. Copies and near copies of one document don't make its lines
+boilerplate: a line counts once for each class of near duplicates.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paystar.llm.common import WORD_PATTERN, broadcast_if_small, cut, row_key
+from paystar.llm.near_duplicates import duplicate_classes
 from paystar.llm.shingles import small_batches
 from paystar.tables import read_table
 
@@ -97,6 +97,19 @@ def _profiles(kept: list[str], schema: pa.Schema):
     return profile
 
 
+def _on_different_documents(hits: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Those ``hits`` of common lines whose line is also common if near copies count as one document."""
+    touched = cut(hits.select("_row").distinct()).withColumnRenamed("_row", "_hit")
+    texts = keyed.join(broadcast_if_small(touched), F.col("_row") == F.col("_hit"), "left_semi").select("doc_id", "text")
+    members, classes = duplicate_classes(texts)
+    members = members.join(broadcast_if_small(classes), "set_id", "left").select(
+        F.col("_row").alias("_member"), F.coalesce("class", "set_id").alias("class"))
+    lines = hits.join(members.distinct(), F.col("_row") == F.col("_member")).select("_host", "line", "documents", "class").distinct()
+    enough = (F.col("n") > LINE_DOCUMENTS) & (F.col("n") > LINE_SHARE * F.col("documents"))
+    common = lines.groupBy("_host", "line", "documents").agg(F.count("*").alias("n")).where(enough).select("_host", "line")
+    return hits.join(broadcast_if_small(cut(common)), ["_host", "line"])
+
+
 def judge(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Judge ``docs`` (``doc_id``, ``text``, ``host``).
 
@@ -116,8 +129,10 @@ def judge(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     spread = exploded.select("_host", "line", "document").distinct().groupBy("_host", "line").agg(F.count("*").alias("n"))
     sizes = rows.select(F.col("_host").alias("_of"), "document").distinct().groupBy("_of").agg(F.count("*").alias("documents"))
     common = spread.where(F.col("n") > LINE_DOCUMENTS).join(sizes, F.col("_host") == F.col("_of"))
-    common = cut(common.where(F.col("n") > LINE_SHARE * F.col("documents")).select("_host", "line"))
+    common = cut(common.where(F.col("n") > LINE_SHARE * F.col("documents")).select("_host", "line", "documents"))
     hits = exploded.join(broadcast_if_small(common), ["_host", "line"])
+    if common.head(1):
+        hits = _on_different_documents(hits, keyed)
     removed = hits.groupBy(F.col("_at").alias("_hit")).agg(F.sum("words").alias("removed"))
 
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
