@@ -79,7 +79,10 @@ def user_behavior_segments(payments: DataFrame, k: int = 4, seed: int = 7, max_i
     """
     spark = payments.sparkSession
     ensure_checkpoint_dir(spark)
-    points = standardized(user_features(payments).checkpoint()).checkpoint()
+    features = user_features(payments).checkpoint()
+    if len(features.select(*SEGMENT_FEATURES).distinct().take(k)) < k:
+        raise ValueError(f"{k} segments need at least {k} paying users who differ in their payments")
+    points = standardized(features).checkpoint()
     dims = len(SEGMENT_FEATURES)
     cols = [f"z{i}" for i in range(dims)]
     vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(points)

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.operators import approx, cards, companies, corrections, integrity, kpis, models, products, sales, users
+from paystar.operators import (
+    approx, cards, companies, corrections, integrity, investigations, kpis, models, products, sales, sequences, users,
+)
 from paystar.operators import star_measures as measures
 from paystar.plans import jobs
 from paystar.plans.views import publish_view
@@ -399,6 +401,33 @@ def parse_dump_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sql_dumps.parse_dump_transactions(*_t(spark, base_dir, "feed_lines"))
 
 
+# ------------------------------------------------- sequences, investigations
+
+
+def impossible_travel_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.impossible_travel_payments(*_t(spark, base_dir, "payments"))
+
+
+def next_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.next_purchases(*_t(spark, base_dir, "payments", "products"))
+
+
+def payments_by_iban_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.payments_by_iban_period(*_t(spark, base_dir, "payments", "cards", "card_fixes"))
+
+
+def card_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.card_lifetimes(*_t(spark, base_dir, "payments"))
+
+
+def duplicate_cardholders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return investigations.duplicate_cardholders(*_t(spark, base_dir, "cardholders"))
+
+
+def merchant_decline_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return investigations.merchant_decline_shifts(*_t(spark, base_dir, "payments", "companies"))
+
+
 # --------------------------------------------------------------------- models
 
 
