@@ -6,7 +6,7 @@ new version of the table, written to a new location by the caller.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +42,14 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.filter(~F.coalesce(condition, F.lit(False)))
 
 
-def change_column_type(df: DataFrame, column: str, dtype: DataType | str) -> DataFrame:
-    """Retype one column with a cast."""
+def change_column_type(
+    df: DataFrame, column: str, dtype: DataType | str, convert: Callable[[str], Column] | None = None
+) -> DataFrame:
+    """Retype one column; ``convert`` reads old values that a cast can't. Values that don't fit become NULL."""
     if column not in df.columns:
         raise ValueError(f"no column {column!r}")
-    return df.withColumn(column, F.col(column).cast(dtype))
+    value = convert(column) if convert else F.col(column)
+    return df.withColumn(column, value.try_cast(dtype))
 
 
 def drop_columns(df: DataFrame, *columns: str) -> DataFrame:
@@ -190,4 +193,4 @@ FROM cleared
 def corrected_cards(cards: DataFrame, card_fixes: DataFrame) -> DataFrame:
     """Typed expiry dates, IBAN fixes applied, card numbers removed."""
     fixed = apply_card_iban_fixes(cards, card_fixes)
-    return masked_cards(fixed.withColumn("expiring_date", expiry_date("expiring_date")))
+    return masked_cards(change_column_type(fixed, "expiring_date", "date", expiry_date))

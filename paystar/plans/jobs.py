@@ -222,9 +222,13 @@ def schema_migration_job(spark: SparkSession, input_dir: str, output_dir: str) -
     return after.join(before, "table_name", "left").select("table_name", "n_rows", stubs.alias("n_stubs"))
 
 
-def delivered_payments_append_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def delivered_payments_append_job(
+    spark: SparkSession, input_dir: str, output_dir: str, received_at: dt.datetime | None = None
+) -> DataFrame:
     """Add the payments of delivered files and dumps to the star, with the parents it lacks.
 
+    ``received_at`` is when the delivery arrived (by default now); the added payments carry it.
+
     Writes the extended ``payments``, ``cards``, ``companies`` and ``cardholders``
     and the refused payments: those without an id, with a known one, or with one
     that an earlier line has. Returns table and key of every added row.
@@ -236,10 +240,11 @@ def delivered_payments_append_job(spark: SparkSession, input_dir: str, output_di
     places = feed.select("file_name", "line_no", "line_id").distinct()
     first = Window.partitionBy("transaction_id").orderBy("line_id")
     known = star["payments"].select("transaction_id", F.lit(True).alias("_known")).distinct()
-    arrived = (
-        lines.withColumnRenamed("company_id", "business_id").join(places, ["file_name", "line_no"])
-        .withColumn("_nth", F.row_number().over(first)).join(known, "transaction_id", "left")
-    )
+    placed = lines.withColumnRenamed("company_id", "business_id").join(places, ["file_name", "line_no"])
+    placed = placed.withColumn("received_at", F.lit(received_at or dt.datetime.now(dt.UTC).replace(tzinfo=None)).cast("timestamp_ntz"))
+    named = placed.filter(F.col("transaction_id").isNotNull()).withColumn("_nth", F.row_number().over(first))
+    nameless = placed.filter(F.col("transaction_id").isNull())
+    arrived = named.unionByName(nameless, allowMissingColumns=True).join(known, "transaction_id", "left")
     reason = (
         F.when(F.col("transaction_id").isNull(), "no_id").when(F.col("_known"), "known_id").when(F.col("_nth") > 1, "repeated_id")
     )

@@ -5,7 +5,8 @@ quote is one quote), skips each file's header and reads LF or CRLF lines.
 Columns are bound by position as text; a line with the wrong number of
 fields lands in the corrupt-record column and is rejected. Typed tables
 then apply the same value checks as the line-based loaders in
-:mod:`paystar.sources.feed_files`, so both routes accept the same lines.
+:mod:`paystar.sources.feed_files`. A field that is empty or ``\\N``, as database
+exports write it, is NULL.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def read_delimited(
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
-    fields = F.transform(F.array(*[F.col(c) for c in columns]), lambda v: F.when(v != "", v))
+    fields = F.transform(F.array(*[F.col(c) for c in columns]), lambda v: F.when(~v.isin("", "\\N"), v))
     # Spark parses a CSV row only for queries that read a data column, so the
     # malformed-line test also reads the joined fields (always true).
     parsed_row = F.length(F.concat_ws(sep, *[F.col(c) for c in columns])) >= 0
@@ -50,7 +51,7 @@ def read_delimited(
 
 
 def load_csv(spark: SparkSession, paths, columns: Sequence[str], sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Text tables (users, companies, cards): every field kept as written, empty as NULL."""
+    """Text tables (users, companies, cards): every field kept as written, empty ones and ``\\N`` as NULL."""
     parsed = read_delimited(spark, paths, columns, sep)
     return ff.result_tables(parsed, [ff.field(i).alias(c) for i, c in enumerate(columns)])
 

@@ -24,7 +24,7 @@ from paystar.functions.columns import (
 )
 
 DUMP_FILES = r"\.sql\z"
-_STATEMENT = r"^\s*INSERT\s+INTO\s+(\w+)\s*\(([^)]*)\)\s*VALUES\s*\((.*)\)\s*;?\s*\z"
+_STATEMENT = r"(?s)^\s*INSERT\s+INTO\s+(\w+)\s*\(([^)]*)\)\s*VALUES\s*\((.*)\)\s*;?\s*\z"
 
 # Each dump table: its quote character and output columns, named from the
 # statement's column list (source name -> output name).

@@ -174,7 +174,9 @@ class _BatchMerger:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staging = f"{self.target}/_staging/batch={batch_id}"
+        # A new checkpoint starts a new query id and numbers its batches from 0 again.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        staging = f"{self.target}/_staging/{query_id}/batch={batch_id}"
         made_here = not _exists(spark, staging)
         if not _exists(spark, f"{staging}/merged/_SUCCESS"):
             if batch.isEmpty():
