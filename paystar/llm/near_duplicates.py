@@ -113,9 +113,9 @@ def _stars(linked: np.ndarray) -> np.ndarray:
     return label
 
 
-def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidate_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Estimate similarities within each bucket and link every set to the first of its component."""
-    least = math.ceil((SIMILARITY - MARGIN) * HASHES)
+    least = math.ceil(similarity * HASHES)
     for batch in batches:
         a, b = [], []
         for members in batch["members"]:
@@ -133,10 +133,10 @@ def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
-    """Groups (``node``, ``label``) of sets that may be similar, by the repeated chosen-path join.
+def candidate_groups(sets: DataFrame, similarity: float = SIMILARITY - MARGIN) -> DataFrame:
+    """Groups (``node``, ``label``) of sets that seem to be similar, by the repeated chosen-path join.
 
-    ``sets``: cut rows of distinct ``set_id`` with their ``signature``.
+    ``sets``: cut rows of distinct ``set_id`` with their ``signature``, by which ``similarity`` is estimated.
     """
     frontier = sets.withColumn("path", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_for(TARGET_RECALL)).cast("long"))))
     leaves = []
@@ -156,7 +156,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
         buckets.join(sets, "set_id").groupBy("_pair")
         .agg(F.collect_list(F.struct("set_id", "signature")).alias("members")).select("members")
     )
-    return connected_components(buckets.mapInArrow(_candidate_links, "a long, b long"))
+    return connected_components(buckets.mapInArrow(lambda batches: _candidate_links(batches, similarity), "a long, b long"))
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,6 +204,24 @@ def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _signed_sets(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with the signatures of their shingles, and each distinct set of shingles."""
+    kind = keyed.schema["doc_id"].dataType.simpleString()
+    rows = cut(keyed.mapInArrow(_signatures, f"doc_id {kind}, _row long, set_id long, signature array<int>"))
+    return rows, cut(rows.groupBy("set_id").agg(F.first("signature").alias("signature"), F.count("*").alias("copies"), F.min("_row").alias("sample")))
+
+
+def alike_documents(keyed: DataFrame) -> DataFrame:
+    """``_row`` and ``class`` of documents (``doc_id``, ``_row``, ``text``), by estimated similarity only.
+
+    That tells large groups of near copies, whose members are linked in many ways,
+    from different documents, and needs no text twice. A single pair may be missed.
+    """
+    rows, sets = _signed_sets(keyed)
+    groups = candidate_groups(sets.select("set_id", "signature"), SIMILARITY - 1 / HASHES)
+    return rows.join(groups, F.col("set_id") == F.col("node"), "left").select("_row", F.coalesce("label", "set_id").alias("class"))
+
+
 def duplicate_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Near-duplicate classes of ``docs`` (``doc_id``, ``text``).
 
@@ -213,8 +231,7 @@ def duplicate_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     equal sets, such as all texts without words, are copies.
     """
     keyed = docs.select("doc_id", row_key(docs["doc_id"], docs["text"]).alias("_row"), "text")
-    rows = cut(keyed.mapInArrow(_signatures, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, _row long, set_id long, signature array<int>"))
-    sets = cut(rows.groupBy("set_id").agg(F.first("signature").alias("signature"), F.count("*").alias("copies"), F.min("_row").alias("sample")))
+    rows, sets = _signed_sets(keyed)
     groups = cut(candidate_groups(sets.select("set_id", "signature")))
 
     # One text of each candidate set is read again for the exact comparison.

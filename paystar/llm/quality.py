@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paystar.llm.common import WORD_PATTERN, broadcast_if_small, cut, row_key
-from paystar.llm.near_duplicates import duplicate_classes
+from paystar.llm.near_duplicates import alike_documents
 from paystar.llm.shingles import small_batches
 from paystar.tables import read_table
 
@@ -100,10 +100,8 @@ def _profiles(kept: list[str], schema: pa.Schema):
 def _on_different_documents(hits: DataFrame, keyed: DataFrame) -> DataFrame:
     """Those ``hits`` of common lines whose line is also common if near copies count as one document."""
     touched = cut(hits.select("_row").distinct()).withColumnRenamed("_row", "_hit")
-    texts = keyed.join(broadcast_if_small(touched), F.col("_row") == F.col("_hit"), "left_semi").select("doc_id", "text")
-    members, classes = duplicate_classes(texts)
-    members = members.join(broadcast_if_small(classes), "set_id", "left").select(
-        F.col("_row").alias("_member"), F.coalesce("class", "set_id").alias("class"))
+    texts = keyed.join(broadcast_if_small(touched), F.col("_row") == F.col("_hit"), "left_semi")
+    members = alike_documents(texts.select("doc_id", "_row", "text")).withColumnRenamed("_row", "_member")
     lines = hits.join(members.distinct(), F.col("_row") == F.col("_member")).select("_host", "line", "documents", "class").distinct()
     enough = (F.col("n") > LINE_DOCUMENTS) & (F.col("n") > LINE_SHARE * F.col("documents"))
     common = lines.groupBy("_host", "line", "documents").agg(F.count("*").alias("n")).where(enough).select("_host", "line")
