@@ -1,17 +1,16 @@
 """Scoring documents with a small causal self-attention language model.
 
-The model reads subword ids. From the last tokens of its window it attends to
-earlier ones, mixes what each says about the next token's class, and classes
-give token probabilities. It starts on a few texts; then all tasks train on their share
-of the whole corpus and their parameters are averaged. Documents are scored in overlapping windows, each token
-once. A word's probability is that of its subwords, averaged with its share among
-all training words, which is counted over the whole corpus.
+The model reads words by the ids of their first and last subwords. Before each
+word it attends to the words before it, to the text so far as a whole, and to the
+corpus. An earlier word stands for its own repetition, the text for its words'
+shares, and the corpus for its words' counts; the attention weights mix them
+into the probability of the next word. All tasks train on their part of the whole corpus, and
+their parameters are averaged. Texts are scored in overlapping windows, each word once.
 """
 
 from __future__ import annotations
 
 import base64
-import copy
 import os
 import pickle
 import re
@@ -29,34 +28,21 @@ from paystar.llm.common import WORD_PATTERN, cut, id_remainder
 from paystar.llm.shingles import small_batches
 from paystar.tables import read_table
 
-#: Window of the model and how much of it is context for the tokens that it scores.
-WINDOW = 32
+#: Window of the model in words, and how much of it is context only.
+WINDOW = 48
 CONTEXT = 16
 
-#: Subwords with parameters of their own, latent classes, and width of queries and keys.
+#: Subwords with parameters of their own (the most frequent ones), and width of queries and keys.
 SUBWORDS = 4096
-CLASSES = 32
 WIDTH = 8
 
-#: Documents that the attention model starts on, at most (about); steps and windows in a step. The start settles
-#: what each class stands for, so that parameters trained apart can be averaged.
-START_DOCUMENTS = 2_000
-STEPS = 500
-BATCH = 256
-
-#: Learning rates of the rounds that follow, and windows in a step. Each round trains on its share of every text's
+#: Learning rates of the rounds of training, and windows in a step. Each round uses its share of every text's
 #: windows, then averages the tasks' parameters; together the rounds use every window once.
-RATES = (0.02, 0.01, 0.005)
-ROUND_BATCH = 1024
+RATES = (0.03,)
+STEP_WINDOWS = 256
 
 #: Windows that are computed together; few enough for a processor's cache.
-AT_ONCE = 128
-
-#: Mixtures of a word's share in the corpus, its share among the earlier words of its text, and the attention
-#: model. A text's probability is the mean of what it has under each.
-MIXTURES = (
-    (0.985, 0.005, 0.01), (0.93, 0.03, 0.04), (0.85, 0.05, 0.1), (0.7, 0.1, 0.2), (0.65, 0.3, 0.05), (0.3, 0.2, 0.5), (0.04, 0.92, 0.04),
-)
+AT_ONCE = 64
 
 #: Most words whose counts are sent to every task, the frequent ones; all others are looked up by a join.
 FREQUENT_WORDS = 200_000
@@ -65,7 +51,6 @@ FREQUENT_WORDS = 200_000
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 _WORD = re.compile(WORD_PATTERN.encode())
-_AT, _LAST = np.arange(WINDOW - CONTEXT), np.arange(CONTEXT - 1, WINDOW - 1)  # scored places and the token before each
 _END = -1  # stands for the hash of the end token
 
 
@@ -91,20 +76,6 @@ def _encoding(vocabulary: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("words", pat_str=r" [^ ]+", mergeable_ranks=ranks, special_tokens={}), begins
 
 
-def subword_stream(distinct: np.ndarray, codes: np.ndarray, lengths: np.ndarray, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of all texts, each text closed by an end id, and the number of ids in each text."""
-    encoding, begins = _encoding(vocabulary)
-    end = len(begins) - 1
-    ids = np.array(encoding.encode_ordinary(" " + " ".join(distinct)) if len(distinct) else [], np.int64)
-    starts = np.r_[np.flatnonzero(begins[ids]), len(ids)]
-    ids, starts = np.r_[ids, end], np.r_[starts, len(ids) + 1]
-    closed = np.insert(codes, np.cumsum(lengths), len(distinct))  # the end id counts as one more word
-    sizes = np.diff(starts)[closed]
-    first = np.cumsum(sizes) - sizes
-    stream = ids[np.arange(sizes.sum()) - np.repeat(first - starts[closed], sizes)]
-    return stream, np.add.reduceat(sizes, np.r_[0, np.cumsum(lengths + 1)[:-1]])
-
-
 def windows_of(stream: np.ndarray, lengths: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping windows over each text, and the place of every id among the scored half of them."""
     step = WINDOW - CONTEXT
@@ -118,11 +89,6 @@ def windows_of(stream: np.ndarray, lengths: np.ndarray, pad: int) -> tuple[np.nd
     return padded[start[:, None] + np.arange(WINDOW)], np.repeat((np.cumsum(rows) - rows) * step, lengths) + inner
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
-
-
 def share_before(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each word its share among the words before it in the same text (0 for the first)."""
     text = np.repeat(np.arange(len(lengths)), lengths)
@@ -134,199 +100,169 @@ def share_before(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return times / np.maximum(1, np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths))
 
 
-def _add_rows(keys: np.ndarray, *pairs: tuple[np.ndarray, np.ndarray]) -> None:
-    """For each pair (table, rows), add every row to the table's row that its key names."""
-    flat = keys.ravel().astype(np.int16)
-    order = np.argsort(flat, kind="stable")
-    flat = flat[order]
-    starts = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
-    for table, rows in pairs:
-        table[flat[starts]] += np.add.reduceat(rows.reshape(-1, rows.shape[-1])[order], starts)
+def subword_ends(distinct: np.ndarray, vocabulary: bytes) -> np.ndarray:
+    """Ids of the first and the last subword of each word, then of the end token and of padding."""
+    encoding, begins = _encoding(vocabulary)
+    ids = np.array(encoding.encode_ordinary(" " + " ".join(distinct)) if len(distinct) else [], np.int64)
+    first = np.flatnonzero(begins[ids])
+    last = np.r_[first[1:], len(ids)] - 1 if len(first) else first
+    other = np.full((2, 2), SUBWORDS - 1)
+    return np.vstack([np.minimum(np.stack([ids[first], ids[last]], axis=1), SUBWORDS - 2), other])
+
+
+class Texts:
+    """The words of several texts in windows, with what the model needs to know of each."""
+
+    def __init__(self, texts: list[str | None], vocabulary: bytes, counts: Counts) -> None:
+        distinct, hashes, codes, lengths = _batch_words(texts)
+        self.hashes, self.lengths = np.r_[hashes, _END], lengths + 1
+        self.codes = np.insert(codes, np.cumsum(lengths), len(distinct))  # the end token closes each text
+        self.count, self.known = counts.of(self.hashes)
+        self.share = np.r_[(self.count + 0.5) / counts.total, 0].astype(np.float32)
+        self.ends = subword_ends(distinct, vocabulary)
+        self.windows, self.place = windows_of(self.codes, self.lengths, len(distinct) + 1)
+        self.before, self.used = np.zeros((2, len(self.windows), WINDOW - CONTEXT), np.float32)
+        self.before.ravel()[self.place] = share_before(self.codes, self.lengths)
+        self.used.ravel()[self.place] = 1
+
+
+class Counts:
+    """Corpus counts of the frequent words, by hash, and what all words' counts add up to with 0.5 more for each."""
+
+    def __init__(self, words: np.ndarray, times: np.ndarray, total: float) -> None:
+        order = np.argsort(words)
+        self.words, self.times, self.total = words[order], times[order], total
+
+    def of(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each word, and whether it is known here (0 and False for all others)."""
+        if not len(self.words):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        known = self.words[at] == hashes
+        return np.where(known, self.times[at], 0), known
 
 
 class AttentionModel:
-    """One masked attention layer whose values are distributions over classes of the next token."""
-
-    def __init__(self, counts: np.ndarray, begins: np.ndarray) -> None:
-        size, counts = len(counts), counts + 0.5
-        own = np.sort(np.argsort(-counts, kind="stable")[: SUBWORDS - 1])
-        self.token = np.full(size + 1, SUBWORDS - 1, np.int32)  # the last token is any rare id, or padding
-        self.token[own] = np.arange(len(own))
-        self.within = np.ones(size, np.float32)  # share of an id in its token
-        rare = self.token[:size] == SUBWORDS - 1
-        self.within[rare] = counts[rare] / counts[rare].sum()
-        share = np.bincount(self.token[:size], counts, SUBWORDS) + 1e-3
-        random = np.random.default_rng(5)
-        noise = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
+    """One masked attention layer over the corpus, the text so far, and the words before."""
+
+    def __init__(self) -> None:
+        noise = np.random.default_rng(5).normal(0, 0.1, (2, 2, SUBWORDS, WIDTH))
         self.p = {
-            "last": noise(SUBWORDS, CLASSES), "earlier": noise(SUBWORDS, CLASSES), "query": noise(SUBWORDS, WIDTH), "key": noise(SUBWORDS, WIDTH),
-            "emit": noise(CLASSES, SUBWORDS) + np.log(share / share.sum()).astype(np.float32),
-            "lag": np.where(np.arange(WINDOW) == 1, 2, -np.arange(WINDOW) / 8).astype(np.float32),
+            "query": noise[0], "key": noise[1], "slots": np.zeros((2, WIDTH)), "slot_bias": np.array([5.0, 2.0]),
+            "lag": np.zeros(WINDOW), "repeat": np.ones(1),
         }
-        begin = np.bincount(self.token[:size], counts * begins, SUBWORDS) / np.maximum(share, 1e-9)
-        self.begin = np.minimum(begin, 1).astype(np.float32)  # chance that a token begins a word
-        self.finish()
+        self.p = {k: a.astype(np.float32) for k, a in self.p.items()}
         at, keys = np.arange(CONTEXT, WINDOW)[:, None], np.arange(WINDOW - 1)[None, :]
         self.distance = np.maximum(at - keys, 0)
 
-    def finish(self) -> None:
-        """Turn parameters into the distributions that scoring looks up."""
-        self.last, self.earlier, self.emit = (_softmax(self.p[k]) for k in ("last", "earlier", "emit"))
-
-    def forward(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Attention, its part for the last token and for earlier ones, and class mixture for the scored half of windows of tokens."""
-        before, keys = x[:, CONTEXT - 1 : -1], x[:, :-1]
-        attention = self.p["query"][before] @ self.p["key"][keys].transpose(0, 2, 1)
-        attention += np.where(self.distance > 0, self.p["lag"][self.distance], np.float32(-1e9))
-        attention -= attention.max(axis=-1, keepdims=True)
-        np.exp(attention, out=attention)
+    def forward(self, x: np.ndarray, ends: np.ndarray, share: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the scored part of windows ``x``: attention, what each attended place gives the actual word, and inner values."""
+        pad, last, keys = len(ends) - 1, x[:, CONTEXT - 1 : -1], x[:, :-1]
+        query, key = (self.p[n][0][ends[c, 0]] + self.p[n][1][ends[c, 1]] for n, c in (("query", last), ("key", keys)))
+        again = np.zeros((*last.shape, keys.shape[1]), bool)  # the word before this place is the one before the key
+        again[:, :, 1:] = x[:, None, : keys.shape[1] - 1] == last[:, :, None]
+        logits = np.empty((*last.shape, 2 + keys.shape[1]), np.float32)
+        logits[..., :2] = query @ self.p["slots"].T + self.p["slot_bias"]
+        logits[..., 1][last == pad] = -1e9  # no text so far
+        np.matmul(query, key.transpose(0, 2, 1), out=logits[..., 2:])
+        logits[..., 2:] += self.p["lag"][self.distance] + self.p["repeat"] * again
+        logits[..., 2:][(self.distance == 0) | (keys == pad)[:, None, :]] = -1e9
+        logits -= logits.max(axis=-1, keepdims=True)
+        attention = np.exp(logits, out=logits)
         attention /= attention.sum(axis=-1, keepdims=True)
-        near, far = attention[:, _AT, _LAST][..., None], attention.copy()
-        far[:, _AT, _LAST] = 0
-        mix = far @ self.earlier[keys]
-        mix += near * self.last[before]
-        return attention, near, far, mix
-
-    def gradient(self, w: np.ndarray, mask: np.ndarray) -> dict[str, np.ndarray]:
-        """How the loss on windows ``w`` changes with the parameters; ``mask`` marks the scored places that hold text."""
-        grad = {k: np.zeros_like(a) for k, a in self.p.items()}
-        by_token, emit = np.zeros((SUBWORDS, CLASSES), np.float32), np.ascontiguousarray(self.emit.T)
-        weight = -mask / max(1, mask.sum())
-        for a in range(0, len(w), AT_ONCE):
-            x = w[a : a + AT_ONCE]
-            attention, near, far, mix = self.forward(x)
-            before, keys, target = x[:, CONTEXT - 1 : -1], x[:, :-1], x[:, CONTEXT:]
-            to_mix = emit[target]
-            chance = np.einsum("btz,btz->bt", mix, to_mix)
-            pull = (weight[a : a + AT_ONCE] / np.maximum(chance, 1e-9)).astype(np.float32)[..., None]
-            to_mix *= pull
-            mix *= pull
-            to_logits = to_mix @ self.earlier[keys].transpose(0, 2, 1)
-            to_logits[:, _AT, _LAST] = np.einsum("btz,btz->bt", to_mix, self.last[before])
-            to_logits -= np.einsum("btk,btk->bt", attention, to_logits)[..., None]
-            to_logits *= attention
-            _add_rows(target, (by_token, mix))
-            _add_rows(keys, (grad["earlier"], far.transpose(0, 2, 1) @ to_mix), (grad["key"], to_logits.transpose(0, 2, 1) @ self.p["query"][before]))
-            _add_rows(before, (grad["last"], near * to_mix), (grad["query"], to_logits @ self.p["key"][keys]))
-            grad["lag"] += np.bincount(self.distance.ravel(), to_logits.sum(0).ravel(), WINDOW).astype(np.float32)
-        for name, table, g in (("last", self.last, grad["last"]), ("earlier", self.earlier, grad["earlier"]), ("emit", self.emit, by_token.T)):
-            grad[name] = table * (g - (table * g).sum(-1, keepdims=True))
-        return grad
-
-    def train(self, x: np.ndarray, used: np.ndarray) -> None:
-        """Adam on random windows of ``x``; ``used`` marks the scored places that hold text."""
-        random = np.random.default_rng(6)
-        m, v = ({k: np.zeros_like(a) for k, a in self.p.items()} for _ in range(2))
-        for step in range(1, STEPS + 1):
-            rows = random.integers(0, len(x), BATCH)
-            for k, g in self.gradient(x[rows], used[rows]).items():
-                m[k] += 0.1 * (g - m[k])
-                v[k] += 0.01 * (g * g - v[k])
-                self.p[k] -= 0.05 * (1.02 - step / STEPS) * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.99**step)) + 1e-8)
-            self.finish()
-
-    def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows of tokens over texts that end ids close, and which of their scored places hold text."""
-        lengths = np.diff(np.r_[-1, np.flatnonzero(ids == len(self.token) - 2)])
-        windows, place = windows_of(ids, lengths, len(self.token) - 1)
-        used = np.zeros((len(windows), WINDOW - CONTEXT), np.float32)
-        used.ravel()[place] = 1
-        return self.token[windows], used
-
-    def follow(self, texts: Iterator[np.ndarray], round_: int) -> float:
-        """Train on this round's share of the windows over ``texts`` (ids); returns how many ids were predicted."""
+        target = x[:, CONTEXT:]
+        value = np.empty_like(attention)
+        value[..., 0], value[..., 1], value[..., 2:] = share[target], before, keys[:, None, :] == target[:, :, None]
+        return attention, value, query, key, again
+
+    def gradient(self, texts: Texts, rows: np.ndarray) -> dict[str, np.ndarray]:
+        """How the mean loss on the windows ``rows`` changes with the parameters."""
+        grad = {k: np.zeros(a.shape) for k, a in self.p.items()}
+        for a in range(0, len(rows), AT_ONCE):
+            some = rows[a : a + AT_ONCE]
+            x = texts.windows[some]
+            attention, value, query, key, again = self.forward(x, texts.ends, texts.share, texts.before[some])
+            chance = np.einsum("nts,nts->nt", attention, value) + 1e-30
+            pull = attention * (1 - value / chance[..., None]) * texts.used[some][..., None]
+            slots, words = pull[..., :2], pull[..., 2:]
+            grad["slots"] += np.einsum("nts,ntw->sw", slots, query)
+            grad["slot_bias"] += slots.sum((0, 1))
+            grad["lag"] += np.bincount(self.distance.ravel(), words.sum(0).ravel(), WINDOW)
+            grad["repeat"] += words[again].sum()
+            sides = ("query", x[:, CONTEXT - 1 : -1], words @ key + slots @ self.p["slots"]), ("key", x[:, :-1], words.transpose(0, 2, 1) @ query)
+            for name, codes, rate in sides:
+                for side in range(2):
+                    ids = texts.ends[codes, side].ravel()
+                    for w in range(WIDTH):
+                        grad[name][side, :, w] += np.bincount(ids, rate[..., w].ravel(), SUBWORDS)
+        return {k: g / max(1, texts.used[rows].sum()) for k, g in grad.items()}
+
+    def train(self, parts: Iterator[Texts], round_: int) -> float:
+        """Adam over this round's share of the windows; returns how many words were predicted."""
         random = np.random.default_rng(7)
-        m, v = ({k: np.zeros_like(a) for k, a in self.p.items()} for _ in range(2))
+        m, v = ({k: np.zeros(a.shape) for k, a in self.p.items()} for _ in range(2))
         step, seen = 0, 0.0
-        for ids in texts:
-            x, used = (a[round_ :: len(RATES)] for a in self.windows(ids))
-            for rows in np.array_split(random.permutation(len(x)), -(-len(x) // ROUND_BATCH) or 1):
-                if not len(rows):
+        for texts in parts:
+            rows = random.permutation(np.arange(round_, len(texts.windows), len(RATES)))
+            for some in np.array_split(rows, -(-len(rows) // STEP_WINDOWS) or 1):
+                if not len(some):
                     continue
-                step, seen = step + 1, seen + float(used[rows].sum())
-                for k, g in self.gradient(x[rows], used[rows]).items():
+                step, seen = step + 1, seen + float(texts.used[some].sum())
+                for k, g in self.gradient(texts, some).items():
                     m[k] += 0.1 * (g - m[k])
-                    np.maximum(0.99 * v[k], np.abs(g), out=v[k])
-                    self.p[k] -= RATES[round_] / (1 - 0.9**step) * m[k] / (v[k] + 1e-8)
-                self.finish()
+                    v[k] += 0.01 * (g * g - v[k])
+                    change = (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.99**step)) + 1e-6)
+                    self.p[k] -= (RATES[round_] * change).astype(np.float32)
         return seen
 
-    def score(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each id its log probability, and that of any word beginning at its place."""
-        windows, place = windows_of(ids, lengths, len(self.token) - 1)
-        x = self.token[windows]
-        chance, begin = np.empty((2, len(x), WINDOW - CONTEXT), np.float32)
-        starts, emit = self.emit @ self.begin, np.ascontiguousarray(self.emit.T)
-        for a in range(0, len(x), AT_ONCE):
-            mix = self.forward(x[a : a + AT_ONCE])[-1]
-            chance[a : a + AT_ONCE] = np.einsum("btz,btz->bt", mix, emit[x[a : a + AT_ONCE, CONTEXT:]])
-            begin[a : a + AT_ONCE] = mix @ starts
-        return np.log(chance.ravel()[place] * self.within[ids] + 1e-30), np.log(np.minimum(begin.ravel()[place], 1) + 1e-30)
+    def score(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """For each word the attention to the corpus, and the probability that comes from all else."""
+        corpus, other = np.empty((2, *texts.used.shape))
+        for a in range(0, len(texts.windows), AT_ONCE):
+            some = slice(a, a + AT_ONCE)
+            attention, value, *_ = self.forward(texts.windows[some], texts.ends, texts.share, texts.before[some])
+            corpus[some] = attention[..., 0]
+            other[some] = np.einsum("nts,nts->nt", attention[..., 1:], value[..., 1:])
+        return corpus.ravel()[texts.place], other.ravel()[texts.place]
 
 
-def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Blocks of texts (``text``) as subword ids, each text closed by an end id, with their words' hashes and counts."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` (a hash) and its number ``n`` in all texts; each text's end counts as a word."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            distinct, hashes, codes, lengths = _batch_words(batch["text"].to_pylist())
-            ids, _ = subword_stream(distinct, codes, lengths, vocabulary)
-            counts = np.bincount(codes, minlength=len(hashes))
-            columns = ids.astype(np.int32), np.r_[hashes, _END], np.r_[counts, len(lengths)].astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(np.array([0, len(c)], np.int32), pa.array(c)) for c in columns], names=["ids", "word", "n"])
-
-    return docs.select("text").mapInArrow(encode, "ids array<int>, word array<long>, n array<long>")
-
+            _, hashes, codes, lengths = _batch_words(batch["text"].to_pylist())
+            times = np.r_[np.bincount(codes, minlength=len(hashes)), len(lengths)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[hashes, _END]), pa.array(times)], names=["word", "n"])
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The subword ids of each block."""
-    for batch in batches:
-        for block in batch["ids"]:
-            yield block.values.to_numpy().astype(np.int64)
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _sum_parameters(a: tuple[float, dict], b: tuple[float, dict]) -> tuple[float, dict]:
     return a[0] + b[0], {k: x + b[1][k] for k, x in a[1].items()}
 
 
-def train_model(docs: DataFrame, encoded: DataFrame, vocabulary: bytes) -> AttentionModel:
-    """Train on all of ``encoded``, which ``encode_texts`` made of ``docs`` (``doc_id``, ``text``); it should be cut."""
-    _, begins = _encoding(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((np.bincount(ids, minlength=len(begins)) for ids in _blocks(batches)), np.zeros(len(begins), np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["id", "n"])
-
-    counts = np.zeros(len(begins))
-    for r in encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
-        counts[r.id] = r.n
-    model = AttentionModel(counts, begins)
-    if not counts.any():
-        return model
-
-    size = docs.count()
-    start = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(size)) < START_DOCUMENTS) if size > START_DOCUMENTS else docs
-    blocks = list(_blocks(encode_texts(start, vocabulary).select("ids").toArrow().to_batches()))
-    if blocks:
-        model.train(*model.windows(np.concatenate(blocks)))
-
+def train_model(docs: DataFrame, vocabulary: bytes, counts: Counts) -> AttentionModel:
+    """Train on every text of ``docs``, each task on its own, and average the parameters after each round."""
+    model = AttentionModel()
     for round_ in range(len(RATES)):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = docs.sparkSession.sparkContext.broadcast((model, vocabulary, counts))
 
         def follow(batches: Iterator[pa.RecordBatch], round_: int = round_, shared=shared) -> Iterator[pa.RecordBatch]:
-            own = copy.deepcopy(shared.value)
-            seen = own.follow(_blocks(batches), round_)
+            start, vocabulary, counts = shared.value
+            own = AttentionModel()
+            own.p = {k: a.copy() for k, a in start.p.items()}
+            seen = own.train((Texts(b["text"].to_pylist(), vocabulary, counts) for b in small_batches(batches, "text")), round_)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([pickle.dumps(own.p)])], names=["seen", "p"])
 
         def weighted(r) -> tuple[float, dict]:
             return r.seen, {k: r.seen * a.astype(float) for k, a in pickle.loads(r.p).items()}
 
-        trained = encoded.select("ids").mapInArrow(follow, "seen double, p binary").rdd.map(weighted)
+        trained = docs.select("text").mapInArrow(follow, "seen double, p binary").rdd.map(weighted)
         seen, total = trained.treeAggregate((0.0, {k: np.zeros(a.shape) for k, a in model.p.items()}), _sum_parameters, _sum_parameters, depth=3)
         if seen:
             model.p = {k: (a / seen).astype(np.float32) for k, a in total.items()}
-            model.finish()
     return model
 
 
@@ -336,71 +272,47 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: bytes) ->
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
     and ``score``, both log10 probabilities; the end of a text is a token.
     """
-    encoded = cut(encode_texts(training, vocabulary))
-    counts = cut(encoded.select(F.inline(F.arrays_zip("word", "n"))).groupBy("word").agg(F.sum("n").alias("n")))
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count("*").alias("distinct")).first()
+    counted = cut(word_counts(training))
+    size = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count("*").alias("distinct")).first()
     level = F.floor(8 * F.log2(F.col("n").cast("double")))
-    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
+    levels = counted.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
     within = [r.level for r, words in zip(levels, np.cumsum([r.words for r in levels])) if words <= FREQUENT_WORDS]
-    frequent = counts.where(level >= (within[-1] if within else 10**6)).toArrow()
-    order = np.argsort(frequent["word"].to_numpy())
-    known, times = frequent["word"].to_numpy()[order], frequent["n"].to_numpy()[order]
-    shared = docs.sparkSession.sparkContext.broadcast((train_model(training, encoded, vocabulary), vocabulary, known, times, size["all"]))
+    frequent = counted.where(level >= (within[-1] if within else 10**6)).toArrow()
+    total = size["all"] + 0.5 * (size["distinct"] + 1)
+    counts = Counts(frequent["word"].to_numpy(), frequent["n"].to_numpy(), total)
+    shared = docs.sparkSession.sparkContext.broadcast((train_model(training, vocabulary, counts), vocabulary, counts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, vocabulary, known, times, total = shared.value
+        model, vocabulary, counts = shared.value
         for batch in small_batches(batches, "text"):
-            distinct, hashes, codes, lengths = _batch_words(batch["text"].to_pylist())
-            ids, sizes = subword_stream(distinct, codes, lengths, vocabulary)
-            chance, begin = model.score(ids, sizes)
-            _, begins = _encoding(vocabulary)
-            first = np.flatnonzero(begins[ids])
-            # A word ends where the next one begins; nothing follows the end token.
-            is_end = ids[first] == len(begins) - 1
-            after = np.where(is_end, 0, np.r_[begin[first[1:]], 0])
-            subwords = np.add.reduceat(chance, first) - begin[first] + after
-
-            hashes = np.r_[hashes, _END]
-            at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-            found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            count = np.where(found, times[at] if len(times) else 0, 0)
-            closed = np.insert(codes, np.cumsum(lengths), len(distinct))
-            starts = np.r_[0, np.cumsum(lengths + 1)[:-1]]
-            shares = count[closed] / max(1, total), share_before(closed, lengths + 1), np.exp(np.minimum(subwords, 0))
-            rare = ~found[closed]
-            # Rare words are left out here and added once the join has found their counts.
-            under = [np.add.reduceat(np.where(rare, 0, np.log10(sum(w * p for w, p in zip(m, shares)) + 1e-300)), starts) for m in MIXTURES]
-            base = np.where(found, np.log10(count + 0.5), 0)[closed]
+            texts = Texts(batch["text"].to_pylist(), vocabulary, counts)
+            corpus, other = model.score(texts)
+            # Words unknown here are left out, and added once the join has found their counts.
+            rare = ~texts.known[texts.codes]
+            share = (texts.count[texts.codes] + 0.5) / counts.total
+            starts = np.cumsum(texts.lengths) - texts.lengths
+            base, full = (np.add.reduceat(np.where(rare, 0, np.log10(p + 1e-300)), starts) for p in (share, corpus * share + other))
+            left = pa.StructArray.from_arrays(
+                [pa.array(texts.hashes[texts.codes[rare]]), pa.array(corpus[rare]), pa.array(other[rare])], names=["word", "corpus", "other"])
             n_rare = np.add.reduceat(rare.astype(np.int64), starts)
+            rare_words = pa.ListArray.from_arrays(np.r_[0, np.cumsum(n_rare)].astype(np.int32), left)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"], pa.array(lengths + 1), pa.array(np.add.reduceat(base, starts)),
-                    pa.ListArray.from_arrays(np.arange(0, len(MIXTURES) * len(lengths) + 1, len(MIXTURES), dtype=np.int32), pa.array(np.array(under).T.ravel())),
-                    pa.ListArray.from_arrays(
-                        np.r_[0, np.cumsum(n_rare)].astype(np.int32),
-                        pa.StructArray.from_arrays([pa.array(x[rare].astype(t)) for x, t in ((hashes[closed], np.int64), (shares[1], float), (shares[2], float))], names=["word", "before", "model"]),
-                    ),
-                ],
-                names=["doc_id", "n_tokens", "base", "under", "rare"],
+                [batch["doc_id"], pa.array(texts.lengths), pa.array(n_rare), pa.array(base), pa.array(full), rare_words],
+                names=["doc_id", "n_tokens", "n_rare", "base", "full", "rare"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = cut(docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, n_tokens long, base double, under array<double>, rare array<struct<word: long, before: double, model: double>>"))
+        score, f"doc_id {kind}, n_tokens long, n_rare long, base double, full double, rare array<struct<word: long, corpus: double, other: double>>"))
     scored = scored.withColumn("_at", F.monotonically_increasing_id())
-    n = F.coalesce("n", F.lit(0))
-    share = n / F.lit(float(max(1, size["all"])))
-    sums = [F.sum(F.log10(c * share + b * F.col("before") + a * F.col("model") + 1e-300)) for c, b, a in MIXTURES]
-    rare = scored.select("_at", F.inline("rare")).join(counts, "word", "left").groupBy(F.col("_at").alias("_rare_at")).agg(
-        F.sum(F.log10(n + 0.5)).alias("rare_base"), F.count("n").alias("rare_known"), F.array(*sums).alias("rare_under"))
-    under = F.when(F.col("rare_under").isNull(), F.col("under")).otherwise(F.zip_with("under", "rare_under", lambda x, y: x + y))
-    mean = F.aggregate("_under", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - F.array_max("_under"))) / len(MIXTURES)
-    n_rare = F.size("rare")
-    return scored.withColumn("n_rare", n_rare).drop("rare").join(rare, F.col("_at") == F.col("_rare_at"), "left").withColumn("_under", under).select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - F.col("n_rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(size["all"]).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(np.log10(size["all"] + 0.5 * (size["distinct"] + 1))))).alias("base_score"),
-        (F.array_max("_under") + F.log10(mean)).alias("score"),
+    share = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(total))
+    rare = scored.select("_at", F.inline("rare")).join(counted, "word", "left").groupBy(F.col("_at").alias("_rare_at")).agg(
+        F.count("n").alias("known"), F.sum(F.log10(share)).alias("rare_base"), F.sum(F.log10(F.col("corpus") * share + F.col("other") + 1e-300)).alias("rare_full"))
+    zero = F.lit(0.0)
+    return scored.drop("rare").join(rare, F.col("_at") == F.col("_rare_at"), "left").select(
+        "doc_id", "n_tokens", (F.col("n_tokens") - F.col("n_rare") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        F.lit(size["all"]).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("rare_base", zero)).alias("base_score"),
+        (F.col("full") + F.coalesce("rare_full", zero)).alias("score"),
     )
 
 

@@ -260,19 +260,36 @@ def test_windows_score_each_token_once():
     assert set(windows[-1][: language_model.CONTEXT]) == set(range(50, 66))
 
 
-def test_language_model_counts_and_learns(spark, real):
+@pytest.fixture(scope="module")
+def vocabulary():
+    with open(VOCABULARY, "rb") as file:
+        return file.read()
+
+
+def test_attention_beats_word_counts_on_held_out_texts(spark, real):
     rows = language_model.document_scores(spark, real).collect()
     words = {r.doc_id: len((r.text or "").split()) for r in rows_of(real, spark)}
     assert all(r.n_tokens == words[r.doc_id] + 1 and r.n_known <= r.n_tokens for r in rows)
     assert rows[0].train_tokens == sum(r.n_tokens for r in rows if not r.held_out)
-    assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
+    held = [r for r in rows if r.held_out]
+    assert sum(r.score - r.base_score for r in held) > 0.1 * sum(r.n_tokens for r in held)
+
+
+def test_word_counts_of_the_language_model_match_a_plain_count(spark, folder, vocabulary):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    training = docs.where("doc_id % 2 = 0")
+    tokens = lambda text: [*language_model.lower_words(text), None]
+    counts = collections.Counter(w for r in training.collect() for w in tokens(r.text))
+    total = sum(counts.values()) + 0.5 * (len(counts) + 1)
+    base = lambda text: sum(np.log10((counts[w] + 0.5) / total) for w in tokens(text))
+    want = sorted((r.doc_id or -1, len(tokens(r.text)), sum(w in counts for w in tokens(r.text)), base(r.text)) for r in docs.collect())
+    got = sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score) for r in language_model.score_documents(docs, training, vocabulary).collect())
+    assert got == [(i, n, k, pytest.approx(b)) for i, n, k, b in want]
 
 
-def test_rare_words_keep_their_share_of_the_corpus(spark, folder, monkeypatch):
+def test_rare_words_keep_their_share_of_the_corpus(spark, folder, vocabulary, monkeypatch):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id is not null").select("doc_id", "text")
-    with open(VOCABULARY, "rb") as file:
-        vocabulary = file.read()
-    monkeypatch.setattr(language_model, "STEPS", 5)
+    monkeypatch.setattr(language_model, "train_model", lambda *_: language_model.AttentionModel())
     scores = []
     for words in (200_000, 10):
         monkeypatch.setattr(language_model, "FREQUENT_WORDS", words)
@@ -280,19 +297,34 @@ def test_rare_words_keep_their_share_of_the_corpus(spark, folder, monkeypatch):
     assert scores[0] == [(i, n, pytest.approx(score, rel=1e-6)) for i, n, score in scores[1]]
 
 
-def test_every_text_trains_the_attention_model(spark, folder, monkeypatch):
-    """With no documents to start on, all that the model learns comes from the rounds over the whole corpus."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    with open(VOCABULARY, "rb") as file:
-        vocabulary = file.read()
-    monkeypatch.setattr(language_model, "START_DOCUMENTS", 0)
-    encoded = language_model.encode_texts(docs, vocabulary).cache()
-    ids = np.concatenate([r.ids for r in encoded.select("ids").collect()])
-    begins = language_model._encoding(vocabulary)[1]
-    lengths = np.diff(np.r_[-1, np.flatnonzero(ids == len(begins) - 1)])
-    untrained = language_model.AttentionModel(np.bincount(ids, minlength=len(begins)), begins)
-    trained = language_model.train_model(docs, encoded, vocabulary)
-    assert trained.score(ids, lengths)[0].mean() > untrained.score(ids, lengths)[0].mean() + 0.01
+def test_language_model_gradient_and_masks(vocabulary):
+    texts = [prose(i, 40, 12) for i in range(6)] + ["", None, "one"]
+    counts = language_model.Counts(np.zeros(0, np.int64), np.zeros(0, np.int64), 20.0)
+    batch, model = language_model.Texts(texts, vocabulary, counts), language_model.AttentionModel()
+    rows = np.arange(len(batch.windows))
+
+    def loss():
+        corpus, other = model.score(batch)
+        return -np.log(corpus * batch.share[batch.codes] + other).mean()
+
+    grad = model.gradient(batch, rows)
+    for name in model.p:
+        at = np.unravel_index(np.abs(grad[name]).argmax(), grad[name].shape)
+        before, ends = model.p[name][at], []
+        for change in (0.02, -0.02):
+            model.p[name][at] = before + change
+            ends.append(loss())
+        model.p[name][at] = before
+        assert (ends[0] - ends[1]) / 0.04 == pytest.approx(grad[name][at], rel=0.02, abs=1e-5)
+    # What comes after a word, and other texts, don't change its probability.
+    alone = language_model.Texts([" ".join(texts[0].split()[:20])], vocabulary, counts)
+    for a, b in zip(model.score(alone), model.score(batch)):
+        assert a[:20] == pytest.approx(b[:20], abs=1e-6)
+
+
+def test_an_empty_table_has_no_language_model_scores(spark, empty, vocabulary):
+    docs = spark.read.parquet(f"{empty}/documents.parquet")
+    assert language_model.score_documents(docs, docs, vocabulary).collect() == []
 
 
 def test_a_long_document_at_the_cut_leaves_no_gap(spark):
