@@ -29,8 +29,8 @@ from paystar.llm.shingles import small_batches
 from paystar.tables import read_table
 
 #: Window of the model in words, and how much of it is context only.
-WINDOW = 48
-CONTEXT = 16
+WINDOW = 32
+CONTEXT = 8
 
 #: Subwords with parameters of their own (the most frequent ones), and width of queries and keys.
 SUBWORDS = 4096
@@ -39,10 +39,10 @@ WIDTH = 8
 #: Learning rates of the rounds of training, and windows in a step. Each round uses its share of every text's
 #: windows, then averages the tasks' parameters; together the rounds use every window once.
 RATES = (0.03,)
-STEP_WINDOWS = 256
+STEP_WINDOWS = 512
 
-#: Windows that are computed together; few enough for a processor's cache.
-AT_ONCE = 64
+#: Windows that are computed together.
+AT_ONCE = 256
 
 #: Most words whose counts are sent to every task, the frequent ones; all others are looked up by a join.
 FREQUENT_WORDS = 200_000

@@ -257,7 +257,7 @@ def test_windows_score_each_token_once():
     windows, place = language_model.windows_of(stream, lengths, -1)
     scored = windows[:, language_model.CONTEXT :].ravel()
     assert (scored[place] == stream).all() and (scored >= 0).sum() == len(stream)
-    assert set(windows[-1][: language_model.CONTEXT]) == set(range(50, 66))
+    assert set(windows[-1][: language_model.CONTEXT]) == set(range(50, 50 + language_model.CONTEXT))
 
 
 @pytest.fixture(scope="module")
