@@ -13,7 +13,6 @@ from collections import deque
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paystar.llm.common import broadcast_if_small, cut, row_key, running_total, word_count
 from paystar.tables import read_table
