@@ -189,6 +189,44 @@ def test_changed_items_count_by_weighted_similarity(spark):
     assert {r.doc_id: round(r.similarity, 3) for r in found.collect()} == {1: round(51 / 61, 3), 3: round(53 / 56, 3)}
 
 
+def shingles_of(words):
+    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+
+def test_changed_copies_are_found_as_by_comparing_every_window(spark):
+    """Made-up items, and copies with words changed in the middle or at an end until they are barely similar enough."""
+    pick, items, docs, want = random.Random(8), [], [], {}
+    for n in range(400):
+        words = [f"v{n}x{i}" for i in range(pick.choice([25, 40, 100]))]
+        changed, size = words.copy(), len(words)
+        share = pick.choice([0.08, 0.1, 0.11, 0.12])
+        at = pick.choice([0, size - int(share * size)]) if n % 4 else pick.randrange(size - 9)
+        for i in range(at, at + int(share * size) if n % 4 else at + 1 + size // 60):
+            changed[i] = f"c{i}"
+        doc, own = [f"b{i}" for i in range(7)] + changed + [f"a{i}" for i in range(5)], shingles_of(words)
+        windows = [shingles_of(doc[i : i + size]) for i in range(len(doc) - size + 1)]
+        best = max(len(own & w) / len(own | w) for w in windows)
+        items.append((n, " ".join(words)))
+        docs.append((n, " ".join(doc)))
+        if best >= 0.8:
+            want[n] = best
+    found = decontamination.benchmark_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id and r.similarity <= want[r.doc_id] + 1e-9 for r in found)
+    assert len(want) > 200 and len(found) >= 0.99 * len(want)
+
+
+def test_short_items_and_scripts_without_blanks_are_found(spark):
+    texts = ["so, Forty Two!", "forty and two", "他说今天天气很好我们去公园吧。", "今天天气很坏", "ตอบว่าใช่แล้วครับ", None, "", "two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "forty two"), (2, "今天天气很好我们去公园"), (3, "ใช่แล้วครับ"), (4, "two"), (5, None), (6, " . "), (7, "去公园")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.similarity, r.first_word) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1): (1.0, 1), (0, 4): (1.0, 2), (1, 4): (1.0, 2), (7, 4): (1.0, 0), (2, 2): (1.0, 2), (2, 7): (1.0, 10), (4, 3): (1.0, found[4, 3][1])}
+    wide = docs.select("*", F.lit(1).alias("_leaked"), F.lit(2).alias("words"))
+    assert sorted(r.doc_id for r in decontamination.drop_leaked_documents(wide.unionByName(wide), benchmark).collect()) == sorted([0, 1, 3, 5, 6, 7] * 2)
+
+
 def test_repeated_passages_match_brute_force(spark, tmp_path):
     pick = random.Random(3)
     pool = [prose(i, pick.choice([4, 15, 30, 60])) for i in range(25)]
