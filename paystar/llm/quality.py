@@ -166,16 +166,20 @@ def _without_lines(text, lines):
 
 
 def clean_documents(docs: DataFrame, host: Column | None = None) -> DataFrame:
-    """``docs`` without rejected documents and without boilerplate lines; ``n_chars`` follows the text."""
+    """``docs`` without rejected documents and without boilerplate lines; ``n_chars`` follows the text.
+
+    NULL and empty texts have no words and are rejected; repeated rows stay or go together;
+    other columns, whatever their names, pass unchanged; an empty table gives no rows.
+    """
     named = docs.select("doc_id", "text", (docs["source"] if host is None else host).alias("host"))
     judged, hits = judge(named)
-    lines = hits.groupBy("_row").agg(F.collect_set("line").alias("_lines"))
-    verdicts = judged.groupBy("_row").agg(F.max("kept").alias("_kept")).join(lines, "_row", "left")
-    verdicts = cut(verdicts.where("not _kept or _lines is not null").withColumnRenamed("_row", "_judged"))
-    key = row_key(docs["doc_id"], docs["text"])
-    found = docs.withColumn("_row", key).join(broadcast_if_small(verdicts), F.col("_row") == F.col("_judged"), "left")
-    kept = found.where(F.coalesce("_kept", F.lit(True)))
-    changed = kept.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(_without_lines("text", "_lines")))
+    lines = hits.groupBy("_row").agg(F.collect_set("line").alias("lines"))
+    verdicts = judged.groupBy("_row").agg(F.max("kept").alias("kept")).join(lines, "_row", "left")
+    verdicts = cut(verdicts.where("not kept or lines is not null").withColumnRenamed("_row", "judged"))
+    whole = docs.select(row_key(docs["doc_id"], docs["text"]).alias("row"), F.struct("*").alias("doc"))
+    found = whole.join(broadcast_if_small(verdicts), F.col("row") == F.col("judged"), "left").where("kept is null or kept")
+    found = found.withColumn("text", _without_lines("doc.text", "lines"))
+    cleaned = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return changed.select(*[f"`{c}`" for c in docs.columns])
+        cleaned = cleaned.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(F.when(F.col("lines").isNull(), F.col("doc")).otherwise(cleaned).alias("doc")).select("doc.*")

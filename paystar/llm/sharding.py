@@ -116,6 +116,9 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` with all its columns and the ``shard`` and ``slot`` of each row.
 
-    To write one folder per shard, use ``.write.partitionBy("shard")``.
+    Columns of these two names are replaced. A NULL text counts as an empty one; repeated
+    rows are separate documents; an empty table gives no rows. To write one folder per
+    shard, use ``.write.partitionBy("shard")``.
     """
-    return assign_shards(_with_loads(docs.drop("shard", "slot")), shards)
+    whole = docs.select("doc_id", "text", F.struct(*[f"`{c}`" for c in docs.columns if c not in ("shard", "slot")]).alias("doc"))
+    return assign_shards(_with_loads(whole).drop("doc_id", "text"), shards).select("doc.*", "shard", "slot")

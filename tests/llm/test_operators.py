@@ -189,6 +189,17 @@ def test_changed_items_count_by_weighted_similarity(spark):
     assert {r.doc_id: round(r.similarity, 3) for r in found.collect()} == {1: round(51 / 61, 3), 3: round(53 / 56, 3)}
 
 
+def test_columns_of_any_name_pass_the_pipeline_stages(spark, folder):
+    names = ["_row", "_kept", "_lines", "_judged", "_group", "_slice", "_bytes", "lines", "row", "doc", "kept", "judged", "a.b"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    named = docs.select("*", *[F.lit(f"{n}!").alias(n) for n in names])
+    values = F.array(*[f"`{n}`" for n in names]).alias("values")
+    for stage in (quality.clean_documents, near_duplicates.drop_near_duplicates, mixing.mix_documents, sharding.shard_documents):
+        got = stage(named)
+        assert got.columns[: len(named.columns)] == named.columns
+        assert [tuple(r[0]) for r in got.select(values).distinct().collect()] == [tuple(f"{n}!" for n in names)]
+
+
 def shingles_of(words):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
