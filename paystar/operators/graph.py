@@ -32,3 +32,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == before:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
         before = now
+
+
+def visiting_shares(edges: DataFrame, starts: DataFrame, follow: float = 0.85, tolerance: float = 5e-4) -> tuple[DataFrame, DataFrame]:
+    """The share of time that a random walker spends at each node of a two-sided graph.
+
+    ``edges`` has distinct pairs ``left``, ``right`` and their number of links ``n``; ``starts``
+    has distinct ``left`` nodes. The walker follows a random link with probability ``follow``, else
+    starts again. Returns ``left``, ``score`` and ``right``, ``score``; unreachable nodes have 0.
+
+    Only the right side is iterated. Once the walker's whereabouts hardly change
+    from one visit to the next, all further visits are added as a geometric series, so that
+    the number of rounds depends on how well the graph is linked and not on ``follow``. Scores
+    are off by ``tolerance`` of themselves at most.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = {side: edges.groupBy(side).agg(F.sum("n").alias(f"{side}_links")) for side in ("left", "right")}
+    steps = edges.join(links["left"], "left").join(links["right"], "right").select(
+        "left", "right", (F.col("n") / F.col("left_links")).alias("to_right"), (F.col("n") / F.col("right_links")).alias("to_left")).checkpoint()
+    first = starts.join(steps.select("left").distinct(), "left").checkpoint()
+    first = first.withColumn("p", F.lit(1.0) / max(first.count(), 1))
+
+    def moved(at: DataFrame, here: str, there: str) -> DataFrame:
+        return steps.join(at, here).groupBy(there).agg(F.sum(F.col(f"to_{there}") * F.col("p")).alias("p"))
+
+    again, weight = follow * follow, 1.0  # from one visit of the right side to the next
+    visits = moved(first, "left", "right").withColumn("total", F.col("p")).checkpoint()
+    while True:
+        weight *= again
+        before = visits.select("right", F.col("p").alias("last"), "total")
+        now = moved(moved(visits.select("right", "p"), "right", "left"), "left", "right").join(before, "right", "left")
+        total = F.coalesce("total", F.lit(0.0)) + weight * F.col("p")
+        visits = now.select("right", "p", F.coalesce("last", F.lit(0.0)).alias("last"), total.alias("total")).checkpoint()
+        change, rest = visits.agg(F.max(F.abs(F.col("p") - F.col("last")) / F.col("p")), F.max(weight * F.col("p") / F.col("total"))).first()
+        if change is None or change * rest * again / (1 - again) ** 2 <= tolerance:
+            break
+    score = (1 - follow) * follow * (F.col("total") + weight * again / (1 - again) * F.col("p"))
+    right = visits.select("right", score.alias("p"))
+    left = moved(right, "right", "left").select("left", (follow * F.col("p")).alias("p"))
+    left = left.unionByName(first.select("left", ((1 - follow) * F.col("p")).alias("p")))
+    every = {side: steps.select(side, F.lit(0.0).alias("p")) for side in ("left", "right")}
+    shares = [df.unionByName(every[side]).groupBy(side).agg(F.sum("p").alias("score")) for side, df in (("left", left), ("right", right))]
+    return shares[0], shares[1]

@@ -1,4 +1,4 @@
-"""Reports that start an investigation: people registered twice, merchants whose decline rate has changed."""
+"""Reports that start an investigation: people registered twice, changed decline rates, cards and merchants near fraud."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.columns import is_true
+from paystar.operators.cards import card_owner_mismatches, card_status
 from paystar.operators.current import CURRENT_PAYMENTS_SQL, current_payments
+from paystar.operators.graph import visiting_shares
+from paystar.operators.sequences import impossible_travel_payments
+from paystar.operators.users import users_sharing_cards
 
 #: Details of which two registrations of one person share at least one.
 SHARED_DETAILS = ("birth_date", "email", "phone")
@@ -101,3 +105,48 @@ QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY month) = 1
     f"CASE WHEN {d} > 0 THEN {d} * ln({d} / {n}) ELSE 0 END + CASE WHEN {n} > {d} THEN ({n} - {d}) * ln(({n} - {d}) / {n}) ELSE 0 END"
     for n, d in (("n1", "d1"), ("n2", "d2"), ("(n1 + n2)", "(d1 + d2)"))
 ])
+
+
+def card_risk_scores(payments: DataFrame) -> DataFrame:
+    """How closely payments tie each card and company to inactive cards.
+
+    The score is the share of time that a walker along payments spends at a place if they
+    start at a random inactive card, and start again with probability 0.15 at each step.
+    Payments are counted per card and company first, so a busy pair is one row.
+    """
+    placed = current_payments(payments, ["card_id", "business_id"]).filter("card_id IS NOT NULL AND business_id IS NOT NULL")
+    edges = placed.groupBy(F.col("card_id").alias("left"), F.col("business_id").alias("right")).agg(F.count("*").alias("n"))
+    inactive = card_status(payments).filter("status = 'inactive'").select(F.col("card_id").alias("left"))
+    cards, companies = visiting_shares(edges, inactive)
+    scores = cards.select(F.lit("card").alias("kind"), F.col("left").alias("id"), "score").unionByName(
+        companies.select(F.lit("company").alias("kind"), F.col("right").alias("id"), "score"))
+    total = scores.agg(F.sum("score")).first()[0]
+    return scores if total else scores.limit(0)
+
+
+def flagged_payments(payments: DataFrame, cards: DataFrame) -> DataFrame:
+    """Payments with a warning sign: ``transaction_id``, ``card_id`` and ``sign``; one row for each sign."""
+    travel = impossible_travel_payments(payments).select("transaction_id", "card_id", F.lit("impossible_travel").alias("sign"))
+    return travel.unionByName(card_owner_mismatches(payments, cards).select("transaction_id", "card_id", F.lit("owner_mismatch").alias("sign")))
+
+
+def fraud_review(payments: DataFrame, cards: DataFrame, flagged: DataFrame) -> DataFrame:
+    """One row of evidence for each card that is inactive or has a payment in ``flagged``.
+
+    Payments and signs are summed up per card before they meet, so that a busy card is one row.
+    """
+    signs = flagged.groupBy("card_id").agg(*[F.count_if(F.col("sign") == s).alias(f"_{s}") for s in ("impossible_travel", "owner_mismatch")])
+    status = card_status(payments)
+    listed = status.join(signs, "card_id", "left").filter("status = 'inactive' OR _impossible_travel + _owner_mismatch > 0")
+    used = current_payments(payments, ["card_id", "user_id", "amount", "declined"]).filter("card_id IS NOT NULL")
+    totals = used.groupBy("card_id").agg(
+        F.count("*").alias("n_transactions"), F.count_if(is_true("declined")).alias("n_declined"),
+        F.coalesce(F.sum(F.when(is_true("declined"), F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("declined_amount"),
+        F.min("user_id").alias("_payer"))  # all users of a card are in one group
+    groups, members = users_sharing_cards(payments)
+    linked = members.join(groups.select("group_id", "n_users"), "group_id").select(F.col("user_id").alias("_payer"), "n_users")
+    owners = cards.select("card_id", "user_id")
+    counts = {"n_impossible_travel": "_impossible_travel", "n_owner_mismatches": "_owner_mismatch", "n_linked_users": "n_users"}
+    return listed.join(totals, "card_id").join(linked, "_payer", "left").join(owners, "card_id", "left").select(
+        "card_id", "user_id", "status", *[F.coalesce(c, F.lit(0)).cast("long").alias(n) for n, c in counts.items()],
+        "n_transactions", "n_declined", "declined_amount")

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from paystar.functions.columns import month_start
 from paystar.operators import cards as card_ops
 from paystar.operators import companies as company_ops
-from paystar.operators import corrections, integrity, kpis, products, sales, users
+from paystar.operators import corrections, deliveries, integrity, investigations, kpis, products, sales, users
 from paystar.operators.current import CURRENT_PAYMENTS_SQL, as_current, current_payments
 from paystar.plans.views import publish_view
 from paystar.sources import feed_files, sql_dumps
@@ -181,6 +181,25 @@ def shared_card_groups_job(spark: SparkSession, input_dir: str, output_dir: str)
     return written["shared_card_groups"]
 
 
+def fraud_review_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """The cards that fraud checks should look at, with all evidence; the payments behind it are written beside them."""
+    cards = read_table(spark, input_dir, "cards")
+    payments = stored_current_payments(read_table(spark, input_dir, "payments"), _path(output_dir, "current_payments"))
+    flagged = write_table(investigations.flagged_payments(payments, cards), _path(output_dir, "flagged_payments"))
+    return write_table(investigations.fraud_review(payments, cards, flagged), _path(output_dir, "review_list"))
+
+
+def delivery_comparison_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Differences between what CSV files and SQL dumps deliver.
+
+    Writes every compared key, the differences, and how many keys of each table agree.
+    """
+    compared = write_table(deliveries.compare_deliveries(read_table(spark, input_dir, "feed_lines")), _path(output_dir, "compared_keys"))
+    agreeing = compared.groupBy("table_name").agg(F.count_if(F.col("difference").isNull()).alias("n_agreeing"), F.count("*").alias("n_keys"))
+    written = write_tables({"differences": compared.filter("difference IS NOT NULL"), "agreement": agreeing}, output_dir)
+    return written["differences"]
+
+
 # ------------------------------------------------------- schema and additions
 
 

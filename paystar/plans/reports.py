@@ -428,6 +428,10 @@ def merchant_decline_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     return investigations.merchant_decline_shifts(*_t(spark, base_dir, "payments", "companies"))
 
 
+def card_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return investigations.card_risk_scores(*_t(spark, base_dir, "payments"))
+
+
 # --------------------------------------------------------------------- models
 
 
@@ -486,3 +490,11 @@ def schema_migration_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delivered_payments_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.delivered_payments_append_job(spark, base_dir, shared_work_dir(spark, "delivered_payments"))
+
+
+def fraud_review_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.fraud_review_job(spark, base_dir, shared_work_dir(spark, "fraud_review"))
+
+
+def delivery_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.delivery_comparison_job(spark, base_dir, shared_work_dir(spark, "delivery_comparison"))
