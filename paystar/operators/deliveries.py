@@ -1,4 +1,4 @@
-"""Comparing two deliveries of the same tables, such as CSV files and SQL dumps."""
+"""Comparing deliveries of the same tables, such as CSV files and SQL dumps, and applying them to the star."""
 
 from __future__ import annotations
 
@@ -56,3 +56,46 @@ def compare_deliveries(feed_lines: DataFrame) -> DataFrame:
         "transactions": (feed_files.load_transactions_csv(lines)[0], sql_dumps.parse_dump_transactions(lines), "transaction_id"),
     }
     return reduce(DataFrame.unionByName, [compare_rows(*pair).select(F.lit(name).alias("table_name"), "*") for name, pair in pairs.items()])
+
+
+def delivered_details(feed_lines: DataFrame) -> dict[str, tuple[str, DataFrame]]:
+    """Key and delivered details of ``companies``, ``cardholders`` and ``cards``: per key, the last value given of each column.
+
+    Files and dumps count together, in the order in which their lines arrived.
+    """
+    lines = numbered_by_delivery(feed_lines)
+    sources = {
+        "companies": ("company_id", feed_files.load_companies_csv(lines)[0], sql_dumps.parse_dump_companies(lines)),
+        "cardholders": ("user_id", feed_files.load_users_csv(lines)[0], sql_dumps.parse_dump_users(lines)),
+        "cards": ("card_id", feed_files.load_cards_csv(lines)[0], sql_dumps.parse_dump_cards(lines)),
+    }
+    details = {}
+    for name, (key, files, dumps) in sources.items():
+        rows = files.unionByName(dumps, allowMissingColumns=True).filter(F.col(key).isNotNull())
+        given = [c for c in rows.columns if c not in (key, *ORIGIN)]
+        last = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("line_no"))).alias(c) for c in given]
+        details[name] = key, rows.groupBy(key).agg(*last)
+    return details
+
+
+def with_details(table: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """``table`` with every value that ``details`` gives, and a new row for each key that it lacks.
+
+    ``details`` has one row per key; its NULLs change nothing. A key's rows are all updated.
+    """
+    given = details.select(key, F.struct(*[c for c in details.columns if c != key]).alias("_given"))
+    values = [F.coalesce(F.col("_given")[c], F.col(c)).alias(c) if c in details.columns and c != key else F.col(c) for c in table.columns]
+    new = details.join(table.select(key), key, "left_anti")
+    return table.join(given, key, "left").select(*values).unionByName(new, allowMissingColumns=True)
+
+
+def applied_changes(table: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """What :func:`with_details` does: ``key_value``, ``action`` ('added' or 'changed') and ``changed_columns`` by name."""
+    columns = sorted(c for c in details.columns if c != key)
+    given = details.select(key, F.struct(*columns).alias("_given"))
+    differs = [F.max(F.col("_given")[c].isNotNull() & ~F.col("_given")[c].eqNullSafe(F.col(c))).alias(c) for c in columns]
+    changed = F.concat_ws(",", *[F.when(F.col(c), F.lit(c)) for c in columns])
+    known = table.join(given, key).groupBy(key).agg(*differs).select(F.col(key).alias("key_value"), F.lit("changed").alias("action"), changed.alias("changed_columns"))
+    new = details.join(table.select(key), key, "left_anti")
+    added = new.select(F.col(key).alias("key_value"), F.lit("added").alias("action"), F.lit(None).cast("string").alias("changed_columns"))
+    return known.filter(F.col("changed_columns") != "").unionByName(added)

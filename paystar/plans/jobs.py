@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from paystar.functions.columns import month_start
 from paystar.operators import cards as card_ops
 from paystar.operators import companies as company_ops
-from paystar.operators import corrections, deliveries, integrity, investigations, kpis, products, sales, users
+from paystar.operators import anonymity, corrections, deliveries, integrity, investigations, kpis, products, sales, users
 from paystar.operators.current import CURRENT_PAYMENTS_SQL, as_current, current_payments
 from paystar.plans.views import publish_view
 from paystar.sources import feed_files, sql_dumps
@@ -281,6 +281,33 @@ def delivered_payments_append_job(
     return write_table(reduce(DataFrame.unionByName, added), _path(output_dir, "added_rows"))
 
 
+def dimension_update_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Bring companies, cardholders and cards up to date from delivered files and dumps.
+
+    Writes the delivered details and the updated tables below ``output_dir``. Returns
+    table, key, action and changed columns of every key that is new or now differs.
+    """
+    details = deliveries.delivered_details(read_table(spark, input_dir, "feed_lines"))
+    stored = write_tables({f"delivered_{name}": rows for name, (_, rows) in details.items()}, output_dir)
+    updated, changes = {}, []
+    for name, (key, _) in details.items():
+        table, delivered = read_table(spark, input_dir, name), stored[f"delivered_{name}"]
+        updated[f"{name}.parquet"] = deliveries.with_details(table, delivered, key)
+        changes.append(deliveries.applied_changes(table, delivered, key).select(F.lit(name).alias("table_name"), "*"))
+    write_tables(updated, output_dir)
+    return write_table(reduce(DataFrame.unionByName, changes), _path(output_dir, "changed_rows"))
+
+
+def anonymous_cardholders_job(spark: SparkSession, input_dir: str, output_dir: str, k: int = 10) -> DataFrame:
+    """A cardholder table to share: no names or addresses, and places and birth years only as far as ``k`` users have them in common."""
+    grouped = anonymity.grouped_cardholders(read_table(spark, input_dir, "cardholders"), k)
+    # The numbers are stored with the groups, so that every row of a group gets the same one.
+    numbered = anonymity.group_details(grouped).withColumn("group_id", F.monotonically_increasing_id())
+    groups = write_table(numbered, _path(output_dir, "groups"))
+    shown = ("group_id", "country", "city", "birth_year_from", "birth_year_to")
+    return write_table(grouped.select("user_id", "_group").join(groups, "_group").select("user_id", *shown), _path(output_dir, "cardholders"))
+
+
 # ------------------------------------------------------------ file loading
 
 

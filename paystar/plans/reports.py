@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.operators import (
-    approx, cards, companies, corrections, integrity, investigations, kpis, models, products, sales, sequences, users,
+    approx, cards, companies, corrections, forecasts, integrity, investigations, kpis, models, products, sales, sequences, users,
 )
 from paystar.operators import star_measures as measures
 from paystar.plans import jobs
@@ -439,6 +439,10 @@ def user_behavior_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.user_behavior_segments(*_t(spark, base_dir, "payments"))
 
 
+def revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecasts.revenue_forecast(*_t(spark, base_dir, "payments", "companies"))
+
+
 def decline_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.decline_risk_model(*_t(spark, base_dir, "payments", "cardholders"))
 
@@ -498,3 +502,11 @@ def fraud_review_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delivery_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.delivery_comparison_job(spark, base_dir, shared_work_dir(spark, "delivery_comparison"))
+
+
+def dimension_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.dimension_update_job(spark, base_dir, shared_work_dir(spark, "dimension_update"))
+
+
+def anonymous_cardholders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.anonymous_cardholders_job(spark, base_dir, shared_work_dir(spark, "anonymous_cardholders"))
