@@ -22,26 +22,37 @@ def _plain(name: str) -> Column:
     return F.when(text != "", text)
 
 
-def duplicate_cardholders(cardholders: DataFrame, max_edits: int = 2) -> DataFrame:
-    """Pairs of user ids with a common birth date, email or phone and full names at most ``max_edits`` apart.
+def _sharing_a_part(rows: DataFrame, k: int) -> DataFrame:
+    """Pairs of ``rows`` (``user_id``, ``full``, ``d``, ``size``) with one detail that hold a part of their names in common.
 
-    A name is cut into ``max_edits`` + 1 parts. Another name within that many edits
-    holds one of them unchanged, at most ``max_edits`` places away, so that only rows
-    that share a detail and such a part are compared, however many share the detail.
+    A name is cut into ``k`` + 1 parts. Another name within ``k`` edits holds one of them
+    unchanged, at most ``k`` places away, so no such pair is missed.
     """
-    details = F.explode(F.array(*[F.struct(F.lit(d).alias("kind"), _plain(d).alias("value")) for d in SHARED_DETAILS]))
-    rows = cardholders.select("user_id", F.concat(_plain("name"), F.lit(" "), _plain("surname")).alias("full"), details.alias("d"))
-    rows = rows.filter("full IS NOT NULL AND d.value IS NOT NULL").distinct().withColumn("size", F.length("full"))
-    k, parts = max_edits, max_edits + 1
+    parts = k + 1
     bounds = f"CAST(i * l div {parts} AS INT) AS first", f"CAST((i + 1) * l div {parts} - i * l div {parts} AS INT) AS length"
     cut = rows.select("*", F.expr(f"explode(sequence(0, {k})) AS i"), F.col("size").alias("l")).selectExpr("*", *bounds)
     own = cut.selectExpr("user_id AS user_a", "full AS full_a", "d", "l", "i", "substring(full, first + 1, length) AS part")
     near = rows.select("*", F.expr(f"explode(sequence(greatest(1, size - {k}), size + {k})) AS l")).select("*", F.expr(f"explode(sequence(0, {k})) AS i"))
     near = near.selectExpr("*", *bounds).selectExpr("*", f"explode(sequence(first - {k}, first + {k})) AS at").filter("at >= 0 AND at + length <= size")
     near = near.selectExpr("user_id AS user_b", "full AS full_b", "d", "l", "i", "substring(full, at + 1, length) AS part").distinct()
-    met = own.join(near, ["d", "l", "i", "part"]).filter("user_a < user_b")
-    edits = F.levenshtein("full_a", "full_b", k)
-    return met.withColumn("edits", edits).filter("edits >= 0").groupBy("user_a", "user_b").agg(F.min("edits").alias("n_edits"))
+    # Spark estimates the parts by the size of the names, and would send these many times more rows to every executor.
+    return own.join(near.hint("merge"), ["d", "l", "i", "part"]).select("user_a", "full_a", "user_b", "full_b")
+
+
+def duplicate_cardholders(cardholders: DataFrame, max_edits: int = 2, few: int = 256) -> DataFrame:
+    """Pairs of user ids with a common birth date, email or phone and full names at most ``max_edits`` apart.
+
+    Up to ``few`` rows that share a detail are all compared with each other. Of more
+    rows, only those are compared whose names also have a part in common.
+    """
+    details = F.explode(F.array(*[F.struct(F.lit(d).alias("kind"), _plain(d).alias("value")) for d in SHARED_DETAILS]))
+    rows = cardholders.select("user_id", F.concat(_plain("name"), F.lit(" "), _plain("surname")).alias("full"), details.alias("d"))
+    rows = rows.filter("full IS NOT NULL AND d.value IS NOT NULL").distinct().withColumn("size", F.length("full"))
+    shared = rows.join(rows.groupBy("d").agg(F.count("*").alias("n")).filter("n > 1"), "d")
+    a, b = (shared.filter(F.col("n") <= few).selectExpr(f"user_id AS user_{x}", f"full AS full_{x}", "d") for x in "ab")
+    met = a.join(b, "d").drop("d").unionByName(_sharing_a_part(shared.filter(F.col("n") > few), max_edits))
+    edits = met.filter("user_a < user_b").withColumn("edits", F.levenshtein("full_a", "full_b", max_edits))
+    return edits.filter("edits >= 0").groupBy("user_a", "user_b").agg(F.min("edits").alias("n_edits"))
 
 
 DUPLICATE_CARDHOLDERS_SQL = r"""

@@ -83,3 +83,16 @@ def test_duplicate_cardholders_match_comparing_all(spark, most):
     together = [(a, b) for a, b in itertools.combinations(sorted(full), 2) if (int(a) > 60) == (int(b) > 60)]
     want = {(a, b, edits(full[a], full[b])) for a, b in together if edits(full[a], full[b]) <= most}
     assert {tuple(r) for r in investigations.duplicate_cardholders(people, most).collect()} == want
+    assert {tuple(r) for r in investigations.duplicate_cardholders(people, most, few=5).collect()} == want
+
+
+def test_parts_of_names_are_not_sent_to_every_executor(spark):
+    """A name has over 200 parts, which Spark takes for one row when it chooses a join."""
+    people = spark.createDataFrame(
+        [(str(i), "Anna", "Byron", "Mar 2, 1990", None, None) for i in range(9)],
+        "user_id string, name string, surname string, birth_date string, email string, phone string")
+    found = investigations.duplicate_cardholders(people)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and "part#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert found.count() == 36
