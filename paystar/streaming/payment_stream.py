@@ -22,9 +22,10 @@ Layout under the target folder:
   stored totals plus the batch's change (new version minus replaced version).
 * ``_checkpoint/``: the stream's offsets and commits, so a restart resumes
   where it stopped.
-* ``_staging/batch=N/``: a batch's results, written completely before any
-  table is overwritten. A batch replayed after a crash reuses them, so a
-  half-finished overwrite is redone from the same data.
+* ``_staging/batch=N/``: a batch's results and the stored rows it rewrites,
+  written completely before any table is overwritten. A batch replayed after a
+  crash reuses them, so a half-finished overwrite is redone from the same data.
+  Payments that arrive once and are not stored yet are read from the batch again.
 """
 
 from __future__ import annotations
@@ -66,6 +67,9 @@ PAYMENTS_SCHEMA = StructType(
 
 _NO_MONTH = "none"
 
+#: Transactions with several versions up to which their keys (8 bytes each) are sent to every executor.
+BROADCAST_KEYS = 2_000_000
+
 
 @dataclass(frozen=True)
 class StreamOutputs:
@@ -178,11 +182,11 @@ class _BatchMerger:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         staging = f"{self.target}/_staging/{query_id}/batch={batch_id}"
         made_here = not _exists(spark, staging)
-        if not _exists(spark, f"{staging}/merged/_SUCCESS"):
+        if not _exists(spark, f"{staging}/kept/_SUCCESS"):
             if batch.isEmpty():
                 return
             self._stage(spark, batch, staging)
-        self._apply(spark, staging)
+        self._apply(spark, batch, staging)
         if made_here:
             _remove_own(spark, staging)
 
@@ -190,37 +194,38 @@ class _BatchMerger:
     # the batch, and written to staging; only then are tables overwritten.
     def _stage(self, spark: SparkSession, batch: DataFrame, staging: str) -> None:
         store_path = f"{self.target}/current"
-        # The batch's own current versions feed every step below; a lost
-        # cached block is recomputed from the batch's files.
-        incoming = current_payments(batch).persist()
-        try:
-            self._stage_from(spark, incoming, store_path, staging)
-        finally:
-            incoming.unpersist()
-
-    def _stage_from(self, spark: SparkSession, incoming: DataFrame, store_path: str, staging: str) -> None:
-        ids = incoming.select("transaction_id")
-        new_cell = _cell(F.col("ts"), F.col("transaction_id"), self.outputs.store_buckets)
         if _exists(spark, store_path):
             stored = spark.read.parquet(store_path)
-            homes = stored.select("transaction_id", "cell").join(ids, "transaction_id", "left_semi")
-            arriving = incoming.join(homes, "transaction_id", "left").withColumn("cell", F.coalesce("cell", new_cell))
-            touched = sorted(r[0] for r in arriving.select("cell").distinct().collect())
-            previous = stored.filter(F.col("cell").isin(touched))
-            replaced = previous.join(ids, "transaction_id", "left_semi")
-            merged = current_payments(previous.unionByName(arriving), [*PAYMENT_COLUMNS, "cell"])
         else:
-            replaced = spark.createDataFrame([], PAYMENTS_SCHEMA)
-            merged = incoming.withColumn("cell", new_cell)
-        winners = merged.join(ids, "transaction_id", "left_semi")
+            stored = spark.createDataFrame([], StructType([*PAYMENTS_SCHEMA, StructField("cell", StringType())]))
+        _repeated_keys(batch, stored).write.mode("overwrite").parquet(f"{staging}/repeated")
+        repeated = _staged_keys(spark, staging)
+
+        # Only transactions with several versions need the shuffle that picks the current one.
+        homes = _having(stored.select("transaction_id", "cell"), repeated)
+        replaced = _having(stored.filter(F.col("cell").isin(_cells(homes))), repeated).select(*PAYMENT_COLUMNS)
+        settled = current_payments(replaced.unionByName(_having(batch.select(*PAYMENT_COLUMNS), repeated)))
+        settled = settled.join(homes, "transaction_id", "left").withColumn("cell", F.coalesce("cell", self._new_cell()))
+        settled.write.mode("overwrite").parquet(f"{staging}/settled")
+        settled, single = spark.read.parquet(f"{staging}/settled"), self._single(batch, repeated)
+
         if self.outputs.card_status:
-            touched_cards = replaced.select("card_id").unionByName(incoming.select("card_id")).distinct()
+            touched_cards = replaced.select("card_id").unionByName(batch.select("card_id")).distinct()
             touched_cards.write.mode("overwrite").parquet(f"{staging}/touched_cards")
+        winners = settled.unionByName(single)
         if self.outputs.monthly_declines:
             self._stage_delta(spark, staging, "monthly_declines", _monthly_contribution, replaced, winners)
         if self.outputs.daily_sales:
             self._stage_delta(spark, staging, "daily_sales", _daily_contribution, replaced, winners)
-        merged.write.mode("overwrite").parquet(f"{staging}/merged")
+        kept = _having(stored.filter(F.col("cell").isin(_cells(winners))), repeated, "left_anti")
+        kept.write.mode("overwrite").option("compression", "zstd").parquet(f"{staging}/kept")
+
+    def _new_cell(self) -> F.Column:
+        return _cell(F.col("ts"), F.col("transaction_id"), self.outputs.store_buckets)
+
+    def _single(self, batch: DataFrame, repeated: DataFrame) -> DataFrame:
+        """Payments of the batch that have no other version, with their cells."""
+        return _having(batch.select(*PAYMENT_COLUMNS), repeated, "left_anti").withColumn("cell", self._new_cell())
 
     def _stage_delta(self, spark, staging, name, contribution, replaced, winners) -> None:
         """New totals of the months this batch touches: stored totals plus the batch's change."""
@@ -242,12 +247,15 @@ class _BatchMerger:
             f"{staging}/{name}"
         )
 
-    def _apply(self, spark: SparkSession, staging: str) -> None:
-        merged = spark.read.parquet(f"{staging}/merged")
+    def _apply(self, spark: SparkSession, batch: DataFrame, staging: str) -> None:
+        merged = self._single(batch, _staged_keys(spark, staging))
+        for name in ("settled", "kept"):
+            merged = merged.unionByName(spark.read.parquet(f"{staging}/{name}"))
         (
             merged.hint("rebalance", "cell")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")  # ids are random text, which snappy hardly shortens
             .partitionBy("cell")
             .parquet(f"{self.target}/current")
         )
@@ -303,6 +311,28 @@ class _BatchMerger:
         result.write.mode("overwrite").parquet(f"{staging}/card_status")
 
 
+def _repeated_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keys (hashes of the id) of the batch's transactions that it holds more than once or that are stored."""
+    key = F.xxhash64("transaction_id").alias("key")
+    arriving = batch.select(key).groupBy("key").agg(F.count("*").alias("n"))
+    known = stored.select(key).join(arriving, "key", "left_semi")
+    return arriving.filter("n > 1").select("key").unionByName(known).distinct()
+
+
+def _staged_keys(spark: SparkSession, staging: str) -> DataFrame:
+    keys = spark.read.parquet(f"{staging}/repeated")
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def _having(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose transaction is among the keys, or with ``left_anti`` those whose isn't."""
+    return rows.join(keys, F.xxhash64(rows["transaction_id"]) == keys["key"], how)
+
+
+def _cells(rows: DataFrame) -> list[str]:
+    return sorted(r[0] for r in rows.select("cell").distinct().collect())
+
+
 def _cell(ts, transaction_id, n: int) -> F.Column:
     return F.concat_ws("_", F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit(_NO_MONTH)), _bucket(transaction_id, n))
 

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -56,6 +57,45 @@ def test_replayed_batch_changes_nothing(spark, data_root):
     )
 
 
+TABLES = {
+    None: (ps.current_store, ps.CURRENT_PAYMENTS_ALL_SQL),
+}
+
+
+@pytest.mark.parametrize("table", TABLES)
+def test_only_payments_with_several_versions_are_staged(spark, data_root, monkeypatch, table):
+    base = f"{data_root}/odd"
+    target = os.path.join(tempfile.mkdtemp(prefix="paystar-once-"), "target")
+    monkeypatch.setattr(ps, "_remove_own", lambda *_: None)
+    payments = read_table(spark, base, "payments")
+    merge = ps._BatchMerger(target, ps.StreamOutputs(**({table: True} if table else {})))
+    merge(payments, 0)
+    staged = spark.read.option("recursiveFileLookup", "true").schema("transaction_id string").parquet(f"{target}/_staging")
+    several = payments.groupBy("transaction_id").count().filter("count > 1")
+    assert {r[0] for r in staged.filter("transaction_id IS NOT NULL").collect()} == {r[0] for r in several.collect()}
+    read, sql = TABLES[table]
+    assert_same_rows(read(spark, target).collect(), duck_rows(sql, base))
+
+
+def test_batch_cut_short_while_it_overwrites_is_redone(spark, data_root, monkeypatch):
+    base = f"{data_root}/odd"
+    target = os.path.join(tempfile.mkdtemp(prefix="paystar-short-"), "target")
+    payments = read_table(spark, base, "payments")
+    merge = ps._BatchMerger(target, ps.StreamOutputs(monthly_declines=True))
+    merge(payments.filter("pmod(hash(received_at), 2) = 0"), 0)
+
+    def lose_store(self, spark, batch, staging):
+        ps.current_store(spark, target).limit(0).write.mode("overwrite").parquet(f"{target}/current")
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(ps._BatchMerger, "_apply", lose_store)
+        merge(payments, 1)
+    merge(payments, 1)
+    assert_same_rows(ps.current_store(spark, target).collect(), duck_rows(ps.CURRENT_PAYMENTS_ALL_SQL, base))
+    assert_same_rows(ps.monthly_declines_table(spark, target).collect(), duck_rows(ps.STREAMING_MONTHLY_DECLINES_SQL, base))
+
+
 def _store_files(target: str) -> set[str]:
     store = os.path.join(target, "current")
     return {
