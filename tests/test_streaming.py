@@ -60,6 +60,7 @@ def test_replayed_batch_changes_nothing(spark, data_root):
 TABLES = {
     None: (ps.current_store, ps.CURRENT_PAYMENTS_ALL_SQL),
     "monthly_declines": (ps.monthly_declines_table, ps.STREAMING_MONTHLY_DECLINES_SQL),
+    "daily_sales": (ps.daily_sales_table, ps.STREAMING_DAILY_SALES_SQL),
 }
 
 
