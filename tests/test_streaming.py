@@ -61,6 +61,7 @@ TABLES = {
     None: (ps.current_store, ps.CURRENT_PAYMENTS_ALL_SQL),
     "monthly_declines": (ps.monthly_declines_table, ps.STREAMING_MONTHLY_DECLINES_SQL),
     "daily_sales": (ps.daily_sales_table, ps.STREAMING_DAILY_SALES_SQL),
+    "card_status": (ps.card_status_table, CARD_STATUS_SQL),
 }
 
 
