@@ -33,7 +33,7 @@ TARGET_RECALL = 0.99
 HASHES = 64
 MARGIN = 0.15
 
-#: A bucket is split until it has at most this many sets, or at most DEPTH times.
+#: A bucket is split until it has at most this many sets (outside its main group), or at most DEPTH times.
 BUCKET = 64
 DEPTH = 5
 
@@ -133,22 +133,69 @@ def _candidate_links(batches: Iterator[pa.RecordBatch], similarity: float) -> It
         )
 
 
+def _leaf_blocks(split: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs of blocks as in :func:`_blocks`, in which sets ``known`` to belong together need not meet.
+
+    If all but a block's worth of a bucket's sets are known as one group (``main``, with ``most`` of
+    the ``n`` sets), these stay in their own block, and only the others go to every block.
+    """
+    count = F.ceil(F.col("n") / BLOCK).cast("int")
+    own, few = F.pmod(F.xxhash64("set_id"), count).cast("int"), F.col("n") - F.col("most") <= BLOCK
+    stays = few & (F.col("known") == F.col("main"))
+    met = split.join(sizes, "path").withColumn("_own", own).withColumn(
+        "_met", F.explode(F.when(stays, F.array(own)).otherwise(F.sequence(F.lit(0), count - 1)))
+    )
+    x, y = (F.when(few, F.col("_met")).otherwise(f("_own", "_met")) for f in (F.least, F.greatest))
+    return met.select("set_id", F.struct("path", x.alias("x"), y.alias("y")).alias("_pair"))
+
+
+def _centre_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) of sets to the ``centre`` of a bucket that they are in and seem to be similar to."""
+    equal = F.size(F.filter(F.zip_with("signature", "_signature", lambda x, y: x == y), lambda e: e))
+    pairs = members.select("set_id", "centre").distinct().join(sets, "set_id")
+    centres = pairs.where("set_id = centre").select(F.col("centre").alias("b"), F.col("signature").alias("_signature"))
+    pairs = pairs.join(centres, F.col("centre") == F.col("b")).where(equal >= math.ceil(similarity * HASHES))
+    return cut(pairs.select(F.col("set_id").alias("a"), "b"))
+
+
+def _known_groups(links: DataFrame) -> DataFrame:
+    """One group (``a``, ``group``) for each linked set: the least centre within two links of its own ones."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    around = links.join(least, "a").groupBy("b").agg(F.min("least").alias("least"))
+    return links.join(around, "b").groupBy("a").agg(F.min("least").alias("group"))
+
+
 def candidate_groups(sets: DataFrame, similarity: float = SIMILARITY - MARGIN) -> DataFrame:
     """Groups (``node``, ``label``) of sets that seem to be similar, by the repeated chosen-path join.
 
     ``sets``: cut rows of distinct ``set_id`` with their ``signature``, by which ``similarity`` is estimated.
+    Large groups of near copies are found first, by comparing the sets of each large bucket with
+    one of them. Buckets are then split only while they have many sets outside their main group, so
+    that the work grows with the size of such a group and not with its square.
     """
-    frontier = sets.withColumn("path", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_for(TARGET_RECALL)).cast("long"))))
-    leaves = []
-    for depth in range(1, DEPTH + 1):
-        split = frontier.select("set_id", F.explode(_children(F.col("path"), F.col("signature"))).alias("path"))
-        split = cut(split) if depth > 1 else split
-        sizes = cut(split.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"))
-        done = sizes if depth == DEPTH else sizes.where(F.col("n") <= BUCKET)
-        leaves.append(_blocks(split, done, "path", "set_id"))
-        if depth == DEPTH or not sizes.where(F.col("n") > BUCKET).head(1):
-            break
-        frontier = split.join(sizes.where(F.col("n") > BUCKET).drop("n"), "path").join(sets, "set_id")
+    def split(frontier: DataFrame) -> DataFrame:
+        return frontier.select("set_id", "known", F.explode(_children(F.col("path"), F.col("signature"))).alias("path"))
+
+    runs = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_for(TARGET_RECALL)).cast("long")))
+    members = split(sets.select("set_id", "signature", F.col("set_id").alias("known"), runs.alias("path")))
+    sizes = cut(members.groupBy("path").agg(F.count("*").alias("n"), F.min("set_id").alias("centre")).where("n > 1"))
+    leaves, links = [_blocks(members, sizes.where(F.col("n") <= BUCKET).select("path", "n"), "path", "set_id").select("set_id", "_pair")], None
+    large = sizes.where(F.col("n") > BUCKET)
+    if large.head(1):
+        members = members.join(large.select("path", "centre"), "path")
+        links = _centre_links(members, sets, similarity)
+        members = members.join(_known_groups(links), F.col("set_id") == F.col("a"), "left")
+        members = cut(members.select("set_id", "path", F.coalesce("group", "set_id").alias("known")))
+        for depth in range(1, DEPTH + 1):
+            sizes = members.groupBy("path", "known").agg(F.count("*").alias("c")).groupBy("path")
+            sizes = sizes.agg(F.sum("c").alias("n"), F.max("c").alias("most"), F.max_by("known", "c").alias("main"))
+            sizes = cut(sizes.where("most < n"))
+            mixed = sizes.where(F.col("n") - F.col("most") > BUCKET)
+            last = depth == DEPTH or not mixed.head(1)
+            leaves.append(_leaf_blocks(members, sizes if last else sizes.where(F.col("n") - F.col("most") <= BUCKET)))
+            if last:
+                break
+            members = cut(split(members.join(mixed.select("path"), "path").join(sets, "set_id")))
     buckets = leaves[0]
     for more in leaves[1:]:
         buckets = buckets.unionByName(more)
@@ -156,7 +203,8 @@ def candidate_groups(sets: DataFrame, similarity: float = SIMILARITY - MARGIN) -
         buckets.join(sets, "set_id").groupBy("_pair")
         .agg(F.collect_list(F.struct("set_id", "signature")).alias("members")).select("members")
     )
-    return connected_components(buckets.mapInArrow(lambda batches: _candidate_links(batches, similarity), "a long, b long"))
+    found = buckets.mapInArrow(lambda batches: _candidate_links(batches, similarity), "a long, b long")
+    return connected_components(found if links is None else found.unionByName(links))
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

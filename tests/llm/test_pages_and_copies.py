@@ -6,7 +6,7 @@ import time
 import pytest
 
 import corpus_pipeline
-from paystar.llm import html_text, quality
+from paystar.llm import html_text, near_duplicates, quality
 
 LONG = "One long paragraph of an article, made up for this test, which says the same thing over and over. " * 4
 
@@ -53,3 +53,40 @@ def test_one_of_many_near_copies_survives_the_pipeline(spark, tmp_path):
     assert len([i for i in kept if i < 30]) == 1
     assert {i for i in kept if i >= 30} == set(range(30, 90)) - {60}  # one text is the benchmark's
     assert all(notice not in r.text and r.n_chars == len(r.text) for r in kept.values())
+
+
+def test_large_groups_of_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    pick, compared = random.Random(5), []
+    template = [pick.randrange(10**9) for _ in range(near_duplicates.HASHES)]
+    signatures = [[pick.randrange(10**9) if pick.random() < 0.03 else h for h in template] for _ in range(400)]
+    signatures += [[pick.randrange(10**9) for _ in template] for _ in range(40)]
+    sets = spark.createDataFrame(list(enumerate(signatures)), "set_id long, signature array<int>")
+
+    def counted(blocks):
+        def count(*args):
+            found = blocks(*args)
+            compared.append(found.count())
+            return found
+
+        return count
+
+    for name in ("_blocks", "_leaf_blocks"):
+        monkeypatch.setattr(near_duplicates, name, counted(getattr(near_duplicates, name)))
+    groups = near_duplicates.candidate_groups(sets).collect()
+    assert {(r.node, r.label) for r in groups} == {(i, 0) for i in range(400)}
+    assert sum(compared) < 400
+
+
+def test_sets_of_different_groups_meet_in_large_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    known = [0] * 300 + list(range(300, 305))
+    split = spark.createDataFrame([(i, k, path) for path in (1, 2) for i, k in enumerate(known if path == 1 else range(60))], "set_id long, known long, path long")
+    sizes = spark.createDataFrame([(1, 305, 300, 0), (2, 60, 1, 0)], "path long, n long, most long, main long")
+    rows = near_duplicates._leaf_blocks(split, sizes).collect()
+    met = {}
+    for r in rows:
+        met.setdefault(r._pair, set()).add(r.set_id)
+    together = {(pair.path, a, b) for pair, ids in met.items() for a in ids for b in ids}
+    assert all((1, a, b) in together for a in range(300, 305) for b in range(305))
+    assert all((2, a, b) in together for a in range(60) for b in range(60))
+    assert sum(r._pair.path == 1 for r in rows) == 300 + 5 * 20
