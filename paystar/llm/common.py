@@ -16,6 +16,10 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 16_000_000
 
+#: Rows for which a packed table keeps a partition, and the fewest partitions that it keeps.
+PACKED_ROWS = 10_000
+PACKED_PARTITIONS = 8
+
 
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
@@ -42,6 +46,15 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def cut_and_pack(df: DataFrame) -> DataFrame:
+    """:func:`cut` for tables of short rows that are shuffled often: they go on in as few partitions as their rows need.
+
+    Each shuffle writes files for every partition that it reads, however few rows that has.
+    """
+    df = cut(df)
+    return df.coalesce(max(PACKED_PARTITIONS, -(-df.count() // PACKED_ROWS)))
+
+
 def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Hint a broadcast only if the (already cut) table is small; otherwise Spark shuffles it.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm.common import broadcast_if_small, cut, row_key
+from paystar.llm.common import broadcast_if_small, cut, cut_and_pack, row_key
 from paystar.llm.shingles import mix, shingle_sets, small_batches
 from paystar.operators.graph import connected_components
 from paystar.tables import read_table
@@ -155,7 +155,7 @@ def _centre_links(members: DataFrame, sets: DataFrame, similarity: float) -> Dat
     pairs = members.select("set_id", "centre").distinct().join(sets, "set_id")
     centres = pairs.where("set_id = centre").select(F.col("centre").alias("b"), F.col("signature").alias("_signature"))
     pairs = pairs.join(centres, F.col("centre") == F.col("b")).where(equal >= math.ceil(similarity * HASHES))
-    return cut(pairs.select(F.col("set_id").alias("a"), "b"))
+    return cut_and_pack(pairs.select(F.col("set_id").alias("a"), "b"))
 
 
 def _known_groups(links: DataFrame) -> DataFrame:
@@ -178,24 +178,26 @@ def candidate_groups(sets: DataFrame, similarity: float = SIMILARITY - MARGIN) -
 
     runs = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_for(TARGET_RECALL)).cast("long")))
     members = split(sets.select("set_id", "signature", F.col("set_id").alias("known"), runs.alias("path")))
-    sizes = cut(members.groupBy("path").agg(F.count("*").alias("n"), F.min("set_id").alias("centre")).where("n > 1"))
-    leaves, links = [_blocks(members, sizes.where(F.col("n") <= BUCKET).select("path", "n"), "path", "set_id").select("set_id", "_pair")], None
+    sizes = cut_and_pack(members.groupBy("path").agg(F.count("*").alias("n"), F.min("set_id").alias("centre")).where("n > 1"))
+    ready = broadcast_if_small(sizes.where(F.col("n") <= BUCKET).select("path", "n"))
+    leaves, links = [_blocks(members, ready, "path", "set_id").select("set_id", "_pair")], None
     large = sizes.where(F.col("n") > BUCKET)
     if large.head(1):
         members = members.join(large.select("path", "centre"), "path")
         links = _centre_links(members, sets, similarity)
         members = members.join(_known_groups(links), F.col("set_id") == F.col("a"), "left")
-        members = cut(members.select("set_id", "path", F.coalesce("group", "set_id").alias("known")))
+        members = cut_and_pack(members.select("set_id", "path", F.coalesce("group", "set_id").alias("known")))
         for depth in range(1, DEPTH + 1):
             sizes = members.groupBy("path", "known").agg(F.count("*").alias("c")).groupBy("path")
             sizes = sizes.agg(F.sum("c").alias("n"), F.max("c").alias("most"), F.max_by("known", "c").alias("main"))
-            sizes = cut(sizes.where("most < n"))
+            sizes = cut_and_pack(sizes.where("most < n"))
             mixed = sizes.where(F.col("n") - F.col("most") > BUCKET)
             last = depth == DEPTH or not mixed.head(1)
-            leaves.append(_leaf_blocks(members, sizes if last else sizes.where(F.col("n") - F.col("most") <= BUCKET)))
+            ready = sizes if last else sizes.where(F.col("n") - F.col("most") <= BUCKET)
+            leaves.append(_leaf_blocks(members, broadcast_if_small(ready)))
             if last:
                 break
-            members = cut(split(members.join(mixed.select("path"), "path").join(sets, "set_id")))
+            members = cut_and_pack(split(members.join(mixed.select("path"), "path").join(sets, "set_id")))
     buckets = leaves[0]
     for more in leaves[1:]:
         buckets = buckets.unionByName(more)
@@ -256,7 +258,7 @@ def _signed_sets(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents with the signatures of their shingles, and each distinct set of shingles."""
     kind = keyed.schema["doc_id"].dataType.simpleString()
     rows = cut(keyed.mapInArrow(_signatures, f"doc_id {kind}, _row long, set_id long, signature array<int>"))
-    return rows, cut(rows.groupBy("set_id").agg(F.first("signature").alias("signature"), F.count("*").alias("copies"), F.min("_row").alias("sample")))
+    return rows, cut_and_pack(rows.groupBy("set_id").agg(F.first("signature").alias("signature"), F.count("*").alias("copies"), F.min("_row").alias("sample")))
 
 
 def alike_documents(keyed: DataFrame) -> DataFrame:
@@ -280,16 +282,16 @@ def duplicate_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     keyed = docs.select("doc_id", row_key(docs["doc_id"], docs["text"]).alias("_row"), "text")
     rows, sets = _signed_sets(keyed)
-    groups = cut(candidate_groups(sets.select("set_id", "signature")))
+    groups = cut_and_pack(candidate_groups(sets.select("set_id", "signature")))
 
     # One text of each candidate set is read again for the exact comparison.
-    members = cut(groups.join(sets.drop("signature"), F.col("node") == F.col("set_id")).select("set_id", "copies", "sample", F.col("label").alias("group")))
+    members = cut_and_pack(groups.join(sets.drop("signature"), F.col("node") == F.col("set_id")).select("set_id", "copies", "sample", F.col("label").alias("group")))
     texts = keyed.join(broadcast_if_small(members.select("sample", "set_id")), F.col("_row") == F.col("sample"))
     with_sets = cut(texts.select("set_id", "text").mapInArrow(_with_sets, "set_id long, shingles array<long>"))
     with_sets = with_sets.dropDuplicates(["set_id"])
     sizes = members.groupBy("group").agg(F.count("*").alias("n"))
     blocks = _blocks(members.drop("sample"), sizes, "group", "set_id").join(with_sets, "set_id")
-    compared = cut(
+    compared = cut_and_pack(
         blocks.groupBy("_pair").agg(F.collect_list(F.struct("set_id", "copies", "_block", "shingles")).alias("members"))
         .mapInArrow(_exact_links, "a long, b long, links long")
     )

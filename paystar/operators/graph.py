@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from paystar.tables import ensure_checkpoint_dir
 
+#: A graph of up to SMALL_GRAPH edges keeps one partition for so many edges (or FEWEST_TASKS); its labels are broadcast.
+SMALL_GRAPH = 200_000
+TASK_EDGES = 20_000
+FEWEST_TASKS = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (``a``, ``b``, of any type with an order) with the smallest node it can reach.
@@ -14,24 +19,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates between linking a node's larger neighbours and its smaller ones to
     the smallest among them, until each component is a star. The number of
     rounds grows with the logarithm of the longest path. Each round's edges are
-    stored in the cluster's checkpoint folder. Returns ``node``, ``label``.
+    stored in the cluster's checkpoint folder. Small graphs are held in few partitions,
+    or else most of what a round writes would be nearly empty files. Returns ``node``, ``label``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
+    before, count = None, edges.count()
     while True:
+        small = count <= SMALL_GRAPH
+        tasks = max(FEWEST_TASKS, -(-count // TASK_EDGES))
+
+        def packed(df: DataFrame) -> DataFrame:
+            return df.coalesce(tasks) if small else df
+
+        def sent(df: DataFrame) -> DataFrame:
+            return F.broadcast(df) if small else df
+
+        edges = packed(edges)
         both = edges.where("a <> b").unionByName(edges.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).withColumnRenamed("a", "n")
-        larger = both.where("b > a").join(least, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = larger.unionByName(edges.where("a = b")).distinct()
+        larger = both.where("b > a").join(sent(least), F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = packed(larger.unionByName(edges.where("a = b")).distinct())
         least = larger.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "n")
-        smaller = larger.join(least, F.col("a") == F.col("n"))
+        smaller = larger.join(sent(least), F.col("a") == F.col("n"))
         ends = F.array(F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))
-        edges = smaller.select(F.explode(ends).alias("e")).select("e.*").distinct().checkpoint()
+        edges = packed(smaller.select(F.explode(ends).alias("e")).select("e.*").distinct()).checkpoint()
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-        before = now
+        before, count = now, now[0]
 
 
 def visiting_shares(edges: DataFrame, starts: DataFrame, follow: float = 0.85, tolerance: float = 5e-4) -> tuple[DataFrame, DataFrame]:
