@@ -2,7 +2,7 @@
 
 Candidates come from a chosen-path join: sets of shingles are split again and
 again by the value of a sampled min-hash, so that similar sets keep meeting while
-others part. Buckets that have become small, or can't be split further, are
+others part. Buckets that are small, or have been split to the full depth, are
 compared in full, and the whole is repeated until the target recall. Groups of
 candidates are then compared exactly.
 """
@@ -33,7 +33,7 @@ TARGET_RECALL = 0.99
 HASHES = 64
 MARGIN = 0.15
 
-#: A bucket is split until it has at most this many sets (outside its main group), or at most DEPTH times.
+#: A bucket of at most this many sets is compared as it is; a larger one is split further, DEPTH times in all.
 BUCKET = 64
 DEPTH = 5
 
@@ -149,13 +149,19 @@ def _leaf_blocks(split: DataFrame, sizes: DataFrame) -> DataFrame:
     return met.select("set_id", F.struct("path", x.alias("x"), y.alias("y")).alias("_pair"))
 
 
-def _centre_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links (``a``, ``b``) of sets to the ``centre`` of a bucket that they are in and seem to be similar to."""
+def _in_large_buckets(members: DataFrame, large: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Each set in each of its ``large`` buckets: the buckets' ``centre``, whether it seems ``close`` to it, and the ``leaves`` below.
+
+    All further splits are worked out here, row by row, so that no level of them has to be joined and stored by itself.
+    """
+    leaves = F.array("path")
+    for _ in range(DEPTH - 1):
+        leaves = F.flatten(F.transform(leaves, lambda path: _children(path, F.col("signature"))))
     equal = F.size(F.filter(F.zip_with("signature", "_signature", lambda x, y: x == y), lambda e: e))
-    pairs = members.select("set_id", "centre").distinct().join(sets, "set_id")
-    centres = pairs.where("set_id = centre").select(F.col("centre").alias("b"), F.col("signature").alias("_signature"))
-    pairs = pairs.join(centres, F.col("centre") == F.col("b")).where(equal >= math.ceil(similarity * HASHES))
-    return cut_and_pack(pairs.select(F.col("set_id").alias("a"), "b"))
+    centres = sets.join(broadcast_if_small(large.select("centre").distinct()), F.col("set_id") == F.col("centre"))
+    centres = broadcast_if_small(cut(centres.select("centre", F.col("signature").alias("_signature"))))
+    met = members.select("set_id", "path").join(broadcast_if_small(large.select("path", "centre")), "path").join(sets, "set_id")
+    return cut_and_pack(met.join(centres, "centre").select("set_id", "centre", (equal >= math.ceil(similarity * HASHES)).alias("close"), leaves.alias("leaves")))
 
 
 def _known_groups(links: DataFrame) -> DataFrame:
@@ -170,37 +176,24 @@ def candidate_groups(sets: DataFrame, similarity: float = SIMILARITY - MARGIN) -
 
     ``sets``: cut rows of distinct ``set_id`` with their ``signature``, by which ``similarity`` is estimated.
     Large groups of near copies are found first, by comparing the sets of each large bucket with
-    one of them. Buckets are then split only while they have many sets outside their main group, so
-    that the work grows with the size of such a group and not with its square.
+    one of them. These buckets are then split to the full depth at once, and sets that are known
+    as one group need not meet there, so that the work grows with the size of such a group and not with its square.
     """
-    def split(frontier: DataFrame) -> DataFrame:
-        return frontier.select("set_id", "known", F.explode(_children(F.col("path"), F.col("signature"))).alias("path"))
-
     runs = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_for(TARGET_RECALL)).cast("long")))
-    members = split(sets.select("set_id", "signature", F.col("set_id").alias("known"), runs.alias("path")))
+    members = sets.select("set_id", "signature", runs.alias("path"))
+    members = members.select("set_id", F.explode(_children(F.col("path"), F.col("signature"))).alias("path"))
     sizes = cut_and_pack(members.groupBy("path").agg(F.count("*").alias("n"), F.min("set_id").alias("centre")).where("n > 1"))
     ready = broadcast_if_small(sizes.where(F.col("n") <= BUCKET).select("path", "n"))
-    leaves, links = [_blocks(members, ready, "path", "set_id").select("set_id", "_pair")], None
+    buckets, links = _blocks(members, ready, "path", "set_id").select("set_id", "_pair"), None
     large = sizes.where(F.col("n") > BUCKET)
     if large.head(1):
-        members = members.join(large.select("path", "centre"), "path")
-        links = _centre_links(members, sets, similarity)
-        members = members.join(_known_groups(links), F.col("set_id") == F.col("a"), "left")
-        members = cut_and_pack(members.select("set_id", "path", F.coalesce("group", "set_id").alias("known")))
-        for depth in range(1, DEPTH + 1):
-            sizes = members.groupBy("path", "known").agg(F.count("*").alias("c")).groupBy("path")
-            sizes = sizes.agg(F.sum("c").alias("n"), F.max("c").alias("most"), F.max_by("known", "c").alias("main"))
-            sizes = cut_and_pack(sizes.where("most < n"))
-            mixed = sizes.where(F.col("n") - F.col("most") > BUCKET)
-            last = depth == DEPTH or not mixed.head(1)
-            ready = sizes if last else sizes.where(F.col("n") - F.col("most") <= BUCKET)
-            leaves.append(_leaf_blocks(members, broadcast_if_small(ready)))
-            if last:
-                break
-            members = cut_and_pack(split(members.join(mixed.select("path"), "path").join(sets, "set_id")))
-    buckets = leaves[0]
-    for more in leaves[1:]:
-        buckets = buckets.unionByName(more)
+        met = _in_large_buckets(members, large, sets, similarity)
+        links = met.where("close").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
+        met = met.join(_known_groups(links), F.col("set_id") == F.col("a"), "left")
+        split = cut_and_pack(met.select("set_id", F.coalesce("group", "set_id").alias("known"), F.explode("leaves").alias("path")))
+        sizes = split.groupBy("path", "known").agg(F.count("*").alias("c")).groupBy("path")
+        sizes = sizes.agg(F.sum("c").alias("n"), F.max("c").alias("most"), F.max_by("known", "c").alias("main"))
+        buckets = buckets.unionByName(_leaf_blocks(split, broadcast_if_small(cut_and_pack(sizes.where("most < n")))))
     buckets = (
         buckets.join(sets, "set_id").groupBy("_pair")
         .agg(F.collect_list(F.struct("set_id", "signature")).alias("members")).select("members")

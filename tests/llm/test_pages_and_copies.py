@@ -77,6 +77,26 @@ def test_large_groups_of_near_copies_are_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 400
 
 
+def test_sets_with_a_common_passage_are_not_stored_for_every_split(spark, monkeypatch):
+    pick, stored = random.Random(7), []
+    passage = [pick.randrange(10**9) for _ in range(near_duplicates.HASHES)]
+    signatures = [[h if pick.random() < 0.4 else pick.randrange(10**9) for h in passage] for _ in range(600)]
+    signatures += [[pick.randrange(10**9) if pick.random() < 0.05 else h for h in s] for s in signatures[:30]]
+    sets = spark.createDataFrame(list(enumerate(signatures)), "set_id long, signature array<int>")
+    keep = near_duplicates.cut_and_pack
+
+    def counted(df):
+        kept = keep(df)
+        if "set_id" in kept.columns:
+            stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(near_duplicates, "cut_and_pack", counted)
+    groups = near_duplicates.candidate_groups(sets).collect()
+    assert {(r.node, r.label) for r in groups} == {(i, i % 600) for i in [*range(30), *range(600, 630)]}
+    assert len(stored) == 2, stored
+
+
 def test_sets_of_different_groups_meet_in_large_buckets(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)
     known = [0] * 300 + list(range(300, 305))
